@@ -75,5 +75,5 @@ def replace_key_groups(target: DataFrame, source: DataFrame, keys: Sequence[str]
     """Upsert where a key may own several rows: every target row of a source key is replaced."""
     keys = list(keys)
     source_keys = source.select(*keys).dropna(how="any").distinct()
-    kept = target.join(source_keys, keys, "left_anti")
+    kept = target.join(source_keys, keys, "left_anti").select(*target.columns)
     return kept.unionByName(source, allowMissingColumns=True)

@@ -19,6 +19,9 @@ from spoolhouse.operators import cdc as C
 from spoolhouse.operators import history as H
 from spoolhouse.operators.dedupe import distinct_changes, latest_per_key
 from spoolhouse.plans.inputs import Tables
+from spoolhouse.plans.sqlparts import (
+    CAPTURED_SQL, COLUMN_LISTS_SQL, CURRENT_BOOKMARKS_SQL, DISTINCT_CHANGES_SQL, INSTANCES_SQL, NO_BOOKMARKS_SQL,
+    REGISTRY_SQL, ROW_CHANGES_SQL, lsn_sql, window_changes_sql, window_plan_sql)
 
 PARTS_INSTANCE = "dbo_Parts"
 # Captured Parts columns besides the Id key, in change-table order.
@@ -379,3 +382,170 @@ def change_volume_forecast(spark: SparkSession, tables_dir: str, horizon_hours:
     joined = lags.join(history, ["capture_instance", "past"], "inner")
     return joined.groupBy("capture_instance", "hour").agg(
         F.avg("changes").alias("forecast_changes"), F.count(F.lit(1)).alias("history_days"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+_PARTS_ROW_CHANGES_SQL = (f"SELECT DISTINCT Id, start_lsn, seqval, operation, {', '.join(PARTS_VALUES)} FROM change_log "
+                          f"WHERE capture_instance = '{PARTS_INSTANCE}' AND operation IN (1, 2, 4)")
+_HOUR_SQL = "timezone('UTC', date_trunc('hour', timezone('UTC', m.tran_end_time)))"
+_DAY_SQL = "CAST(timezone('UTC', m.tran_end_time) AS DATE)"
+_SECONDS_SQL = "CAST(epoch_us(tran_end_time) - epoch_us(tran_begin_time) AS DOUBLE) / 1e6"
+
+
+def _text_sql(col: str, kind: str) -> str:
+    if kind == "timestamp":
+        return (f"strftime(timezone('UTC', {col}), '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us({col}) % 1000000 <> 0 "
+                f"THEN '.' || lpad(CAST(epoch_us({col}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END")
+    return f"CAST({col} AS VARCHAR)"
+
+
+_VALUE_KINDS = {"ModifiedDT": "timestamp"}
+
+DISCOVERED_INSTANCES_SQL = f"""
+SELECT source_schema, source_table, capture_instance, {lsn_sql('start_lsn')} AS start_lsn, supports_net_changes
+FROM ({INSTANCES_SQL})"""
+CAPTURED_COLUMN_LISTS_SQL = COLUMN_LISTS_SQL
+CHANGE_REGISTRY_SQL = REGISTRY_SQL
+DESTINATION_COLLISIONS_SQL = f"""
+SELECT destination_table, list(cdc_table_name ORDER BY cdc_table_name) AS instances,
+       count(DISTINCT (source_schema, source_table)) = 1 AS same_table
+FROM ({REGISTRY_SQL}) GROUP BY destination_table HAVING count(*) >= 2"""
+LOG_BOUNDS_SQL = f"""
+SELECT capture_instance, {lsn_sql('min(start_lsn)')} AS min_lsn,
+       {lsn_sql('(SELECT max(start_lsn) FROM change_log)')} AS max_lsn, count(*) AS rows
+FROM change_log GROUP BY capture_instance"""
+CURRENT_BOOKMARK_POSITIONS_SQL = CURRENT_BOOKMARKS_SQL
+WINDOW_PLAN_SQL = f"""
+SELECT cdc_table_name, first_run, {lsn_sql('lower')} AS lower_lsn, {lsn_sql('upper')} AS upper_lsn, skipped
+FROM ({window_plan_sql()})"""
+WINDOW_CHANGES_SQL = window_changes_sql()
+FULL_LOG_CHANGES_SQL = window_changes_sql(NO_BOOKMARKS_SQL)
+ADVANCED_BOOKMARKS_SQL = f"""
+SELECT cdc_table_name, {lsn_sql('greatest(upper, bookmark)')} AS last_end_lsn_hex,
+       TIMESTAMPTZ '2026-04-06 00:00:00+00' AS updated_at
+FROM ({window_plan_sql()}) WHERE NOT skipped"""
+CAPTURE_REPORT_SQL = f"""
+WITH p AS ({window_plan_sql()}),
+     n AS (SELECT cdc_table_name, count(*) AS n FROM ({window_changes_sql()}) GROUP BY 1)
+SELECT p.cdc_table_name, r.destination_table, CASE WHEN p.skipped THEN NULL ELSE coalesce(n.n, 0) END AS rows_appended,
+       NOT p.skipped AS bookmark_advanced
+FROM p JOIN ({REGISTRY_SQL}) r USING (cdc_table_name) LEFT JOIN n USING (cdc_table_name)"""
+CHANGE_COUNTS_SQL = f"""
+SELECT capture_instance, operation, count(*) AS changes, count(DISTINCT Id) AS keys,
+       {lsn_sql('min(start_lsn)')} AS first_lsn, {lsn_sql('max(start_lsn)')} AS last_lsn
+FROM ({DISTINCT_CHANGES_SQL}) GROUP BY ALL"""
+CHANGES_BY_JOB_SQL = f"""
+SELECT trim(JobNumber, ' ') AS job_number, count(*) AS changes, count(DISTINCT Id) AS parts,
+       count(*) FILTER (WHERE operation = 1) AS deletes
+FROM ({ROW_CHANGES_SQL}) WHERE capture_instance = '{PARTS_INSTANCE}' GROUP BY 1"""
+CHANGES_PER_HOUR_SQL = f"""
+SELECT c.capture_instance, {_HOUR_SQL} AS hour,
+       count(*) FILTER (WHERE c.operation = 2) AS inserts, count(*) FILTER (WHERE c.operation = 4) AS updates,
+       count(*) FILTER (WHERE c.operation = 1) AS deletes, count(DISTINCT c.start_lsn) AS transactions
+FROM ({DISTINCT_CHANGES_SQL}) c JOIN lsn_time_mapping m ON c.start_lsn = m.start_lsn GROUP BY ALL"""
+HOT_KEYS_SQL = f"""
+WITH k AS (SELECT capture_instance, Id, count(*) AS changes FROM ({ROW_CHANGES_SQL}) WHERE Id IS NOT NULL GROUP BY ALL),
+     r AS (SELECT *, row_number() OVER (PARTITION BY capture_instance ORDER BY changes DESC, Id) AS rank,
+                  sum(changes) OVER (PARTITION BY capture_instance) AS total FROM k)
+SELECT capture_instance, CAST(rank AS INTEGER) AS rank, Id, changes, changes / total AS share FROM r WHERE rank <= 10"""
+HEAVY_HITTERS_SQL = f"""
+WITH k AS (SELECT capture_instance, Id, count(*) AS changes FROM ({ROW_CHANGES_SQL}) WHERE Id IS NOT NULL GROUP BY ALL),
+     r AS (SELECT *, sum(changes) OVER (PARTITION BY capture_instance) AS total FROM k)
+SELECT capture_instance, Id, changes AS approx_changes, changes / total AS share FROM r WHERE changes >= total * 0.01"""
+EXPORT_DUPLICATES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM change_log),
+     c AS (SELECT capture_instance, count(*) FILTER (WHERE n > 1) AS conflicting
+           FROM (SELECT capture_instance, start_lsn, seqval, operation, count(*) AS n FROM d GROUP BY ALL) GROUP BY 1)
+SELECT a.capture_instance, a.rows, b.distinct_rows, a.rows - b.distinct_rows AS repeated, c.conflicting
+FROM (SELECT capture_instance, count(*) AS rows FROM change_log GROUP BY 1) a
+JOIN (SELECT capture_instance, count(*) AS distinct_rows FROM d GROUP BY 1) b USING (capture_instance)
+JOIN c USING (capture_instance)"""
+TRANSACTION_SIZES_SQL = f"""
+WITH c AS (SELECT start_lsn, count(*) AS changes, count(DISTINCT capture_instance) AS instances
+           FROM ({ROW_CHANGES_SQL}) GROUP BY 1)
+SELECT {lsn_sql('m.start_lsn')} AS start_lsn, coalesce(c.changes, 0) AS changes, coalesce(c.instances, 0) AS instances,
+       {_SECONDS_SQL} AS duration_seconds
+FROM lsn_time_mapping m LEFT JOIN c ON c.start_lsn = m.start_lsn"""
+UNMAPPED_CHANGES_SQL = f"""
+SELECT capture_instance, {lsn_sql('start_lsn')} AS start_lsn, count(*) AS rows FROM change_log c
+WHERE NOT EXISTS (SELECT 1 FROM lsn_time_mapping m WHERE m.start_lsn = c.start_lsn) GROUP BY capture_instance, c.start_lsn"""
+
+
+def _diff_branch(col: str) -> str:
+    kind = _VALUE_KINDS.get(col, "value")
+    return f"""
+SELECT p.capture_instance, p.a_Id AS Id, p.start_lsn, p.seqval, '{col}' AS column_name,
+       {_text_sql(f'p.b_{col}', kind)} AS old_value, {_text_sql(f'p.a_{col}', kind)} AS new_value
+FROM pairs p WHERE p.b_{col} IS DISTINCT FROM p.a_{col}
+  AND EXISTS (SELECT 1 FROM captured_columns cc WHERE cc.capture_instance = p.capture_instance AND cc.column_name = '{col}')"""
+
+
+_DIFF_COLS = [c.strip() for c in CAPTURED_SQL.split(",")]
+UPDATE_DIFFS_SQL = f"""
+WITH b AS (SELECT DISTINCT * FROM change_log WHERE operation = 3),
+     a AS (SELECT DISTINCT * FROM change_log WHERE operation = 4),
+     pairs AS (SELECT b.capture_instance, b.start_lsn, b.seqval,
+                      {', '.join(f'b.{c} AS b_{c}, a.{c} AS a_{c}' for c in _DIFF_COLS)}
+               FROM b JOIN a ON a.capture_instance = b.capture_instance AND a.start_lsn = b.start_lsn
+                            AND a.seqval = b.seqval)
+{' UNION ALL '.join(_diff_branch(c) for c in _DIFF_COLS)}"""
+UPDATE_MASK_COLUMNS_SQL = """
+WITH a AS (SELECT DISTINCT capture_instance, start_lsn, seqval, update_mask FROM change_log WHERE operation = 4),
+     t AS (SELECT capture_instance, count(*) AS updates FROM a GROUP BY 1),
+     cc AS (SELECT DISTINCT capture_instance, column_name, column_ordinal FROM captured_columns),
+     x AS (SELECT cc.capture_instance, cc.column_name, cc.column_ordinal, a.update_mask,
+                  octet_length(a.update_mask) - (cc.column_ordinal - 1) // 8 AS pos
+           FROM cc JOIN a ON a.capture_instance = cc.capture_instance)
+SELECT x.capture_instance, x.column_name, x.column_ordinal,
+       sum(CASE WHEN x.pos >= 1 AND ((CAST('0x' || substr(hex(x.update_mask), 2 * x.pos - 1, 2) AS INTEGER)
+                  >> ((x.column_ordinal - 1) % 8)) & 1) = 1 THEN 1 ELSE 0 END) AS updates_flagged, t.updates
+FROM x JOIN t ON t.capture_instance = x.capture_instance GROUP BY x.capture_instance, x.column_name, x.column_ordinal, t.updates"""
+_ALL_VALUES_SQL = ", ".join(ALL_VALUES)
+NET_CHANGES_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY capture_instance, Id ORDER BY start_lsn, seqval, operation) AS rf,
+                  row_number() OVER (PARTITION BY capture_instance, Id ORDER BY start_lsn DESC, seqval DESC,
+                                     operation DESC) AS rl
+           FROM ({ROW_CHANGES_SQL}))
+SELECT l.capture_instance, l.Id,
+       CAST(CASE WHEN l.operation = 1 THEN 1 WHEN f.operation = 2 THEN 2 ELSE 4 END AS INTEGER) AS net_operation,
+       l.start_lsn AS last_start_lsn, {', '.join('l.' + v for v in ALL_VALUES)}
+FROM r l JOIN r f ON f.capture_instance = l.capture_instance AND f.Id IS NOT DISTINCT FROM l.Id AND f.rf = 1
+WHERE l.rl = 1 AND NOT (f.operation = 2 AND l.operation = 1)"""
+
+
+def _snapshot_sql(changes: str) -> str:
+    return f"""
+SELECT Id, {', '.join(PARTS_VALUES)}, start_lsn AS as_of_lsn FROM (
+  SELECT *, row_number() OVER (PARTITION BY Id ORDER BY start_lsn DESC, seqval DESC, operation DESC) AS rn
+  FROM ({changes})) WHERE rn = 1 AND operation <> 1"""
+
+
+SNAPSHOT_AS_OF_SQL = _snapshot_sql(
+    f"SELECT * FROM ({_PARTS_ROW_CHANGES_SQL}) WHERE start_lsn IN "
+    f"(SELECT start_lsn FROM lsn_time_mapping WHERE tran_end_time <= TIMESTAMPTZ '2026-03-01 00:00:00+00')")
+CURRENT_SNAPSHOT_SQL = _snapshot_sql(_PARTS_ROW_CHANGES_SQL)
+SCD2_HISTORY_SQL = f"""
+WITH t AS (SELECT c.*, m.tran_end_time AS valid_from FROM ({_PARTS_ROW_CHANGES_SQL}) c
+           LEFT JOIN lsn_time_mapping m ON m.start_lsn = c.start_lsn),
+     w AS (SELECT *, lead(valid_from) OVER o AS next_from, lead(operation) OVER o AS next_op,
+                  lead(1) OVER o AS has_next,
+                  sum(CASE WHEN operation <> 1 THEN 1 ELSE 0 END) OVER (o ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ver
+           FROM t WINDOW o AS (PARTITION BY Id ORDER BY start_lsn, seqval, operation))
+SELECT Id, CAST(ver AS INTEGER) AS version, {', '.join(PARTS_VALUES)}, valid_from,
+       CASE WHEN has_next IS NOT NULL THEN next_from END AS valid_to, has_next IS NULL AS is_current,
+       coalesce(has_next IS NOT NULL AND next_op = 1, false) AS ended_by_delete
+FROM w WHERE operation <> 1"""
+_LANDED_SQL_FOR_APPLY = ("SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY Id ORDER BY ingested_at DESC, "
+                         "ModifiedDT DESC NULLS LAST) AS rn FROM (SELECT DISTINCT * FROM part_landing) WHERE Id IS NOT NULL) WHERE rn = 1")
+APPLIED_SINCE_LANDING_SQL = f"""
+WITH base AS ({_LANDED_SQL_FOR_APPLY}),
+     ch AS (SELECT * FROM ({_PARTS_ROW_CHANGES_SQL}) WHERE start_lsn IN
+            (SELECT start_lsn FROM lsn_time_mapping WHERE tran_end_time > (SELECT max(ingested_at) FROM part_landing))),
+     last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Id ORDER BY start_lsn DESC, seqval DESC,
+                                                          operation DESC) AS rn FROM ch) WHERE rn = 1)
+SELECT coalesce(l.Id, b.Id) AS Id,
+       {', '.join(f'CASE WHEN l.Id IS NOT NULL THEN l.{c} ELSE b.{c} END AS {c}' for c in PARTS_VALUES if c != 'ModifiedDT')},
+       b.Notes, b.CreatedDT, CASE WHEN l.Id IS NOT NULL THEN l.ModifiedDT ELSE b.ModifiedDT END AS ModifiedDT
+FROM base b FULL OUTER JOIN last l ON l.Id = b.Id
+WHERE l.Id IS NULL OR l.operation <> 1"""

@@ -10,6 +10,7 @@ from spoolhouse.functions.sizes import parse_size
 from spoolhouse.operators.enrich import attach_size, attach_wall_factor, fdi, size_pairs
 from spoolhouse.operators.lookup import band_stats, spread_bands
 from spoolhouse.plans.inputs import Tables
+from spoolhouse.plans.sqlparts import PAIRS_SQL, material_factor_sql, parse_size_sql
 
 
 def parse_size_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,3 +171,61 @@ def lookup_table_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
                .select(F.lit("overlapping_bands").alias("kind"), F.col("a_lo").alias("value"),
                        F.col("b_lo").alias("other_value"), F.lit(None).cast("string").alias("label")))
     return null_d.unionByName(unparsed).unionByName(ambiguous).unionByName(inverted).unionByName(overlap)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+_FDI_ROWS_SQL = f"""
+SELECT p.Id, p.JobNumber, p.MaterialGroup, s.nps_numeric, b.wall_factor AS part_wall_factor,
+       {material_factor_sql('p.MaterialGroup')} AS material_factor,
+       CAST(CAST(s.nps_numeric AS DOUBLE) * b.wall_factor * {material_factor_sql('p.MaterialGroup')} AS FLOAT)
+         AS factored_diameter_inch
+FROM part_source p
+LEFT JOIN ({PAIRS_SQL}) s ON p.OutsideDiameter = s.od_in
+LEFT JOIN wall_bands b ON p.PartMaterialThickness >= b.wall_min_in AND p.PartMaterialThickness <= b.wall_max_in"""
+
+PARSED_SIZE_LABELS_SQL = f"SELECT nps, {parse_size_sql('nps')} AS nps_numeric FROM (SELECT DISTINCT nps FROM pipe_sizes WHERE nps IS NOT NULL)"
+SIZE_LOOKUP_PAIRS_SQL = PAIRS_SQL
+OD_SIZE_MATCHES_SQL = f"""
+SELECT p.Id, p.OutsideDiameter, s.nps_numeric FROM part_source p LEFT JOIN ({PAIRS_SQL}) s ON p.OutsideDiameter = s.od_in"""
+WALL_BAND_MATCHES_SQL = """
+SELECT p.Id, p.PartMaterialThickness, b.wall_factor AS part_wall_factor FROM part_source p
+LEFT JOIN wall_bands b ON p.PartMaterialThickness >= b.wall_min_in AND p.PartMaterialThickness <= b.wall_max_in"""
+MATERIAL_FACTORS_SQL = f"""
+SELECT Id, trim(MaterialGroup, ' ') AS material_group, {material_factor_sql('MaterialGroup')} AS material_factor FROM part_source"""
+FACTORED_DIAMETERS_SQL = f"SELECT Id, nps_numeric, part_wall_factor, material_factor, factored_diameter_inch FROM ({_FDI_ROWS_SQL})"
+FDI_TOTALS_BY_MATERIAL_SQL = f"""
+SELECT trim(MaterialGroup, ' ') AS material_group, count(*) AS parts, count(factored_diameter_inch) AS with_value,
+       sum(CAST(factored_diameter_inch AS DOUBLE)) AS fdi_sum
+FROM ({_FDI_ROWS_SQL}) GROUP BY 1"""
+FDI_TOTALS_BY_JOB_SQL = f"""
+WITH t AS (SELECT trim(JobNumber, ' ') AS job_number, count(*) AS parts, count(factored_diameter_inch) AS with_value,
+                  sum(CAST(factored_diameter_inch AS DOUBLE)) AS fdi_sum FROM ({_FDI_ROWS_SQL}) GROUP BY 1),
+     j AS (SELECT trim(JobNumber, ' ') AS job_number, trim(JobName, ' ') AS job_name FROM job_source)
+SELECT t.job_number, j.job_name, t.parts, t.with_value, t.fdi_sum FROM t LEFT JOIN j ON t.job_number = j.job_number"""
+FDI_TOP_JOBS_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, job_number, fdi_sum FROM (
+  SELECT job_number, fdi_sum, row_number() OVER (ORDER BY fdi_sum DESC, job_number ASC NULLS LAST) AS rank
+  FROM ({FDI_TOTALS_BY_JOB_SQL}) WHERE fdi_sum IS NOT NULL) WHERE rank <= 10"""
+FDI_UNMATCHED_REASONS_SQL = f"""
+WITH d AS (SELECT od_in, count(nps_numeric) AS parsed FROM ({PAIRS_SQL}) WHERE od_in IS NOT NULL GROUP BY od_in),
+     f AS (SELECT d.od_in IS NULL AS no_size, d.od_in IS NOT NULL AND d.parsed = 0 AS unparsed_size,
+                  NOT EXISTS (SELECT 1 FROM wall_bands b WHERE p.PartMaterialThickness >= b.wall_min_in
+                              AND p.PartMaterialThickness <= b.wall_max_in) AS no_band,
+                  {material_factor_sql('p.MaterialGroup')} IS NULL AS no_material
+           FROM part_source p LEFT JOIN d ON p.OutsideDiameter = d.od_in)
+SELECT no_size, unparsed_size, no_band, no_material, count(*) AS parts FROM f GROUP BY ALL"""
+PARTS_WITH_JOBS_SQL = """
+SELECT p.Id, trim(p.JobNumber, ' ') AS job_number, trim(j.JobName, ' ') AS job_name, trim(j.Status, ' ') AS job_status
+FROM part_source p LEFT JOIN job_source j ON trim(p.JobNumber, ' ') = trim(j.JobNumber, ' ')"""
+LOOKUP_FINDINGS_SQL = f"""
+SELECT 'null_diameter' AS kind, NULL::DOUBLE AS value, NULL::DOUBLE AS other_value, nps AS label FROM pipe_sizes WHERE od_in IS NULL
+UNION ALL
+SELECT 'unparsed_label', NULL, NULL, nps FROM (SELECT DISTINCT nps FROM pipe_sizes WHERE nps IS NOT NULL) WHERE {parse_size_sql('nps')} IS NULL
+UNION ALL
+SELECT 'ambiguous_diameter', od_in, NULL, NULL FROM ({PAIRS_SQL}) WHERE od_in IS NOT NULL GROUP BY od_in HAVING count(*) >= 2
+UNION ALL
+SELECT 'inverted_band', wall_min_in, NULL, NULL FROM wall_bands WHERE wall_min_in > wall_max_in
+UNION ALL
+SELECT 'overlapping_bands', a.wall_min_in, b.wall_min_in, NULL FROM wall_bands a JOIN wall_bands b
+  ON a.wall_min_in < b.wall_min_in AND b.wall_min_in <= a.wall_max_in AND b.wall_min_in <= b.wall_max_in"""

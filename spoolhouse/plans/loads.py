@@ -23,6 +23,8 @@ from spoolhouse.operators.merge import ACTION, DELETED, INSERTED, UNTOUCHED, UPD
 from spoolhouse.operators.normalize import normalize, stamp
 from spoolhouse.plans.cdc import registry as cdc_registry
 from spoolhouse.plans.inputs import Tables
+from spoolhouse.plans.sqlparts import (
+    NORMALIZED_JOBS_SQL, normalized_landing_sql, REGISTRY_SQL, curated_parts_sql, latest_per_id_sql)
 from spoolhouse.session import new_workspace
 from spoolhouse.sinks.tables import overwrite_table, replace_table
 
@@ -190,3 +192,43 @@ def cdc_registry_build(spark: SparkSession, tables_dir: str, namespace: str = "d
     table = ws.table("cdc_table_registry")
     store_registry(cdc_registry(spark, tables_dir, namespace), table)
     return spark.table(table)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+_NEWEST = "(SELECT max(ingested_at) FROM part_landing)"
+_NORMALIZED = normalized_landing_sql("part_landing")
+CURATED_PARTS_SQL = curated_parts_sql()
+CURATED_JOBS_SQL = NORMALIZED_JOBS_SQL
+_EARLIER_SQL = latest_per_id_sql(f"SELECT * FROM ({_NORMALIZED}) WHERE ingested_at < {_NEWEST}")
+_NEWEST_SQL = latest_per_id_sql(f"SELECT * FROM ({_NORMALIZED}) WHERE ingested_at = {_NEWEST}")
+UPSERTED_PARTS_SQL = f"""
+SELECT * FROM ({_NEWEST_SQL})
+UNION ALL
+SELECT * FROM ({_EARLIER_SQL}) t WHERE t.id NOT IN (SELECT id FROM ({_NEWEST_SQL}))"""
+SYNCED_PARTS_SQL = _NEWEST_SQL
+MERGE_COUNTS_SQL = f"""
+WITH t AS ({_EARLIER_SQL}), s AS ({_NEWEST_SQL}),
+     c AS (SELECT count(*) FILTER (WHERE t.id IS NULL) AS inserted,
+                  count(*) FILTER (WHERE t.id IS NOT NULL AND s.id IS NOT NULL) AS updated,
+                  count(*) FILTER (WHERE s.id IS NULL) AS missing
+           FROM s FULL OUTER JOIN t ON s.id = t.id)
+SELECT 'upsert' AS mode, inserted, updated, 0::BIGINT AS deleted, missing AS untouched FROM c
+UNION ALL
+SELECT 'sync', inserted, updated, missing, 0::BIGINT FROM c"""
+FULL_SYNC_COUNTS_SQL = f"""
+WITH t AS (SELECT DISTINCT id FROM ({CURATED_PARTS_SQL})), s AS (SELECT DISTINCT Id AS id FROM part_source)
+SELECT 'inserted' AS action, count(*) AS rows FROM s WHERE id NOT IN (SELECT id FROM t)
+UNION ALL SELECT 'updated', count(*) FROM s WHERE id IN (SELECT id FROM t)
+UNION ALL SELECT 'deleted', count(*) FROM t WHERE id NOT IN (SELECT id FROM s)"""
+REGISTRY_CURATION_SQL = """
+SELECT destination_table, CASE WHEN destination_table = 'parts' THEN load_type ELSE 'skipped' END AS action,
+       CASE WHEN destination_table = 'parts' THEN (SELECT count(DISTINCT Id) FROM part_landing) END AS rows_loaded
+FROM load_registry"""
+JOBS_SNAPSHOT_BATCH_SQL = "SELECT *, TIMESTAMPTZ '2026-04-06 06:00:00+00' AS ingested_at FROM job_source"
+LANDING_MARKS_SQL = """
+SELECT destination_table,
+       CASE WHEN destination_table = 'parts' THEN 'ModifiedDT' END AS cursor_column,
+       CASE WHEN destination_table = 'parts' THEN (SELECT max(ModifiedDT) FROM part_landing) END AS mark
+FROM load_registry WHERE incremental_column IS NOT NULL"""
+STORED_REGISTRY_SQL = REGISTRY_SQL

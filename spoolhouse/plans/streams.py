@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spoolhouse.operators.enrich import size_pairs
 from spoolhouse.plans.cdc import PARTS_INSTANCE, PARTS_VALUES, registry
+from spoolhouse.plans.cdc import CHANGES_PER_HOUR_SQL, CURRENT_SNAPSHOT_SQL, FULL_LOG_CHANGES_SQL
 from spoolhouse.plans.inputs import Tables
+from spoolhouse.plans.loads import CURATED_PARTS_SQL
+from spoolhouse.plans.sqlparts import normalized_landing_sql, enriched_sql
 from spoolhouse.session import new_workspace
 from spoolhouse.streaming import jobs as S
 
@@ -71,3 +74,12 @@ def parts_stream_fdi(spark: SparkSession, tables_dir: str) -> DataFrame:
     S.stream_enrich(spark, _source(tables_dir, "part_landing"), size_pairs(t.pipe_sizes), t.wall_bands,
                     out, f"{ws.location}/_checkpoints/fdi")
     return spark.read.parquet(out)
+
+
+# --- reference SQL (DuckDB): each stream ends equal to its batch counterpart -------------
+
+STREAMED_CHANGES_SQL = FULL_LOG_CHANGES_SQL
+STREAMED_HOURLY_COUNTS_SQL = CHANGES_PER_HOUR_SQL
+STREAMED_SNAPSHOT_SQL = CURRENT_SNAPSHOT_SQL
+STREAM_CURATED_PARTS_SQL = CURATED_PARTS_SQL
+STREAM_ENRICHED_ROWS_SQL = enriched_sql(normalized_landing_sql("part_landing"))
