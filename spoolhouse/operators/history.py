@@ -78,7 +78,9 @@ def scd2_history(changes: DataFrame, key: str, values: Sequence[str], valid_from
         _q(key), "__chunk",
         F.lead("__first").over(across).alias("__next_chunk_first"),
         (F.sum("__n").over(across.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__n")).alias("__offset"))
-    j = c.join(chunks, [key, "__chunk"], "inner")
+    chunks = chunks.withColumnRenamed(key, "__key").withColumnRenamed("__chunk", "__chunk_of")
+    # NULL keys form one group, as they do in the windows above.
+    j = c.join(chunks, c[key].eqNullSafe(chunks["__key"]) & (c["__chunk"] == chunks["__chunk_of"]), "inner")
     has_next = F.col("__has_next") | F.col("__next_chunk_first").isNotNull()
     next_op = F.when(F.col("__has_next"), F.col("__next_op")).otherwise(F.col("__next_chunk_first.operation"))
     next_from = F.when(F.col("__has_next"), F.col("__next_from")).otherwise(F.col("__next_chunk_first.vf"))

@@ -221,9 +221,9 @@ WITH t AS (SELECT DISTINCT id FROM ({CURATED_PARTS_SQL})), s AS (SELECT DISTINCT
 SELECT 'inserted' AS action, count(*) AS rows FROM s WHERE id NOT IN (SELECT id FROM t)
 UNION ALL SELECT 'updated', count(*) FROM s WHERE id IN (SELECT id FROM t)
 UNION ALL SELECT 'deleted', count(*) FROM t WHERE id NOT IN (SELECT id FROM s)"""
-REGISTRY_CURATION_SQL = """
+REGISTRY_CURATION_SQL = f"""
 SELECT destination_table, CASE WHEN destination_table = 'parts' THEN load_type ELSE 'skipped' END AS action,
-       CASE WHEN destination_table = 'parts' THEN (SELECT count(DISTINCT Id) FROM part_landing) END AS rows_loaded
+       CASE WHEN destination_table = 'parts' THEN (SELECT count(*) FROM ({CURATED_PARTS_SQL})) END AS rows_loaded
 FROM load_registry"""
 JOBS_SNAPSHOT_BATCH_SQL = "SELECT *, TIMESTAMPTZ '2026-04-06 06:00:00+00' AS ingested_at FROM job_source"
 LANDING_MARKS_SQL = """
