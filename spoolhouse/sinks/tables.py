@@ -89,4 +89,6 @@ def replace_table(df: DataFrame, name: str) -> int:
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
     if existed:
         spark.sql(f"DROP TABLE {retired}")
+    # Cached file listings of the old table must not be reused.
+    spark.catalog.refreshTable(name)
     return rows

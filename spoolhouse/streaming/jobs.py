@@ -40,6 +40,12 @@ def run_until_done(query: StreamingQuery) -> None:
             query.stop()
 
 
+def _refresh(spark: SparkSession, table: str) -> None:
+    """Micro-batches replace the table from the stream's own session; drop this session's stale listing."""
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+
+
 def _epoch_writer(path: str, partition_by: Sequence[str] = ()):
     """foreachBatch writer that overwrites only its own batch's partitions (idempotent replay)."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -159,6 +165,7 @@ def stream_snapshot(spark: SparkSession, source: tuple[str, str], instance: str,
     query = (latest.writeStream.outputMode("update").foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_done(query)
+    _refresh(spark, table)
 
 
 def stream_curate(spark: SparkSession, source: tuple[str, str], pairs: DataFrame, bands: DataFrame, table: str,
@@ -186,6 +193,7 @@ def stream_curate(spark: SparkSession, source: tuple[str, str], pairs: DataFrame
     query = (newest.writeStream.outputMode("update").foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_done(query)
+    _refresh(spark, table)
 
 
 def stream_enrich(spark: SparkSession, source: tuple[str, str], pairs: DataFrame, bands: DataFrame, out_path: str,
