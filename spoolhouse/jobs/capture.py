@@ -48,7 +48,7 @@ def store_windows(spark: SparkSession, change_log: DataFrame, registry: DataFram
                   plans: list[C.WindowPlan], store_table: str, run_time: dt.datetime) -> dict[str, int]:
     """Append the planned windows' changes, stamped with the run time; rows stored per instance."""
     rows = C.window_changes(change_log, plans, registry)
-    planned = [p for p in plans if not p.skipped]
+    planned = [p for p in plans if not C.window_is_empty(p)]
     stored = read_catalog_or_none(spark, store_table)
     if stored is not None and planned:
         floor_lsn = min(p.lower for p in planned)
@@ -76,13 +76,16 @@ def advance_bookmarks(spark: SparkSession, plans: list[C.WindowPlan], bookmark_t
 def capture(spark: SparkSession, change_log: DataFrame, registry: DataFrame, bookmark_table: str,
             store_table: str, run_time: dt.datetime, advance: bool = True) -> list[CaptureResult]:
     """One capture run over every registry instance; `advance=False` stops before the bookmarks."""
+    dest = {r["cdc_table_name"]: r["destination_table"]
+            for r in registry.select("cdc_table_name", "destination_table").collect()}
     bookmarks = read_catalog_or_empty(spark, bookmark_table, C.BOOKMARK_SCHEMA)
-    plans = C.plan_windows(registry_instances(registry), change_log, bookmarks)
-    counts = store_windows(spark, change_log, registry, plans, store_table, run_time)
+    plans = C.plan_windows(list(dest), change_log, bookmarks)
+    if any(not C.window_is_empty(p) for p in plans):
+        counts = store_windows(spark, change_log, registry, plans, store_table, run_time)
+    else:
+        counts = {}
     if advance:
         advance_bookmarks(spark, plans, bookmark_table, run_time)
-    dest = {r["cdc_table_name"]: r["destination_table"]
-            for r in registry.select("cdc_table_name", "destination_table").collect()}
     return [CaptureResult(p.cdc_table_name, dest.get(p.cdc_table_name),
                           None if p.skipped else counts.get(p.cdc_table_name, 0),
                           advance and not p.skipped) for p in plans]

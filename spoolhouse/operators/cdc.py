@@ -138,22 +138,27 @@ PLAN_SCHEMA = T.StructType([
     T.StructField("bookmark", T.BinaryType())])
 
 
-def plan_windows(instances: DataFrame, change_log: DataFrame, bookmarks: DataFrame) -> list[WindowPlan]:
-    """Plan every instance's window: bounds reach the driver, one small row per instance."""
-    upper = change_log.agg(F.max("start_lsn")).first()[0]
-    mins = change_log.groupBy("capture_instance").agg(F.min("start_lsn").alias("min_lsn"))
-    current = current_bookmarks(bookmarks).select(
-        F.col("cdc_table_name").alias("capture_instance"), lsn_from_text("last_end_lsn").alias("bookmark"))
-    rows = (instances.select("capture_instance").distinct()
-            .join(mins, "capture_instance", "left").join(current, "capture_instance", "left")
-            .collect())
+def plan_windows(instances: DataFrame | Sequence[str], change_log: DataFrame,
+                 bookmarks: DataFrame) -> list[WindowPlan]:
+    """Plan every instance's window. One aggregate over the log gives each instance's first
+    and last position; those bounds, the instance list and the current bookmarks are small
+    (one row per instance) and are combined on the driver."""
+    bounds = {r["capture_instance"]: (r["lo"], r["hi"]) for r in change_log.groupBy("capture_instance").agg(
+        F.min("start_lsn").alias("lo"), F.max("start_lsn").alias("hi")).collect()}
+    highs = [bytes(hi) for _, hi in bounds.values() if hi is not None]
+    upper = max(highs) if highs else None
+    marks = {r["cdc_table_name"]: r["bookmark"] for r in current_bookmarks(bookmarks).select(
+        "cdc_table_name", lsn_from_text("last_end_lsn").alias("bookmark")).collect()}
+    if isinstance(instances, DataFrame):
+        names = sorted({r["capture_instance"] for r in instances.select("capture_instance").collect()})
+    else:
+        names = sorted(set(instances))
     plans = []
-    for r in sorted(rows, key=lambda r: r["capture_instance"]):
-        bookmark = bytes(r["bookmark"]) if r["bookmark"] is not None else None
-        first = bookmark is None
-        lower = bookmark if bookmark is not None else (bytes(r["min_lsn"]) if r["min_lsn"] is not None else None)
-        plans.append(WindowPlan(r["capture_instance"], first, lower,
-                                bytes(upper) if upper is not None else None, bookmark))
+    for name in names:
+        bookmark = bytes(marks[name]) if marks.get(name) is not None else None
+        first_lsn = bounds.get(name, (None, None))[0]
+        lower = bookmark if bookmark is not None else (bytes(first_lsn) if first_lsn is not None else None)
+        plans.append(WindowPlan(name, bookmark is None, lower, upper, bookmark))
     return plans
 
 
@@ -170,6 +175,11 @@ def plan_report(spark: SparkSession, plans: Sequence[WindowPlan]) -> DataFrame:
                      (F.col("lower").isNull() | F.col("upper").isNull()).alias("skipped"))
 
 
+def window_is_empty(p: WindowPlan) -> bool:
+    """True when the window cannot hold a change: skipped, or (lower, upper] with lower >= upper."""
+    return p.skipped or (not p.first_run and p.lower >= p.upper) or (p.first_run and p.lower > p.upper)
+
+
 def window_changes(change_log: DataFrame, plans: Sequence[WindowPlan], registry: DataFrame) -> DataFrame:
     """Distinct row changes (operations 1, 2, 4) of planned instances inside their windows.
 
@@ -179,7 +189,7 @@ def window_changes(change_log: DataFrame, plans: Sequence[WindowPlan], registry:
     spark = change_log.sparkSession
     captured = captured_columns_of(change_log)
     check_envelope(captured)
-    planned = [p for p in plans if not p.skipped]
+    planned = [p for p in plans if not window_is_empty(p)]
     if not planned:
         schema = change_log.select(*captured, *ENVELOPE).schema
         for name in LINEAGE:

@@ -22,9 +22,11 @@ def _rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0))
 
 
-def widen_table(spark: SparkSession, name: str, schema: T.StructType) -> list[str]:
+def widen_table(spark: SparkSession, name: str, schema: T.StructType,
+                stored: T.StructType | None = None) -> list[str]:
     """Add to the stored table every column of `schema` it lacks; returns the added names."""
-    existing = {c.lower() for c in spark.table(name).columns}
+    stored = stored if stored is not None else spark.table(name).schema
+    existing = {f.name.lower() for f in stored.fields}
     added = [f for f in schema.fields if f.name.lower() not in existing]
     if added:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
@@ -51,12 +53,13 @@ def append_table(df: DataFrame, name: str, create_when_empty: bool = True,
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(name)
         return _rows(obs)
-    widen_table(spark, name, df.schema)
-    stored = spark.table(name).columns
+    stored = spark.table(name).schema
+    if widen_table(spark, name, df.schema, stored):
+        stored = spark.table(name).schema
     by_lower = {c.lower(): c for c in df.columns}
     aligned = df.select([
-        (F.col(f"`{by_lower[c.lower()]}`") if c.lower() in by_lower
-         else F.lit(None).cast(spark.table(name).schema[c].dataType)).alias(c) for c in stored])
+        (F.col(f"`{by_lower[f.name.lower()]}`") if f.name.lower() in by_lower
+         else F.lit(None).cast(f.dataType)).alias(f.name) for f in stored.fields])
     data, obs = _observed(aligned)
     # An empty batch writes no data files, so the append of an empty batch is a no-op.
     data.write.mode("append").format("parquet").insertInto(name)
