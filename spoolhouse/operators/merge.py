@@ -23,17 +23,31 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def _has_null_key(keys: Sequence[str]) -> Column:
+    cond = None
+    for k in keys:
+        c = _q(k).isNull()
+        cond = c if cond is None else cond | c
+    return cond
+
+
 def merge_with_actions(target: DataFrame, source: DataFrame, keys: Sequence[str],
                        delete_missing: bool = False) -> DataFrame:
     """Merged rows plus an action column; deleted target rows are kept, tagged 'deleted'.
 
     Output columns: the target's columns, then source-only columns, then the action.
+    Rows with a NULL key never match, so they bypass the join instead of all hashing
+    to one shuffle partition: source ones are inserted, target ones are untouched
+    (or deleted by a sync).
     """
     keys = list(keys)
     t_cols = target.columns
     s_only = [c for c in source.columns if c not in t_cols]
-    t = target.select([_q(c).alias(f"t__{c}") for c in t_cols]).withColumn("__in_t", F.lit(True))
-    s = source.select([_q(c).alias(f"s__{c}") for c in source.columns]).withColumn("__in_s", F.lit(True))
+    null_key = _has_null_key(keys)
+    t = (target.where(~null_key).select([_q(c).alias(f"t__{c}") for c in t_cols])
+         .withColumn("__in_t", F.lit(True)))
+    s = (source.where(~null_key).select([_q(c).alias(f"s__{c}") for c in source.columns])
+         .withColumn("__in_s", F.lit(True)))
     cond = None
     for k in keys:
         eq = F.col(f"t__{k}") == F.col(f"s__{k}")
@@ -48,9 +62,16 @@ def merge_with_actions(target: DataFrame, source: DataFrame, keys: Sequence[str]
         else:
             cols.append(F.col(f"t__{c}").alias(c))
     cols += [F.col(f"s__{c}").alias(c) for c in s_only]
-    action = (F.when(in_s & in_t, F.lit(UPDATED)).when(in_s, F.lit(INSERTED))
-              .otherwise(F.lit(DELETED if delete_missing else UNTOUCHED)))
-    return joined.select(*cols, action.alias(ACTION))
+    missing = F.lit(DELETED if delete_missing else UNTOUCHED)
+    action = F.when(in_s & in_t, F.lit(UPDATED)).when(in_s, F.lit(INSERTED)).otherwise(missing)
+    matched = joined.select(*cols, action.alias(ACTION))
+    target_nulls = target.where(null_key).select(
+        *[_q(c) for c in t_cols], *[F.lit(None).cast(source.schema[c].dataType).alias(c) for c in s_only],
+        missing.alias(ACTION))
+    source_nulls = source.where(null_key).select(
+        *[(_q(c) if c in source.columns else F.lit(None).cast(target.schema[c].dataType).alias(c)) for c in t_cols],
+        *[_q(c) for c in s_only], F.lit(INSERTED).alias(ACTION))
+    return matched.unionByName(target_nulls).unionByName(source_nulls)
 
 
 def merge(target: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -72,8 +93,12 @@ def merge_metrics(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 
 def replace_key_groups(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert where a key may own several rows: every target row of a source key is replaced."""
+    """Upsert where a key may own several rows: every target row of a source key is replaced.
+
+    Target rows with a NULL key are kept without entering the anti-join.
+    """
     keys = list(keys)
+    null_key = _has_null_key(keys)
     source_keys = source.select(*keys).dropna(how="any").distinct()
-    kept = target.join(source_keys, keys, "left_anti").select(*target.columns)
-    return kept.unionByName(source, allowMissingColumns=True)
+    kept = target.where(~null_key).join(source_keys, keys, "left_anti").select(*target.columns)
+    return kept.unionByName(target.where(null_key)).unionByName(source, allowMissingColumns=True)
