@@ -112,12 +112,13 @@ def test_fuzzy_groups_match_brute_force(spark, sf01):
 
 def test_material_classifier_held_out_accuracy(spark, sf01):
     parts = spark.read.parquet(f"{sf01}/part_source.parquet")
-    data = labelled(parts).where(F.col("label").isNotNull())
-    train, test = data.randomSplit([0.7, 0.3], seed=7)
+    held_out = F.pmod(F.xxhash64("Id"), F.lit(10)) < 3
+    train = labelled(parts.where(~held_out)).where(F.col("label").isNotNull())
+    test = labelled(parts.where(held_out)).where(F.col("label").isNotNull())
     model = pipeline().fit(train)
     scored = model.transform(test)
     accuracy = scored.where(F.col("prediction") == F.col("label")).count() / scored.count()
-    assert accuracy >= 0.95
+    assert accuracy >= 0.95, accuracy
 
 
 def test_forecast_matches_seasonal_average_brute_force(spark, sf001):
