@@ -2,14 +2,14 @@
 
 Features are hashed character trigrams of the lower-cased text with runs of
 white space folded to one space, so spacing and abbreviation variants of known
-materials land near them. A multinomial logistic regression is trained with
-Spark ML on the parts whose class the keyword rules decide.
+materials land near them. A multinomial naive Bayes model over the trigram counts is
+trained with Spark ML on the parts whose class the keyword rules decide.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -40,9 +40,8 @@ def pipeline(num_features: int = 1 << 12) -> Pipeline:
                            toLowercase=False)
     grams = NGram(n=3, inputCol="chars", outputCol="grams")
     tf = HashingTF(inputCol="grams", outputCol="features", numFeatures=num_features)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
-                            family="multinomial")
-    return Pipeline(stages=[chars, grams, tf, lr])
+    nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
+    return Pipeline(stages=[chars, grams, tf, nb])
 
 
 def train_material_model(parts: DataFrame, column: str = "MaterialGroup") -> PipelineModel:
@@ -52,7 +51,7 @@ def train_material_model(parts: DataFrame, column: str = "MaterialGroup") -> Pip
 
 
 def predict_unrecognised(model: PipelineModel, parts: DataFrame, column: str = "MaterialGroup",
-                         min_confidence: float = 0.9) -> DataFrame:
+                         min_confidence: float = 0.95) -> DataFrame:
     """Per distinct unrecognised text: parts, predicted factor and the model's confidence.
 
     The factor is NULL when the confidence is below `min_confidence`, which keeps
