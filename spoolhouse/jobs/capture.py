@@ -40,11 +40,7 @@ def store_registry(registry: DataFrame, table: str) -> int:
     return replace_table(registry, table)
 
 
-def registry_instances(registry: DataFrame) -> DataFrame:
-    return registry.select(F.col("cdc_table_name").alias("capture_instance"))
-
-
-def store_windows(spark: SparkSession, change_log: DataFrame, registry: DataFrame,
+def store_windows(spark: SparkSession, change_log: DataFrame, registry: DataFrame | dict[str, tuple[str, str]],
                   plans: list[C.WindowPlan], store_table: str, run_time: dt.datetime) -> dict[str, int]:
     """Append the planned windows' changes, stamped with the run time; rows stored per instance."""
     rows = C.window_changes(change_log, plans, registry)
@@ -76,12 +72,12 @@ def advance_bookmarks(spark: SparkSession, plans: list[C.WindowPlan], bookmark_t
 def capture(spark: SparkSession, change_log: DataFrame, registry: DataFrame, bookmark_table: str,
             store_table: str, run_time: dt.datetime, advance: bool = True) -> list[CaptureResult]:
     """One capture run over every registry instance; `advance=False` stops before the bookmarks."""
-    dest = {r["cdc_table_name"]: r["destination_table"]
-            for r in registry.select("cdc_table_name", "destination_table").collect()}
+    routes = C.routes_of(registry)
+    dest = {name: route[1] for name, route in routes.items()}
     bookmarks = read_catalog_or_empty(spark, bookmark_table, C.BOOKMARK_SCHEMA)
-    plans = C.plan_windows(list(dest), change_log, bookmarks)
+    plans = C.plan_windows(list(routes), change_log, bookmarks)
     if any(not C.window_is_empty(p) for p in plans):
-        counts = store_windows(spark, change_log, registry, plans, store_table, run_time)
+        counts = store_windows(spark, change_log, routes, plans, store_table, run_time)
     else:
         counts = {}
     if advance:

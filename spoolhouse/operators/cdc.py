@@ -13,7 +13,7 @@ append-only history; the latest update wins.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -180,23 +180,39 @@ def window_is_empty(p: WindowPlan) -> bool:
     return p.skipped or (not p.first_run and p.lower >= p.upper) or (p.first_run and p.lower > p.upper)
 
 
-def window_changes(change_log: DataFrame, plans: Sequence[WindowPlan], registry: DataFrame) -> DataFrame:
+WINDOW_SCHEMA = T.StructType([
+    T.StructField("cdc_table_name", T.StringType()), T.StructField("first_run", T.BooleanType()),
+    T.StructField("lower", T.BinaryType()), T.StructField("upper", T.BinaryType()),
+    T.StructField("source_table_name", T.StringType()), T.StructField("destination_table", T.StringType())])
+
+
+def routes_of(registry: DataFrame) -> dict[str, tuple[str, str]]:
+    """Instance -> (source_table_name, destination_table), from the (small) registry."""
+    return {r["cdc_table_name"]: (r["source_table_name"], r["destination_table"])
+            for r in registry.select("cdc_table_name", "source_table_name", "destination_table").collect()}
+
+
+def window_changes(change_log: DataFrame, plans: Sequence[WindowPlan],
+                   registry: DataFrame | Mapping[str, tuple[str, str]]) -> DataFrame:
     """Distinct row changes (operations 1, 2, 4) of planned instances inside their windows.
 
     Output: captured columns as stored, the five log fields, then source_table_name,
     cdc_table_name and destination_table. Operations and masks are not interpreted.
+    The window table (one row per instance) is built on the driver and broadcast.
     """
     spark = change_log.sparkSession
     captured = captured_columns_of(change_log)
     check_envelope(captured)
-    planned = [p for p in plans if not window_is_empty(p)]
+    routes = registry if isinstance(registry, Mapping) else routes_of(registry)
+    planned = [p for p in plans if not window_is_empty(p) and p.cdc_table_name in routes]
     if not planned:
         schema = change_log.select(*captured, *ENVELOPE).schema
         for name in LINEAGE:
             schema = schema.add(name, T.StringType())
         return spark.createDataFrame([], schema)
-    windows = plans_frame(spark, planned).join(
-        registry.select("cdc_table_name", "source_table_name", "destination_table"), "cdc_table_name")
+    windows = spark.createDataFrame(
+        [(p.cdc_table_name, p.first_run, p.lower, p.upper, *routes[p.cdc_table_name]) for p in planned],
+        WINDOW_SCHEMA)
     if len(planned) <= BROADCAST_MAX_ROWS:
         windows = F.broadcast(windows)
     floor_lsn = min(p.lower for p in planned)

@@ -49,5 +49,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 
 
 def distinct_changes(changes: DataFrame, key: Sequence[str] = CHANGE_KEY) -> DataFrame:
-    """One row per (capture_instance, start_lsn, seqval, operation); copies collapse."""
-    return changes.dropDuplicates(list(key))
+    """One row per (capture_instance, start_lsn, seqval, operation); copies collapse.
+
+    Rows equal on that key are copies of one change, so a whole-row distinct gives
+    the same rows as de-duplicating on the key, and runs as a hash aggregate rather
+    than a sort-based one. Select only the needed columns first.
+    """
+    missing = [k for k in key if k not in changes.columns]
+    if missing:
+        raise ValueError(f"change rows lack key columns {missing}")
+    return changes.distinct()

@@ -95,10 +95,22 @@ def cdc_window_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.plan_report(spark, plans_for(spark, tables_dir))
 
 
+def routes(spark: SparkSession, tables_dir: str, namespace: str = "dbo") -> dict[str, tuple[str, str]]:
+    """Instance -> (source_table_name, destination_table) for the discovered instances."""
+    t = Tables(spark, tables_dir)
+    found = C.discover_instances(t.change_tables, t.source_objects).select(
+        F.col("capture_instance").alias("cdc_table_name"),
+        F.concat_ws(".", "source_schema", "source_table").alias("source_table_name"),
+        C.destination_name(namespace, F.col("source_schema"), F.col("source_table")).alias("destination_table"))
+    return C.routes_of(found)
+
+
 def cdc_window_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes inside each planned window in the change-table envelope."""
     t = Tables(spark, tables_dir)
-    return C.window_changes(t.change_log, plans_for(spark, tables_dir), registry(spark, tables_dir))
+    paths = routes(spark, tables_dir)
+    plans = C.plan_windows(list(paths), t.change_log, t.cdc_bookmarks)
+    return C.window_changes(t.change_log, plans, paths)
 
 
 def cdc_advance_bookmarks(spark: SparkSession, tables_dir: str,
