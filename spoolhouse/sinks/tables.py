@@ -74,24 +74,27 @@ def overwrite_table(df: DataFrame, name: str) -> int:
 
 
 def replace_table(df: DataFrame, name: str) -> int:
-    """Replace a table with a result that may read the table itself.
+    """Replace a table's rows with a result that may read the table itself.
 
-    The result is written to a staging table first; then the old table is renamed
-    aside, the staging table takes its name and the old one is dropped. Only one
-    writer per table is assumed.
+    The result is first written to a staging table made by this call; the target is
+    then overwritten from the staging table (so the overwrite never reads its own
+    target), and the staging table is dropped. Only one writer per table is assumed.
     """
     spark = df.sparkSession
     db, _, short = name.rpartition(".")
     token = uuid.uuid4().hex[:8]
-    staging = f"{db}.`{short.strip('`')}__staging_{token}`" if db else f"`{short.strip('`')}__staging_{token}`"
-    retired = f"{db}.`{short.strip('`')}__retired_{token}`" if db else f"`{short.strip('`')}__retired_{token}`"
+    bare = short.strip("`")
+    staging = f"{db}.`{bare}__staging_{token}`" if db else f"`{bare}__staging_{token}`"
     rows = overwrite_table(df, staging)
-    existed = spark.catalog.tableExists(name)
-    if existed:
-        spark.sql(f"ALTER TABLE {name} RENAME TO {retired}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    if existed:
-        spark.sql(f"DROP TABLE {retired}")
-    # Cached file listings of the old table must not be reused.
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    else:
+        widen_table(spark, name, spark.table(staging).schema)
+        target_cols = spark.table(name).columns
+        staged = spark.table(staging)
+        staged.select([F.col(f"`{c}`") if c in staged.columns else F.lit(None).alias(c)
+                       for c in target_cols]).write.insertInto(name, overwrite=True)
+        spark.sql(f"DROP TABLE {staging}")
+    # Cached file listings of the old rows must not be reused.
     spark.catalog.refreshTable(name)
     return rows
