@@ -15,7 +15,7 @@ def clean_table(spark: SparkSession, table: str, column: str, out_column: str |
                 stop_words: Sequence[str] = STOP_WORDS) -> int:
     """Rewrite `table` with `out_column` = cleaned `column`, keeping every original column.
 
-    The new table is written beside the old one and swapped in by rename.
+    The new rows are written to a staging table first, then overwrite the original.
     """
     out_column = out_column or f"{column}_cleaned"
     df = spark.table(table)
