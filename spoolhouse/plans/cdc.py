@@ -251,15 +251,20 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
 
 
 def cdc_update_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each update pair, the captured columns whose before and after values differ."""
+    """For each update pair, the captured columns whose before and after values differ.
+
+    Update images are hash-partitioned once by (instance, position, sequence value);
+    that partitioning already satisfies both de-duplications and the pairing join,
+    so the log is shuffled once and no aggregate has to sort.
+    """
     t = Tables(spark, tables_dir)
     log = t.change_log
     values = C.captured_columns_of(log)
     key = ["capture_instance", "start_lsn", "seqval"]
-    before = distinct_changes(log.where(F.col("operation") == C.BEFORE_IMAGE)).select(
-        *key, *[_q(v).alias(f"b__{v}") for v in values])
-    after = distinct_changes(log.where(F.col("operation") == C.AFTER_IMAGE)).select(
-        *key, *[_q(v).alias(f"a__{v}") for v in values])
+    op = F.col("operation")
+    images = log.where(op.isin(C.BEFORE_IMAGE, C.AFTER_IMAGE)).repartition(*key)
+    before = images.where(op == C.BEFORE_IMAGE).select(*key, *[_q(v).alias(f"b__{v}") for v in values]).distinct()
+    after = images.where(op == C.AFTER_IMAGE).select(*key, *[_q(v).alias(f"a__{v}") for v in values]).distinct()
     pairs = before.join(after, key, "inner")
     types = {f.name: f.dataType for f in log.schema.fields}
     cells = F.explode(F.array(*[
