@@ -13,14 +13,13 @@ positions at or above the lowest window bound, so nothing is stored twice.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spoolhouse.operators import cdc as C
-from spoolhouse.sinks.tables import append_table, replace_table
+from spoolhouse.sinks.tables import append_observed, append_table, replace_table
 from spoolhouse.sources.tables import read_catalog_or_empty, read_catalog_or_none
 
 STORE_KEY = ("cdc_table_name", "start_lsn", "seqval", "operation")
@@ -52,15 +51,12 @@ def store_windows(spark: SparkSession, change_log: DataFrame, registry: DataFram
         rows = rows.join(already, list(STORE_KEY), "left_anti")
     stamped = rows.withColumn("ingested_at", F.lit(run_time).cast("timestamp"))
     names = [p.cdc_table_name for p in planned]
-    obs = Observation(f"capture_{uuid.uuid4().hex[:8]}")
-    metrics = [F.count(F.when(F.col("cdc_table_name") == n, 1)).alias(f"n{i}") for i, n in enumerate(names)]
-    if not metrics:
+    if not names:
         return {}
-    observed = stamped.observe(obs, *metrics)
+    metrics = [F.count(F.when(F.col("cdc_table_name") == n, 1)).alias(f"n{i}") for i, n in enumerate(names)]
     # The store may be created empty; a destination partition appears only with its first rows.
-    append_table(observed, store_table, partition_by=["destination_table"])
-    got = obs.get if obs.get else {}
-    return {n: int(got.get(f"n{i}", 0) or 0) for i, n in enumerate(names)}
+    got = append_observed(stamped, store_table, partition_by=["destination_table"], metrics=metrics)
+    return {n: got.get(f"n{i}", 0) for i, n in enumerate(names)}
 
 
 def advance_bookmarks(spark: SparkSession, plans: list[C.WindowPlan], bookmark_table: str,

@@ -8,18 +8,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
+def _observed(df: DataFrame, metrics: list[Column] | None = None) -> tuple[DataFrame, Observation]:
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    return df.observe(obs, F.count(F.lit(1)).alias("rows"), *(metrics or [])), obs
+
+
+def _metrics(obs: Observation) -> dict:
+    got = obs.get or {}
+    return {k: (int(v) if v is not None else 0) for k, v in got.items()}
 
 
 def _rows(obs: Observation) -> int:
-    return int(obs.get.get("rows", 0))
+    return _metrics(obs).get("rows", 0)
 
 
 def widen_table(spark: SparkSession, name: str, schema: T.StructType,
@@ -36,23 +41,33 @@ def widen_table(spark: SparkSession, name: str, schema: T.StructType,
 
 def append_table(df: DataFrame, name: str, create_when_empty: bool = True,
                  partition_by: list[str] | None = None) -> int:
-    """Append rows to a catalog table; returns the rows written.
+    """Append rows to a catalog table; returns the rows written. See :func:`append_observed`."""
+    return append_observed(df, name, create_when_empty, partition_by)["rows"]
+
+
+def append_observed(df: DataFrame, name: str, create_when_empty: bool = True,
+                    partition_by: list[str] | None = None, metrics: list[Column] | None = None) -> dict:
+    """Append rows to a catalog table; returns 'rows' and any extra `metrics`, observed during the write
+    (metrics of a batch that is not written are absent).
 
     A missing table is created from the batch's schema, even from zero rows when
-    `create_when_empty` (otherwise an emptiness probe runs first, so do not pass an
-    observed frame then). An existing table first gains any new columns, and the
-    batch is aligned to the stored column order. An empty batch adds nothing.
+    `create_when_empty`. An existing table first gains any new columns, and the
+    batch is aligned to the stored column order. An empty batch is not written at
+    all: a one-row probe runs first (it stops at the first row).
     """
     spark = df.sparkSession
+    empty = {"rows": 0}
     if not spark.catalog.tableExists(name):
         if not create_when_empty and df.isEmpty():
-            return 0
-        data, obs = _observed(df)
+            return empty
+        data, obs = _observed(df, metrics)
         writer = data.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(name)
-        return _rows(obs)
+        return _metrics(obs)
+    if df.isEmpty():
+        return empty
     stored = spark.table(name).schema
     if widen_table(spark, name, df.schema, stored):
         stored = spark.table(name).schema
@@ -60,10 +75,9 @@ def append_table(df: DataFrame, name: str, create_when_empty: bool = True,
     aligned = df.select([
         (F.col(f"`{by_lower[f.name.lower()]}`") if f.name.lower() in by_lower
          else F.lit(None).cast(f.dataType)).alias(f.name) for f in stored.fields])
-    data, obs = _observed(aligned)
-    # An empty batch writes no data files, so the append of an empty batch is a no-op.
+    data, obs = _observed(aligned, metrics)
     data.write.mode("append").format("parquet").insertInto(name)
-    return _rows(obs)
+    return _metrics(obs)
 
 
 def overwrite_table(df: DataFrame, name: str) -> int:
