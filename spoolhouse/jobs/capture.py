@@ -55,20 +55,27 @@ def store_windows(spark: SparkSession, change_log: DataFrame, registry: DataFram
         return {}
     metrics = [F.count(F.when(F.col("cdc_table_name") == n, 1)).alias(f"n{i}") for i, n in enumerate(names)]
     # The store may be created empty; a destination partition appears only with its first rows.
-    got = append_observed(stamped, store_table, partition_by=["destination_table"], metrics=metrics)
+    # Every planned window holds positions of its instance, so the append skips the emptiness probe.
+    got = append_observed(stamped, store_table, partition_by=["destination_table"], metrics=metrics,
+                          probe=False)
     return {n: got.get(f"n{i}", 0) for i, n in enumerate(names)}
 
 
 def advance_bookmarks(spark: SparkSession, plans: list[C.WindowPlan], bookmark_table: str,
                       run_time: dt.datetime) -> int:
     """Append one bookmark row per planned instance (after its changes are stored)."""
-    return append_table(C.bookmark_rows(spark, plans, run_time), bookmark_table)
+    rows = C.bookmark_rows(spark, plans, run_time)
+    return append_table(rows, bookmark_table, probe=not any(not p.skipped for p in plans))
 
 
-def capture(spark: SparkSession, change_log: DataFrame, registry: DataFrame, bookmark_table: str,
-            store_table: str, run_time: dt.datetime, advance: bool = True) -> list[CaptureResult]:
-    """One capture run over every registry instance; `advance=False` stops before the bookmarks."""
-    routes = C.routes_of(registry)
+def capture(spark: SparkSession, change_log: DataFrame, registry: DataFrame | dict[str, tuple[str, str]],
+            bookmark_table: str, store_table: str, run_time: dt.datetime,
+            advance: bool = True) -> list[CaptureResult]:
+    """One capture run over every registry instance; `advance=False` stops before the bookmarks.
+
+    `registry` is the stored registry, or its routes (instance -> source name, destination).
+    """
+    routes = registry if isinstance(registry, dict) else C.routes_of(registry)
     dest = {name: route[1] for name, route in routes.items()}
     bookmarks = read_catalog_or_empty(spark, bookmark_table, C.BOOKMARK_SCHEMA)
     plans = C.plan_windows(list(routes), change_log, bookmarks)

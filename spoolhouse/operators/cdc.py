@@ -126,6 +126,7 @@ class WindowPlan:
     lower: bytes | None
     upper: bytes | None
     bookmark: bytes | None
+    last: bytes | None = None
 
     @property
     def skipped(self) -> bool:
@@ -156,9 +157,10 @@ def plan_windows(instances: DataFrame | Sequence[str], change_log: DataFrame,
     plans = []
     for name in names:
         bookmark = bytes(marks[name]) if marks.get(name) is not None else None
-        first_lsn = bounds.get(name, (None, None))[0]
+        first_lsn, last_lsn = bounds.get(name, (None, None))
         lower = bookmark if bookmark is not None else (bytes(first_lsn) if first_lsn is not None else None)
-        plans.append(WindowPlan(name, bookmark is None, lower, upper, bookmark))
+        plans.append(WindowPlan(name, bookmark is None, lower, upper, bookmark,
+                                bytes(last_lsn) if last_lsn is not None else None))
     return plans
 
 
@@ -176,8 +178,12 @@ def plan_report(spark: SparkSession, plans: Sequence[WindowPlan]) -> DataFrame:
 
 
 def window_is_empty(p: WindowPlan) -> bool:
-    """True when the window cannot hold a change: skipped, or (lower, upper] with lower >= upper."""
-    return p.skipped or (not p.first_run and p.lower >= p.upper) or (p.first_run and p.lower > p.upper)
+    """True when the window cannot hold a change of its instance: skipped, an empty range, or
+    no position of the instance above the bookmark (when the instance's last position is known)."""
+    if p.skipped:
+        return True
+    top = min(p.upper, p.last) if p.last is not None else p.upper
+    return p.lower >= top if not p.first_run else p.lower > top
 
 
 WINDOW_SCHEMA = T.StructType([

@@ -40,20 +40,22 @@ def widen_table(spark: SparkSession, name: str, schema: T.StructType,
 
 
 def append_table(df: DataFrame, name: str, create_when_empty: bool = True,
-                 partition_by: list[str] | None = None) -> int:
+                 partition_by: list[str] | None = None, probe: bool = True) -> int:
     """Append rows to a catalog table; returns the rows written. See :func:`append_observed`."""
-    return append_observed(df, name, create_when_empty, partition_by)["rows"]
+    return append_observed(df, name, create_when_empty, partition_by, probe=probe)["rows"]
 
 
 def append_observed(df: DataFrame, name: str, create_when_empty: bool = True,
-                    partition_by: list[str] | None = None, metrics: list[Column] | None = None) -> dict:
+                    partition_by: list[str] | None = None, metrics: list[Column] | None = None,
+                    probe: bool = True) -> dict:
     """Append rows to a catalog table; returns 'rows' and any extra `metrics`, observed during the write
     (metrics of a batch that is not written are absent).
 
     A missing table is created from the batch's schema, even from zero rows when
     `create_when_empty`. An existing table first gains any new columns, and the
     batch is aligned to the stored column order. An empty batch is not written at
-    all: a one-row probe runs first (it stops at the first row).
+    all: a one-row probe runs first (it stops at the first row); callers that know
+    the batch has rows pass `probe=False`.
     """
     spark = df.sparkSession
     empty = {"rows": 0}
@@ -66,7 +68,7 @@ def append_observed(df: DataFrame, name: str, create_when_empty: bool = True,
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(name)
         return _metrics(obs)
-    if df.isEmpty():
+    if probe and df.isEmpty():
         return empty
     stored = spark.table(name).schema
     if widen_table(spark, name, df.schema, stored):
