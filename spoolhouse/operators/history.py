@@ -55,14 +55,23 @@ def snapshot(changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
 
 
 def scd2_history(changes: DataFrame, key: str, values: Sequence[str], valid_from: str = "valid_from",
-                 chunk_bytes: int = 6) -> DataFrame:
+                 chunk_bytes: int = 6, hot_chunk_bytes: int = 8, hot_key_changes: int = 100_000) -> DataFrame:
     """One version per insert or update: valid from its commit time until the key's next change.
 
     `changes` holds distinct operation 1/2/4 changes with a `valid_from` column.
     Output: key, version, values, valid_from, valid_to, is_current, ended_by_delete.
+
+    Chunks are position prefixes of `chunk_bytes` bytes; keys with more than
+    `hot_key_changes` changes use `hot_chunk_bytes`-byte prefixes, so their rows
+    spread over more window partitions. Any per-key prefix length gives the same
+    result, because chunks of one key are ordered like the positions inside them.
     """
     order = [F.col(c) for c in ORDER]
-    c = changes.withColumn("__chunk", F.substring("start_lsn", 1, chunk_bytes))
+    hot = (changes.groupBy(_q(key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__n"))
+           .where(F.col("__n") > hot_key_changes).select("__hot_key", F.lit(True).alias("__hot")))
+    c = changes.join(hot, changes[key].eqNullSafe(hot["__hot_key"]), "left").drop("__hot_key")
+    length = F.when(F.col("__hot"), F.lit(hot_chunk_bytes)).otherwise(F.lit(chunk_bytes))
+    c = c.withColumn("__chunk", F.substring("start_lsn", F.lit(1), length)).drop("__hot")
     within = Window.partitionBy(_q(key), "__chunk").orderBy(*order)
     c = (c.withColumn("__next_from", F.lead(valid_from).over(within))
           .withColumn("__next_op", F.lead("operation").over(within))
