@@ -61,3 +61,66 @@ def test_stream_snapshot_ignores_older_late_changes(spark, tmp_path):
     arrivals.add(log(spark, [("a", 7, 4, 4, 1, "late"), ("a", 8, 5, 4, 2, "k8")]))
     S.stream_snapshot(spark, arrivals.source, "a", "Id", ["Status"], table, ckpt)
     assert {r["Id"]: r["Status"] for r in spark.table(table).collect()} == {2: "k8"}
+
+
+def test_streamed_hourly_counts_equal_the_batch_report_over_several_batches(spark, tmp_path):
+    import datetime as dt
+
+    from cdc_rows import lsn
+    from pyspark.sql import functions as F
+
+    from spoolhouse.functions.timestamps import hour_of
+    from spoolhouse.operators.dedupe import distinct_changes
+
+    rows = [("a", p, p, (1, 2, 3, 4)[p % 4], p % 5, "s") for p in range(1, 40)]
+    mapping = spark.createDataFrame(
+        [(lsn(p), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=17 * p)) for p in range(1, 40)],
+        "start_lsn binary, tran_end_time timestamp")
+    arrivals = Arrivals(tmp_path)
+    # Three arrivals: a late chunk of early rows arrives last, with copies of rows already seen.
+    arrivals.add(log(spark, rows[10:25]))
+    arrivals.add(log(spark, rows[25:]))
+    arrivals.add(log(spark, rows[:10] + rows[12:15]))
+    ws = new_workspace(spark, "t_hourly")
+    out = f"{ws.location}/counts"
+    S.stream_transaction_counts(spark, arrivals.source, mapping, out, f"{ws.location}/ck")
+    got = sorted(tuple(r) for r in S.hourly_counts(spark, out).select(
+        "capture_instance", "hour", "inserts", "updates", "deletes", "transactions").collect())
+    ch = distinct_changes(log(spark, rows)).join(mapping, "start_lsn")
+    op = F.col("operation")
+    expected = sorted(tuple(r) for r in ch.groupBy("capture_instance", hour_of("tran_end_time").alias("hour")).agg(
+        F.count(F.when(op == 2, 1)), F.count(F.when(op == 4, 1)), F.count(F.when(op == 1, 1)),
+        F.count_distinct("start_lsn")).collect())
+    assert got == expected
+
+
+def test_streamed_curation_keeps_the_newest_version_over_several_batches(spark, tmp_path):
+    import datetime as dt
+
+    from spoolhouse.operators.dedupe import latest_per_key
+    from spoolhouse.operators.enrich import factored_diameter, size_pairs
+    from spoolhouse.operators.normalize import normalize
+
+    def ts(h):
+        return dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h)
+
+    schema = ("Id long, OutsideDiameter double, PartMaterialThickness double, MaterialGroup string, "
+              "ModifiedDT timestamp, ingested_at timestamp")
+    b1 = [(1, 4.5, 0.2, "Carbon Steel", ts(1), ts(10)), (2, 2.375, 0.1, "Copper", ts(2), ts(10))]
+    b2 = [(1, 2.375, 0.1, "stainless steel", ts(3), ts(20)), (3, 9.9, None, None, None, ts(20)),
+          (None, 1.0, 1.0, "x", ts(4), ts(20))]
+    b3 = [(1, 4.5, 0.2, "Carbon Steel", ts(1), ts(10)), (2, 2.375, 0.1, "Copper", ts(9), ts(5))]
+    arrivals = Arrivals(tmp_path)
+    for b in (b1, b2, b3):
+        arrivals.add(spark.createDataFrame(b, schema))
+    sizes = spark.createDataFrame([(2.375, '2"'), (4.5, '4"')], "od_in double, nps string")
+    bands = spark.createDataFrame([(0.05, 0.15, 1.0), (0.16, 0.3, 1.5)], "wall_min_in double, wall_max_in double, wall_factor double")
+    ws = new_workspace(spark, "t_curate_stream")
+    table = ws.table("parts")
+    S.stream_curate(spark, arrivals.source, size_pairs(sizes), bands, table, f"{ws.location}/ck")
+    got = sorted(tuple(r) for r in spark.table(table).collect())
+    everything = normalize(spark.createDataFrame(b1 + b2 + b3, schema))
+    batch = factored_diameter(latest_per_key(everything, ["id"], ["ingested_at", "modified_dt"]),
+                              size_pairs(sizes), bands)
+    assert got == sorted(tuple(r) for r in batch.collect())
+    assert len(got) == 3
