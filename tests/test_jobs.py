@@ -130,3 +130,19 @@ def test_append_widens_stored_table_before_adding_rows(spark):
     append_table(spark.createDataFrame([("n", 2, "b")], "Notes string, Id long, A string"), table)
     assert spark.table(table).columns == ["Id", "A", "Notes"]
     assert sorted(tuple(r) for r in spark.table(table).collect()) == [(1, "a", None), (2, "b", "n")]
+
+
+def test_failed_ingest_write_leaves_the_landing_table_unchanged(spark):
+    ws = new_workspace(spark, "t_failed")
+    landing = ws.table("raw__t")
+    t = [dt.datetime(2026, 1, d, tzinfo=UTC) for d in range(1, 6)]
+    ingest_table(spark, _source(spark, [(1, "a", t[0])]), landing, "ModifiedDT", R[0])
+    newer = _source(spark, [(2, "b", t[1]), (3, "c", t[2]), (4, "d", t[3])])
+    # A task fails part-way through the write (made up for the test: row 3 raises).
+    failing = newer.withColumn("Name", F.when(F.col("Id") == 3, F.raise_error(F.lit("stop"))).otherwise(F.col("Name")))
+    with pytest.raises(Exception):
+        ingest_table(spark, failing, landing, "ModifiedDT", R[1])
+    spark.catalog.refreshTable(landing)
+    assert spark.table(landing).count() == 1
+    assert ingest_table(spark, newer, landing, "ModifiedDT", R[2]).rows_landed == 3
+    assert spark.table(landing).count() == 4
