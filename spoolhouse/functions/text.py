@@ -27,6 +27,7 @@ def separators_to_space(c: Column) -> Column:
 
 
 def stop_word_pattern(words: Sequence[str]) -> str:
+    """Case-insensitive alternation of the escaped words between ASCII word boundaries."""
     alternatives = "|".join(re.escape(w) for w in words)
     return f"(?i){_NOT_WORD_BEFORE}(?:{alternatives}){_NOT_WORD_AFTER}"
 

@@ -27,6 +27,8 @@ STORE_KEY = ("cdc_table_name", "start_lsn", "seqval", "operation")
 
 @dataclass(frozen=True)
 class CaptureResult:
+    """Report of one capture instance in a run."""
+
     cdc_table_name: str
     destination_table: str
     rows_appended: int | None

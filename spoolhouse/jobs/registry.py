@@ -12,6 +12,8 @@ LANDING_PREFIX = "raw__"
 
 @dataclass(frozen=True)
 class TableSpec:
+    """One registry row: source, destination, load type, cursor and merge key."""
+
     source_table: str
     destination_table: str
     load_type: str

@@ -21,6 +21,7 @@ TEXT = "material_text"
 
 
 def material_text(c: Column) -> Column:
+    """Lower-cased text with white-space runs folded to one space."""
     return F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))
 
 
@@ -36,6 +37,7 @@ def labelled(parts: DataFrame, column: str = "MaterialGroup") -> DataFrame:
 
 
 def pipeline(num_features: int = 1 << 12) -> Pipeline:
+    """Character-trigram features and a naive Bayes classifier."""
     chars = RegexTokenizer(inputCol=TEXT, outputCol="chars", pattern=".", gaps=False, minTokenLength=1,
                            toLowercase=False)
     grams = NGram(n=3, inputCol="chars", outputCol="grams")

@@ -165,6 +165,7 @@ def plan_windows(instances: DataFrame | Sequence[str], change_log: DataFrame,
 
 
 def plans_frame(spark: SparkSession, plans: Sequence[WindowPlan]) -> DataFrame:
+    """Window plans as a small DataFrame (one row per instance)."""
     return spark.createDataFrame(
         [(p.cdc_table_name, p.first_run, p.lower, p.upper, p.bookmark) for p in plans], PLAN_SCHEMA)
 

@@ -53,6 +53,7 @@ def cdc_captured_column_lists(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def registry(spark: SparkSession, tables_dir: str, namespace: str = "dbo") -> DataFrame:
+    """The change-capture registry of a tables folder (not stored)."""
     t = Tables(spark, tables_dir)
     return C.build_registry(C.discover_instances(t.change_tables, t.source_objects),
                             C.captured_column_lists(t.captured_columns, t.change_tables), namespace)
@@ -84,6 +85,7 @@ def cdc_current_bookmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plans_for(spark: SparkSession, tables_dir: str, bookmarks: DataFrame | None = None,
               change_log: DataFrame | None = None) -> list[C.WindowPlan]:
+    """Window plans of the discovered instances, from the given or stored bookmarks and log."""
     t = Tables(spark, tables_dir)
     instances = C.discover_instances(t.change_tables, t.source_objects)
     return C.plan_windows(instances, change_log if change_log is not None else t.change_log,

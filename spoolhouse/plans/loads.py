@@ -38,6 +38,7 @@ LANDINGS = {"raw__parts": "part_landing"}
 
 
 def lookups(t: Tables) -> K.Lookups:
+    """The pipe-size and wall-band lookups of a tables folder."""
     return K.Lookups(t.pipe_sizes, t.wall_bands)
 
 

@@ -10,27 +10,32 @@ WS = r"[ \t\n\r\f\v]"
 
 
 def parse_size_sql(col: str) -> str:
+    """Size label text to FLOAT, as the Spark size parser reads it."""
     text = f"regexp_replace(replace({col}, '\"', ''), '^{WS}+|{WS}+$', '', 'g')"
     return (f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
             f"THEN CAST({text} AS FLOAT) END")
 
 
 def material_factor_sql(col: str) -> str:
+    """Keyword material factor of a text column."""
     return (f"CASE WHEN contains(upper({col}), 'CARBON STEEL') THEN 1.0::DOUBLE "
             f"WHEN contains(upper({col}), 'STAINLESS STEEL') THEN 2.0::DOUBLE END")
 
 
 def parse_ts_sql(col: str) -> str:
+    """ISO date or date-time text read as a UTC timestamp, else NULL."""
     return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
             f"([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,9}})?)?') "
             f"THEN timezone('UTC', try_cast({col} AS TIMESTAMP)) END")
 
 
 def trim_sql(col: str) -> str:
+    """Text without leading and trailing spaces (U+0020 only)."""
     return f"trim({col}, ' ')"
 
 
 def lsn_sql(col: str) -> str:
+    """Binary position as '0x' plus lower-case hex digits."""
     return f"('0x' || lower(hex({col})))"
 
 
@@ -47,6 +52,7 @@ FROM {{landing}}"""
 
 
 def normalized_landing_sql(landing: str = "part_landing") -> str:
+    """Normalised rows of a landing table (or parenthesised query)."""
     return NORMALIZED_LANDING_SQL.replace("{landing}", landing)
 
 NORMALIZED_JOBS_SQL = f"""
@@ -58,6 +64,7 @@ FROM job_source"""
 
 
 def latest_per_id_sql(rows: str, key: str = "id", batch: str = "ingested_at", cursor: str = "modified_dt") -> str:
+    """Newest row per key of `rows`, copies collapsed, NULL keys dropped."""
     return f"""
 SELECT * EXCLUDE (__rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {batch} DESC, {cursor} DESC NULLS LAST) AS __rn
@@ -77,6 +84,7 @@ LEFT JOIN wall_bands b ON r.part_material_thickness >= b.wall_min_in AND r.part_
 
 
 def curated_parts_sql(landing: str = "part_landing") -> str:
+    """Curated Parts: normalised, newest per id, enriched."""
     return enriched_sql(latest_per_id_sql(normalized_landing_sql(landing)))
 
 
@@ -105,6 +113,7 @@ FROM ({INSTANCES_SQL}) i LEFT JOIN ({COLUMN_LISTS_SQL}) l USING (capture_instanc
 
 
 def bookmark_text_sql(col: str) -> str:
+    """Stored bookmark text normalised to canonical position text, else NULL."""
     d = f"regexp_replace(regexp_replace({col}, '^0[xX]', ''), '^0+([0-9A-Fa-f]{{20}})$', '\\1')"
     return f"CASE WHEN regexp_full_match({d}, '[0-9A-Fa-f]{{1,20}}') THEN '0x' || lower(lpad({d}, 20, '0')) END"
 
@@ -134,6 +143,7 @@ NO_BOOKMARKS_SQL = "SELECT NULL::VARCHAR AS cdc_table_name, NULL::VARCHAR AS las
 
 
 def window_changes_sql(bookmarks: str = CURRENT_BOOKMARKS_SQL) -> str:
+    """Row changes inside each planned window, in the change-table envelope."""
     return f"""
 SELECT DISTINCT {CAPTURED_SQL}, {ENVELOPE_SQL}, r.source_table_name, r.cdc_table_name, r.destination_table
 FROM change_log c

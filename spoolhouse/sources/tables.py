@@ -43,6 +43,7 @@ def read_path_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog has a table of this name."""
     return spark.catalog.tableExists(name)
 
 
