@@ -107,6 +107,7 @@ def load(spark: SparkSession, prepared: DataFrame, target: str, spec: TableSpec,
 def curate_table(spark: SparkSession, landing: DataFrame, spec: TableSpec, target: str,
                  lookups: Lookups | None, sync_sources=SYNC_SOURCES) -> CurateResult:
     """Normalise, prepare and load one landed table by its spec; returns the run report."""
+    validate([spec])
     key = resolve_key(spec, normalize(landing.limit(0)).columns) if spec.load_type == "merge" else None
     prepared = prepare(landing, spec, lookups, key)
     rows = load(spark, prepared, target, spec, key, spec.source_table in sync_sources)
