@@ -26,6 +26,7 @@ def test_stop_words_are_matched_literally(spark):
 
 def test_only_a_missing_path_counts_as_missing(spark, tmp_path):
     assert read_path_or_none(spark, str(tmp_path / "nothing_here")) is None
+    # A deliberately corrupt table, made up for the test: its only file is not Parquet.
     bad = tmp_path / "not_parquet"
     bad.mkdir()
     (bad / "part-0.parquet").write_text("this is not a parquet file")
