@@ -124,3 +124,25 @@ def test_streamed_curation_keeps_the_newest_version_over_several_batches(spark,
                               size_pairs(sizes), bands)
     assert got == sorted(tuple(r) for r in batch.collect())
     assert len(got) == 3
+
+
+def test_watermarked_hours_drop_too_late_changes_and_emit_closed_hours_once(spark, tmp_path):
+    import datetime as dt
+
+    from cdc_rows import lsn
+
+    base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    at = {p: base + dt.timedelta(hours=h) for p, h in [(1, 0), (2, 0.5), (3, 5), (4, 9), (5, 9.5), (6, 1.2)]}
+    mapping = spark.createDataFrame([(lsn(p), t) for p, t in at.items()], "start_lsn binary, tran_end_time timestamp")
+    arrivals = Arrivals(tmp_path)
+    arrivals.add(log(spark, [("a", 1, 1, 2, 1, "x"), ("a", 2, 2, 4, 1, "y"), ("a", 3, 3, 4, 2, "z")]))
+    arrivals.add(log(spark, [("a", 4, 4, 2, 3, "x")]))
+    # Commit hour 1 arrives after the watermark (9h - 2h) has passed it: dropped.
+    arrivals.add(log(spark, [("a", 6, 6, 1, 1, None), ("a", 5, 5, 4, 3, "w")]))
+    ws = new_workspace(spark, "t_watermark")
+    out = f"{ws.location}/hours"
+    S.stream_final_hours(spark, arrivals.source, mapping, out, f"{ws.location}/ck", delay="2 hours")
+    got = {(r["hour"].hour, r["inserts"], r["updates"], r["deletes"]) for r in spark.read.parquet(out).collect()}
+    assert (0, 1, 1, 0) in got and (5, 0, 1, 0) in got
+    assert not any(h == 1 for h, *_ in got)
+    assert not any(h == 9 for h, *_ in got)
