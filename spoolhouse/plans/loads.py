@@ -30,7 +30,8 @@ from spoolhouse.sinks.tables import overwrite_table, replace_table
 
 RUN_TIME = dt.datetime(2026, 4, 6, 6, 0, tzinfo=dt.timezone.utc)
 PARTS = TableSpec("Parts", "parts", "merge", "ModifiedDT", "Id")
-REFRESH_SOURCE = "Stratus"
+# Source name recorded in the refresh log of a curation run.
+REFRESH_SOURCE = "operations_db"
 
 # Source and landing names of the operational tables in a tables folder.
 SOURCES = {"Parts": "part_source", "Jobs": "job_source"}
