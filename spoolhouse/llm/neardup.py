@@ -82,16 +82,18 @@ def odd_sketch(samples: np.ndarray) -> bytes:
 def forest(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
     """Edges that connect n items as all links would; `linked(i, others)` says which others i has.
 
-    Each item is compared only with those that no edge has reached yet.
+    Each item is compared only with those that no edge has reached yet. All edges of a component
+    lead to its first item.
     """
     rest, edges = np.arange(n), []
     while len(rest):
-        waiting, rest = [int(rest[0])], rest[1:]
+        first, rest = int(rest[0]), rest[1:]
+        waiting = [first]
         while waiting and len(rest):
             item = waiting.pop()
             hit = linked(item, rest)
             found, rest = rest[hit].tolist(), rest[~hit]
-            edges += [(item, other) for other in found]
+            edges += [(first, other) for other in found]
             waiting += found
     return edges
 
