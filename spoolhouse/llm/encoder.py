@@ -7,11 +7,13 @@ its blank-separated words in a row. Words are kept in a bounded memo.
 from __future__ import annotations
 
 import os
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
-import pyarrow as pa
-
-MEMO_WORDS = 600_000
+MEMO_WORDS = 1_000_000
+#: How byte-level tokenizers write the bytes that letters up to U+024F consist of.
+_BYTE_SIGNS = {b: 162 + b for b in range(127, 161)} | {173: 323}
 
 
 def words_of(text: str) -> list[str]:
@@ -24,28 +26,22 @@ def words_of(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
-class WordMemo:
-    """Ids of words as little-endian unsigned 32-bit integers; `encode_new` gets unseen words."""
+class WordMemo(dict):
+    """Ids of words as little-endian unsigned 32-bit integers; `encode_word` gets unseen words."""
+
+    def __init__(self, encode_word: Callable[[str], bytes], most_words: int = MEMO_WORDS):
+        super().__init__()
+        self.encode_word, self.most_words = encode_word, most_words
 
-    def __init__(self, encode_new, most_words: int = MEMO_WORDS):
-        self.encode_new, self.most_words = encode_new, most_words
-        self.known: dict[str, bytes] = {"": b""}
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.most_words:
+            self.clear()
+        ids = self[word] = self.encode_word(word) if word else b""
+        return ids
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text; a null text has none."""
-        out, known = [], self.known
-        for text in texts:
-            words = words_of(text or "")
-            new = {w for w in words if w not in known}
-            if new:
-                if len(known) > self.most_words:
-                    known.clear()
-                    known[""] = b""
-                    new = set(words) - {""}
-                new = list(new)
-                known.update(zip(new, self.encode_new(new)))
-            out.append(b"".join(map(known.__getitem__, words)))
-        return out
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text; a null text has none."""
+        return b"".join(map(self.__getitem__, words_of(text))) if text else b""
 
 
 @lru_cache(maxsize=2)
@@ -54,17 +50,20 @@ def library_memo(tokenizer_json: str) -> WordMemo:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    full, plain = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
-    full.no_truncation(), full.no_padding(), plain.no_truncation(), plain.no_padding()
-    plain.normalizer = None  # it would change nothing in lower-case ASCII words
-
-    def encode_new(words: list[str]) -> list[bytes]:
-        found = {}
-        for tokenizer, some in ((plain, [w for w in words if w.isascii() and w == w.lower()]),
-                                (full, [w for w in words if not (w.isascii() and w == w.lower())])):
-            if some:
-                for w, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                    found[w] = pa.array(e.ids, pa.uint32()).buffers()[1].to_pybytes()[:4 * len(e.ids)]
-        return [found[w] for w in words]
-
-    return WordMemo(encode_new)
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    model = tokenizer.model
+
+    def encode_word(word: str) -> bytes:
+        # A word of Latin letters is one piece as it stands, and so is one sign after it: the
+        # model can have them without the normalizer and the splitter, which take most time.
+        sign = word[-1] if word[-1] in ".," else ""
+        letters = (word[:-1] if sign else word).lower()
+        if letters.isalpha() and max(letters) < "ɐ":
+            piece = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            return array("I", [t.id for t in model.tokenize(piece)]).tobytes() + (memo[sign] if sign else b"")
+        return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    memo = WordMemo(encode_word)
+    return memo

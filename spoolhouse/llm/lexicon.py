@@ -172,11 +172,8 @@ def lexicon_memo(tokenizer_json: str, block: bytes, digest: str) -> WordMemo:
     if digest not in _memos:
         lexicon, merges = Lexicon(block), _merges(tokenizer_json)
 
-        def encode_new(words: list[str]) -> list[bytes]:
-            return [lexicon.get(w.encode()) or array("I", merges.encode(w)).tobytes() for w in words]
-
         _memos.clear()
-        _memos[digest] = WordMemo(encode_new)
+        _memos[digest] = WordMemo(lambda word: lexicon.get(word.encode()) or array("I", merges.encode(word)).tobytes())
     return _memos[digest]
 
 
@@ -207,7 +204,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, n_words: int = 32768)
         for b in batches:
             n, ids_sha, text_sha = [], [], []
             for i in range(b.num_rows):
-                ids = memo.encode([b.column(1)[i].as_py()])[0]
+                ids = memo.encode(b.column(1)[i].as_py())
                 n.append(len(ids) // 4)
                 ids_sha.append(hashlib.sha256(ids).hexdigest())
                 text_sha.append(hashlib.sha256(own.decode(ids).encode()).hexdigest())

@@ -45,7 +45,7 @@ def token_lengths(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = library_memo(tokenizer_json)
         for b in batches:
-            n = [len(memo.encode([t.as_py()])[0]) // 4 for t in b.column(1)]
+            n = [len(memo.encode(t.as_py())) // 4 for t in b.column(1)]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(apply, "doc_id long, n_tokens long")

@@ -60,7 +60,7 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, sample_r
         memo = library_memo(tokenizer_json)
         for b in batches:
             # Only the training sample is cut: its documents count alike, however long.
-            ids = [with_end(x, end_id, kind)[:8192] for x in memo.encode(b.column(0).to_pylist())]
+            ids = [with_end(x, end_id, kind)[:8192] for x in map(memo.encode, b.column(0).to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
 
     found = [bytes(r.ids) for r in sample.mapInArrow(arrays, "ids binary").limit(2 * sample_rows).collect()]
@@ -102,7 +102,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str,
             for first in range(0, b.num_rows, 256):
                 some = b.slice(first, 256)
                 ranges, doc_ids, texts = (c.to_pylist() for c in some.columns)
-                for r, doc_id, ids in zip(ranges, doc_ids, memo.encode(texts)):
+                for r, doc_id, ids in zip(ranges, doc_ids, map(memo.encode, texts)):
                     if r != current:
                         if out:
                             close()
