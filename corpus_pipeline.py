@@ -14,6 +14,12 @@ from spoolhouse.llm.queries import documents, tokenizer_json
 from spoolhouse.llm.storage import stored
 
 
+def set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """`docs` with its own columns of these names renamed, and the names to give them back."""
+    back = {f"_own_{c}": c for c in docs.columns if c in names}
+    return docs.withColumnsRenamed({c: own for own, c in back.items()}), back
+
+
 def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are in no language: null texts and texts without a letter.
 
@@ -22,12 +28,16 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     model = langid.train(docs)
     if not model["langs"]:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return langid.predict(docs, model).filter(F.col("lang_pred") != langid.UNKNOWN).select(*docs.columns)
+    own, back = set_aside(docs, "lang_pred", "score")
+    known = langid.predict(own, model).filter(F.col("lang_pred") != langid.UNKNOWN)
+    return known.drop("lang_pred", "score").withColumnsRenamed(back).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of least id of each group, on five-word shingles at a similarity of 0.8."""
-    return neardup.near_duplicates(docs, words=5, percent=80).filter("kept").select(*docs.columns)
+    own, back = set_aside(docs, "n_shingles", "component_id", "kept")
+    kept = neardup.near_duplicates(own, words=5, percent=80).filter("kept")
+    return kept.drop("n_shingles", "component_id", "kept").withColumnsRenamed(back).select(*docs.columns)
 
 
 def with_text_length(docs: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ class Merges:
         return ids
 
     def encode(self, word: str) -> list[int]:
-        if word.isascii() and "<|" not in word:
+        if word.isascii() and word.isprintable() and "<|" not in word:
             return [i for piece in self.ASCII_PIECES.findall(word.lower()) for i in self.merge(piece)]
         out = []
         for part in self.cut.split(word) if self.cut else [word]:

@@ -155,7 +155,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     an empty set and no links. A null id is never the least; it is kept only if it is alone.
     Rows with the same id are told apart by their texts.
     """
-    docs = docs.drop("n_shingles", "component_id", "kept").withColumn("doc", F.xxhash64("doc_id", "text"))
+    docs = docs.drop("n_shingles", "component_id", "kept").withColumn("_row", F.xxhash64("doc_id", "text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                      pa.ListArray.from_arrays(np.arange(0, BANDS * len(at) + 1, BANDS, dtype=np.int32), np.concatenate(bands)),
                      pa.array(sketches, pa.binary())], ["doc", "n_shingles", "set_id", "bands", "sketch"])
 
-    described = stored(docs.select("doc", "text").mapInArrow(describe, SETS), "shingle-sets")
+    described = stored(docs.select("_row", "text").mapInArrow(describe, SETS), "shingle-sets")
     sets = described.groupBy("set_id").agg(F.min_by(F.struct("doc", "bands", "sketch"), "doc").alias("s")).select("set_id", "s.*")
 
     bands = sets.select("set_id", "sketch", F.explode("bands").alias("band"))
@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                                               pa.array([s for _, s in rows], pa.binary())], ["cluster", "set_id", "shingles"])
 
     members = clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")).join(sets.select("set_id", "doc"), "set_id")
-    full = (docs.select("doc", "text").join(members, "doc").select("cluster", "set_id", "text")
+    full = (docs.select(F.col("_row").alias("doc"), "text").join(members, "doc").select("cluster", "set_id", "text")
             .mapInArrow(full_sets, "cluster long, set_id long, shingles binary").dropDuplicates(["set_id"]))
     full = stored(full, "candidate-sets")
     linked = components(_edges_within(full, "cluster", "shingles", lambda ids, own: exact_edges(ids, own, percent)))
@@ -199,11 +199,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = (described.select("doc", "n_shingles", "set_id").distinct()
               .join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
               .select("doc", "n_shingles", F.coalesce("component", "set_id").alias("group")))
-    rows = stored(docs.select("doc", F.col("doc_id").cast("long").alias("id")).join(groups, "doc", "left"), "document-groups")
+    rows = stored(docs.select(F.col("_row").alias("doc"), F.col("doc_id").cast("long").alias("id")).join(groups, "doc", "left"), "document-groups")
     least = rows.dropna(subset=["group"]).groupBy("group").agg(F.min("id").alias("component_id"), F.count("*").alias("members"))
     result = (rows.join(least, "group", "left")
-              .select("doc", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
+              .select(F.col("doc").alias("_row"), F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
                       F.when(F.col("group").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
                       F.coalesce(F.col("id") == F.coalesce("component_id", "id"), F.coalesce("members", F.lit(1)) == 1).alias("kept"))
               .distinct())
-    return docs.join(result, "doc").drop("doc")
+    return docs.join(result, "_row").drop("_row")
