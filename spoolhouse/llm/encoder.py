@@ -26,6 +26,18 @@ def words_of(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
+def letters_and_sign(word: str) -> tuple[str, str] | None:
+    """A word of Latin letters as the one piece that tokenizers make of it, and the sign after it, if any.
+
+    None for any other word: only the whole normalizer and splitter can tell its pieces.
+    """
+    sign = word[-1] if word[-1] in ".," else ""
+    letters = (word[:-1] if sign else word).lower()
+    if not letters.isalpha() or max(letters) >= "ɐ":
+        return None
+    return letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_SIGNS), sign
+
+
 class WordMemo(dict):
     """Ids of words as little-endian unsigned 32-bit integers; `encode_word` gets unseen words."""
 
@@ -56,12 +68,8 @@ def library_memo(tokenizer_json: str) -> WordMemo:
     model = tokenizer.model
 
     def encode_word(word: str) -> bytes:
-        # A word of Latin letters is one piece as it stands, and so is one sign after it: the
-        # model can have them without the normalizer and the splitter, which take most time.
-        sign = word[-1] if word[-1] in ".," else ""
-        letters = (word[:-1] if sign else word).lower()
-        if letters.isalpha() and max(letters) < "ɐ":
-            piece = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        if plain := letters_and_sign(word):  # the model alone takes a third of the time
+            piece, sign = plain
             return array("I", [t.id for t in model.tokenize(piece)]).tobytes() + (memo[sign] if sign else b"")
         return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 

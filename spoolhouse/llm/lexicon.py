@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spoolhouse.llm.encoder import WordMemo
+from spoolhouse.llm.encoder import WordMemo, letters_and_sign
 
 LONGEST_WORD = 64
 HEAD = struct.Struct("<4I")
@@ -131,19 +131,22 @@ class Merges:
     def merge(self, piece: str) -> list[int]:
         """Join the adjacent pair of lowest rank, leftmost first, until none is left."""
         ids = [self.vocab[c] for c in piece[:-1]] + [self.vocab[piece[-1] + self.suffix]]
-        found = [self.pairs.get(p) for p in zip(ids, ids[1:])]
-        while any(found):
-            best = min(x for x in found if x)
+        get, none = self.pairs.get, (len(self.pairs), -1)
+        found = [get(p, none) for p in zip(ids, ids[1:])]
+        while found and (best := min(found)) is not none:
             k = found.index(best)
             ids[k:k + 2] = [best[1]]
             found[k:k + 1] = []
             if k:
-                found[k - 1] = self.pairs.get((ids[k - 1], ids[k]))
+                found[k - 1] = get((ids[k - 1], ids[k]), none)
             if k < len(found):
-                found[k] = self.pairs.get((ids[k], ids[k + 1]))
+                found[k] = get((ids[k], ids[k + 1]), none)
         return ids
 
     def encode(self, word: str) -> list[int]:
+        if plain := letters_and_sign(word):
+            piece, sign = plain
+            return self.merge(piece) + (self.merge(sign) if sign else [])
         if word.isascii() and word.isprintable() and "<|" not in word:
             return [i for piece in self.ASCII_PIECES.findall(word.lower()) for i in self.merge(piece)]
         out = []
