@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime as dt
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # ISO date, or date + ' ' or 'T' + HH:mm:ss with an optional fraction, no zone.
 ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?$"
@@ -35,6 +39,18 @@ def utc_text(c: Column | str) -> Column:
         whole, F.when(frac != 0, F.concat(F.lit("."), F.lpad(frac.cast("string"), 6, "0"))).otherwise(F.lit(""))))
 
 
+def newest_value(df: DataFrame, column: str) -> Any:
+    """The greatest value of a column, None without one; a timestamp carries its UTC zone.
+
+    Without a zone it would pass through the local clock, which has one hour twice each autumn.
+    """
+    c = F.max(F.col(f"`{column}`"))
+    if not isinstance(df.schema[column].dataType, T.TimestampType):
+        return df.agg(c).first()[0]
+    micros = df.agg(F.unix_micros(c)).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def hour_of(c: Column | str) -> Column:
     """Truncate a timestamp to its UTC hour, independent of the session time zone."""
     c = F.col(c) if isinstance(c, str) else c

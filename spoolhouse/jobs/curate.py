@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spoolhouse.functions.names import snake_case
+from spoolhouse.functions.timestamps import newest_value
 from spoolhouse.jobs.registry import TableSpec, read_registry, validate
 from spoolhouse.operators.dedupe import latest_per_key
 from spoolhouse.operators.enrich import enrich_if_possible, size_pairs
-from spoolhouse.operators.merge import replace_key_groups
+from spoolhouse.operators.merge import keep_target_columns, replace_key_groups
 from spoolhouse.operators.normalize import normalize
 from spoolhouse.sinks.tables import append_table, overwrite_table, replace_table
 from spoolhouse.sources.tables import read_catalog_or_none
@@ -61,14 +62,20 @@ def resolve_key(spec: TableSpec, columns: list[str]) -> str:
 
 def newest_batch(df: DataFrame) -> DataFrame:
     """Rows of the newest landed batch (greatest ingest time)."""
-    newest = df.agg(F.max(BATCH)).first()[0]
+    newest = newest_value(df, BATCH)
     return df.where(F.col(BATCH) == F.lit(newest)) if newest is not None else df
 
 
 def prepare(landing: DataFrame, spec: TableSpec, lookups: Lookups | None,
-            key: str | None) -> DataFrame:
-    """Normalise; for merges keep the newest row per key; then enrich enrichment sources."""
+            key: str | None, sync: bool = False) -> DataFrame:
+    """Normalise; for merges keep the newest row per key; then enrich enrichment sources.
+
+    Without a cursor every batch is a full read, so a sync takes the newest one only: rows
+    that the source has lost since are not in it.
+    """
     df = normalize(landing)
+    if sync and spec.load_type == "merge" and not spec.cursor and BATCH in df.columns:
+        df = newest_batch(df)
     if spec.load_type == "merge" and key is not None:
         cursor = snake_case(spec.cursor) if spec.cursor else None
         order = [c for c in (BATCH, cursor) if c and c in df.columns and c != key]
@@ -96,11 +103,11 @@ def load(spark: SparkSession, prepared: DataFrame, target: str, spec: TableSpec,
     if existing is None or spec.load_type == "overwrite":
         return overwrite_table(prepared, target) if existing is None else replace_table(prepared, target)
     if spec.load_type == "append":
-        newest = existing.agg(F.max(BATCH)).first()[0] if BATCH in existing.columns else None
+        newest = newest_value(existing, BATCH) if BATCH in existing.columns else None
         rows = prepared if newest is None else prepared.where(F.col(BATCH) > F.lit(newest))
         append_table(rows, target)
         return spark.table(target).count()
-    merged = prepared if sync else replace_key_groups(existing, prepared, [key])
+    merged = keep_target_columns(existing, prepared, [key]) if sync else replace_key_groups(existing, prepared, [key])
     return replace_table(merged, target)
 
 
@@ -109,7 +116,7 @@ def curate_table(spark: SparkSession, landing: DataFrame, spec: TableSpec, targe
     """Normalise, prepare and load one landed table by its spec; returns the run report."""
     validate([spec])
     key = resolve_key(spec, normalize(landing.limit(0)).columns) if spec.load_type == "merge" else None
-    prepared = prepare(landing, spec, lookups, key)
+    prepared = prepare(landing, spec, lookups, key, spec.source_table in sync_sources)
     rows = load(spark, prepared, target, spec, key, spec.source_table in sync_sources)
     return CurateResult(spec.destination_table, spec.load_type, rows)
 
@@ -143,7 +150,7 @@ def curate_registry(spark: SparkSession, registry: DataFrame,
         if df is None:
             results.append(CurateResult(s.destination_table, "skipped", None))
             continue
-        prepared = prepare(df, s, lookups, keys.get(s.destination_table))
+        prepared = prepare(df, s, lookups, keys.get(s.destination_table), s.source_table in sync_sources)
         rows = load(spark, prepared, target(s), s, keys.get(s.destination_table),
                     s.source_table in sync_sources)
         results.append(CurateResult(s.destination_table, s.load_type, rows))
@@ -154,11 +161,11 @@ def curate_registry(spark: SparkSession, registry: DataFrame,
 def replay_batches(spark: SparkSession, landing: DataFrame, target: str, key: str,
                    lookups: Lookups | None, source_table: str = "Parts") -> int:
     """Upsert landed batches one run per batch, in ingest order, storing the table after each run."""
-    batches = sorted(r[0] for r in landing.select(BATCH).distinct().collect())
+    batches = sorted(r[0] for r in landing.select(F.unix_micros(BATCH)).distinct().collect())
     spec = TableSpec(source_table, target, "merge", "ModifiedDT", key)
     rows = 0
     for batch in batches:
-        prepared = prepare(landing.where(F.col(BATCH) == F.lit(batch)), spec, lookups, snake_case(key))
+        prepared = prepare(landing.where(F.col(BATCH) == F.timestamp_micros(F.lit(batch))), spec, lookups, snake_case(key))
         existing = read_catalog_or_none(spark, target)
         if existing is None:
             rows = overwrite_table(prepared, target)

@@ -92,12 +92,22 @@ def merge_metrics(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return {a: found.get(a, 0) for a in (INSERTED, UPDATED, DELETED, UNTOUCHED)}
 
 
+def keep_target_columns(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`source` with the columns only `target` has, taken from the target row of the same key."""
+    extra = [c for c in target.columns if c not in source.columns]
+    if not extra:
+        return source
+    return source.join(target.select(*keys, *extra).dropna(how="any", subset=list(keys)).dropDuplicates(list(keys)), list(keys), "left")
+
+
 def replace_key_groups(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert where a key may own several rows: every target row of a source key is replaced.
 
-    Target rows with a NULL key are kept without entering the anti-join.
+    Columns that only the target has keep their values on a match. Target rows with a NULL
+    key are kept without entering the anti-join.
     """
     keys = list(keys)
+    source = keep_target_columns(target, source, keys)
     null_key = _has_null_key(keys)
     source_keys = source.select(*keys).dropna(how="any").distinct()
     kept = target.where(~null_key).join(source_keys, keys, "left_anti").select(*target.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from spoolhouse.functions.lsn import lsn_text
 from spoolhouse.functions.sketches import approx_distinct
-from spoolhouse.functions.timestamps import hour_of, seconds_between, utc_date, utc_text
+from spoolhouse.functions.timestamps import hour_of, seconds_between, utc_date, utc_text, newest_value
 from spoolhouse.operators import cdc as C
 from spoolhouse.operators import history as H
 from spoolhouse.operators.dedupe import distinct_changes, latest_per_key
@@ -347,14 +347,14 @@ def cdc_apply_since_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = t.part_landing
     source_cols = [c for c in landing.columns if c != "ingested_at"]
     base = latest_per_key(landing, ["Id"], ["ingested_at", "ModifiedDT"]).select(*source_cols)
-    cutoff = landing.agg(F.max("ingested_at")).first()[0]
+    cutoff = newest_value(landing, "ingested_at")
     later = t.lsn_time_mapping.where(F.col("tran_end_time") > F.lit(cutoff)).select("start_lsn")
     ch = _parts_changes(spark, tables_dir).join(later, "start_lsn", "left_semi")
     last = H.last_change_per_key(ch, ["Id"], list(PARTS_VALUES))
     b = base.select([_q(c).alias(f"b__{c}") for c in source_cols])
-    l = last.select([_q(c).alias(f"c__{c}") for c in last.columns])
-    j = b.join(l, F.col("b__Id") == F.col("c__Id"), "full_outer")
-    changed = F.col("c__Id").isNotNull()
+    l = last.select(F.lit(True).alias("changed"), *[_q(c).alias(f"c__{c}") for c in last.columns])
+    j = b.join(l, F.col("b__Id").eqNullSafe(F.col("c__Id")), "full_outer")
+    changed = F.coalesce("changed", F.lit(False))
     out = j.where(~(changed & (F.col("c__operation") == C.DELETE)))
     cols = []
     for c in source_cols:
@@ -373,11 +373,12 @@ HOUR_US = 3_600_000_000
 
 
 def hourly_change_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row changes per instance and commit hour, with empty hours filled with zero."""
+    """Row changes per instance and commit hour, up to the log's last hour; empty hours are zero."""
     ch = _timed_changes(spark, tables_dir, []).where(F.col("operation").isin(*C.ROW_CHANGES))
     counts = ch.groupBy("capture_instance", hour_of("tran_end_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("changes"))
-    span = counts.groupBy("capture_instance").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
+    end = counts.agg(F.max("hour").alias("hi"))
+    span = counts.groupBy("capture_instance").agg(F.min("hour").alias("lo")).crossJoin(F.broadcast(end))  # one row
     grid = span.select("capture_instance", F.explode(
         F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     return grid.join(counts, ["capture_instance", "hour"], "left").select(
@@ -385,22 +386,29 @@ def hourly_change_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_volume_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int = 24,
-                           history_days: int = 7) -> DataFrame:
-    """Forecast of the next hours' row changes per instance: the mean of the same hour of day
-    over the last `history_days` days (a seasonal-naive average), from the hourly history."""
+                           half_life_days: float = 7) -> DataFrame:
+    """Forecast of row changes per instance for the hours after the log's last one.
+
+    The forecast is the mean of the same hour of day over the whole history, a day counting half
+    as much for every `half_life_days` it lies back. Hours without history are forecast as zero.
+    """
     series = hourly_change_series(spark, tables_dir)
-    last = series.groupBy("capture_instance").agg(F.max("hour").alias("last_hour"))
-    targets = last.select(
-        "capture_instance",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("h")).join(last, "capture_instance")
-    targets = targets.select("capture_instance", "h", F.timestamp_micros(
-        F.unix_micros("last_hour") + F.col("h") * F.lit(HOUR_US)).alias("hour"))
-    lags = targets.select("capture_instance", "hour", F.explode(F.sequence(F.lit(1), F.lit(history_days))).alias("k"))
-    lags = lags.withColumn("past", F.timestamp_micros(F.unix_micros("hour") - F.col("k") * F.lit(24 * HOUR_US)))
-    history = series.select("capture_instance", F.col("hour").alias("past"), "changes")
-    joined = lags.join(history, ["capture_instance", "past"], "inner")
-    return joined.groupBy("capture_instance", "hour").agg(
-        F.avg("changes").alias("forecast_changes"), F.count(F.lit(1)).alias("history_days"))
+    last = newest_value(series, "hour")
+    if last is None:
+        return series.select("capture_instance", "hour", F.col("changes").cast("double").alias("forecast_changes"),
+                             F.lit(0).cast("long").alias("history_days"))
+    back = ((F.unix_micros(F.lit(last)) - F.unix_micros("hour")) / HOUR_US).cast("long")
+    weight = F.pow(F.lit(0.5), F.floor(F.col("back") / 24) / half_life_days)
+    seasonal = (series.withColumn("back", back)
+                .groupBy("capture_instance", F.pmod(-F.col("back"), F.lit(24)).alias("slot"))
+                .agg((F.sum(weight * F.col("changes")) / F.sum(weight)).alias("mean"), F.count(F.lit(1)).alias("days")))
+    targets = series.select("capture_instance").distinct().select(
+        "capture_instance", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("h"))
+    targets = targets.select("capture_instance", F.pmod("h", F.lit(24)).cast("long").alias("slot"),
+                             F.timestamp_micros(F.unix_micros(F.lit(last)) + F.col("h") * F.lit(HOUR_US)).alias("hour"))
+    return targets.join(seasonal, ["capture_instance", "slot"], "left").select(
+        "capture_instance", "hour", F.coalesce("mean", F.lit(0.0)).alias("forecast_changes"),
+        F.coalesce("days", F.lit(0)).alias("history_days"))
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spoolhouse.functions.timestamps import newest_value
 from spoolhouse.jobs import curate as K
 from spoolhouse.jobs.capture import store_registry
 from spoolhouse.jobs.ingest import high_water_mark as mark_of, ingest_table, resolve_column
@@ -114,7 +115,7 @@ def parts_full_sync(spark: SparkSession, tables_dir: str, run_time: dt.datetime
 def _earlier_and_newest(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Curated state of the batches before the newest one, and the newest batch, per id."""
     landed = normalize(t.part_landing)
-    newest = landed.agg(F.max("ingested_at")).first()[0]
+    newest = newest_value(landed, "ingested_at")
     order = ["ingested_at", "modified_dt"]
     earlier = latest_per_key(landed.where(F.col("ingested_at") < F.lit(newest)), ["id"], order,
                              drop_null_keys=False)

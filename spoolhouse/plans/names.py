@@ -28,30 +28,40 @@ def model_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fuzzy_key(cleaned: Column) -> Column:
-    """A spelling- and spacing-insensitive key for a cleaned name.
+    """A spelling-insensitive key for a cleaned name; numbers and word boundaries stay exact.
 
-    Lower-case, keep ASCII letters and digits only, fold look-alike sounds
-    (ph->f, ck/q/c->k, z->s), drop vowels after the first character and collapse
-    repeated characters. Names with one key are near-duplicates; grouping by the
-    key needs no pairwise comparison.
+    Lower-case, ASCII words only, look-alike sounds folded (ph->f, ck/q/c->k, z->s), no vowels
+    after a word's first letter, and no doubled letters.
     """
-    s = F.regexp_replace(F.lower(cleaned), r"[^a-z0-9]", "")
+    s = F.trim(F.regexp_replace(F.lower(cleaned), r"[^a-z0-9]+", " "))
     s = F.regexp_replace(s, "ph", "f")
     s = F.regexp_replace(s, "ck|q|c", "k")
     s = F.regexp_replace(s, "z", "s")
-    s = F.concat(F.substring(s, 1, 1), F.regexp_replace(F.substring(s, 2, 1 << 20), "[aeiouy]", ""))
-    return F.regexp_replace(s, r"(.)\1+", "$1")
+    s = F.regexp_replace(s, r"(?<=[a-z0-9])[aeiouy]", "")
+    return F.regexp_replace(s, r"([a-z])\1+", "$1")
+
+
+def near_names(names: DataFrame, letters_per_edit: int = 6) -> DataFrame:
+    """cleaned_name and the representative of its group, for distinct `names` (cleaned_name, parts).
+
+    Names with one key are candidates. The commonest of them represents those within one edit
+    per `letters_per_edit` letters, at least one; any other name represents itself.
+    """
+    keyed = names.withColumn("group_key", fuzzy_key(F.col("cleaned_name")))
+    common = keyed.groupBy("group_key").agg(F.min(F.struct(-F.col("parts"), "cleaned_name")).alias("s")).select(
+        "group_key", F.col("s.cleaned_name").alias("common"))
+    edits = F.levenshtein(F.lower("cleaned_name"), F.lower("common"))
+    near = edits <= F.greatest(F.lit(1), F.floor(F.length("common") / letters_per_edit))
+    return keyed.join(common, "group_key").select("cleaned_name", F.when(near, F.col("common")).otherwise(F.col("cleaned_name")).alias("representative"))
 
 
 def model_name_fuzzy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate cleaned names grouped: parts, raw spellings and cleaned variants per group."""
     parts = Tables(spark, tables_dir).part_source
     cleaned = parts.select(clean_name("PartModelName").alias("cleaned_name"), "PartModelName",
-                           F.trim("JobNumber").alias("job"))
-    keyed = cleaned.where(F.col("cleaned_name").isNotNull() & (F.col("cleaned_name") != "")).withColumn(
-        "group_key", fuzzy_key(F.col("cleaned_name")))
-    return keyed.groupBy("group_key").agg(
-        F.min("cleaned_name").alias("representative"),
+                           F.trim("JobNumber").alias("job")).where("cleaned_name != ''")
+    groups = near_names(cleaned.groupBy("cleaned_name").agg(F.count(F.lit(1)).alias("parts")))
+    return cleaned.join(groups, "cleaned_name").groupBy("representative").agg(
         F.count(F.lit(1)).alias("parts"),
         F.count_distinct("PartModelName").alias("raw_spellings"),
         F.count_distinct("cleaned_name").alias("cleaned_variants"),

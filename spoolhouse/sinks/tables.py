@@ -89,28 +89,34 @@ def overwrite_table(df: DataFrame, name: str) -> int:
     return _rows(obs)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds a catalog table's rows."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
 def replace_table(df: DataFrame, name: str) -> int:
     """Replace a table's rows with a result that may read the table itself.
 
-    The result is first written to a staging table made by this call; the target is
-    then overwritten from the staging table (so the overwrite never reads its own
-    target), and the staging table is dropped. Only one writer per table is assumed.
+    The result is written once, to a fresh folder beside the table's, and only then does the
+    table point there: until that switch, and after any failure before it, readers see all old
+    rows. The old folder stays, for readers that still use it. One writer per table is assumed.
     """
     spark = df.sparkSession
-    db, _, short = name.rpartition(".")
-    token = uuid.uuid4().hex[:8]
-    bare = short.strip("`")
-    staging = f"{db}.`{bare}__staging_{token}`" if db else f"`{bare}__staging_{token}`"
-    rows = overwrite_table(df, staging)
     if not spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    else:
-        widen_table(spark, name, spark.table(staging).schema)
-        target_cols = spark.table(name).columns
-        staged = spark.table(staging)
-        staged.select([F.col(f"`{c}`") if c in staged.columns else F.lit(None).alias(c)
-                       for c in target_cols]).write.insertInto(name, overwrite=True)
-        spark.sql(f"DROP TABLE {staging}")
+        return overwrite_table(df, name)
+    stored = spark.table(name).schema
+    by_lower = {c.lower(): c for c in df.columns}
+    known = {f.name.lower() for f in stored.fields}
+    aligned = df.select(
+        *[(F.col(f"`{by_lower[f.name.lower()]}`") if f.name.lower() in by_lower else F.lit(None)).cast(f.dataType).alias(f.name)
+          for f in stored.fields],
+        *[F.col(f"`{c}`") for c in df.columns if c.lower() not in known])
+    folder = f"{table_location(spark, name).rstrip('/')}__{uuid.uuid4().hex[:12]}"
+    data, obs = _observed(aligned)
+    data.write.parquet(folder)
+    widen_table(spark, name, df.schema, stored)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
     # Cached file listings of the old rows must not be reused.
     spark.catalog.refreshTable(name)
-    return rows
+    return _rows(obs)

@@ -25,10 +25,10 @@ BATCH_ID = "batch_id"
 
 def read_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                 files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of a folder matching `file_glob` as a stream, schema from the stored files."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    """The Parquet files, or folders of such files, that match `file_glob` in a folder, as a stream."""
+    path = f"{folder}/{file_glob}*"
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def run_until_done(query: StreamingQuery) -> None:
@@ -159,7 +159,8 @@ def stream_snapshot(spark: SparkSession, source: tuple[str, str], instance: str,
             overwrite_table(live, table)
         else:
             current = session.table(table)
-            kept = current.join(batch.select(key), key, "left_anti")
+            changed = batch.select(F.col(key).alias("changed_key"))
+            kept = current.join(changed, F.col(key).eqNullSafe(F.col("changed_key")), "left_anti")
             replace_table(kept.unionByName(live), table)
 
     query = (latest.writeStream.outputMode("update").foreachBatch(apply)

@@ -146,3 +146,57 @@ def test_failed_ingest_write_leaves_the_landing_table_unchanged(spark):
     assert spark.table(landing).count() == 1
     assert ingest_table(spark, newer, landing, "ModifiedDT", R[2]).rows_landed == 3
     assert spark.table(landing).count() == 4
+
+
+def test_failed_replacement_keeps_the_old_rows(spark):
+    from spoolhouse.session import new_workspace
+    from spoolhouse.sinks.tables import overwrite_table, replace_table
+
+    name = new_workspace(spark, "replace").table("t")
+    overwrite_table(spark.range(5), name)
+    with pytest.raises(Exception):
+        replace_table(spark.table(name).selectExpr("CAST(raise_error('stop') AS bigint) AS id"), name)
+    assert spark.table(name).count() == 5
+    assert replace_table(spark.table(name).selectExpr("id + 1 AS id", "'x' AS added"), name) == 5
+    assert {tuple(r) for r in spark.table(name).collect()} == {(i, "x") for i in range(1, 6)}
+
+
+def test_curation_keeps_target_columns_and_syncs_to_the_newest_batch(spark):
+    from spoolhouse.jobs.curate import curate_table
+    from spoolhouse.jobs.registry import TableSpec
+    from spoolhouse.session import new_workspace
+    from spoolhouse.sinks.tables import replace_table
+
+    name = new_workspace(spark, "sync").table("t")
+    rows = [(1, "a", "2026-11-01 05:30:00Z"), (2, "b", "2026-11-01 05:30:00Z"), (1, "c", "2026-11-01 06:30:00Z")]
+    landed = spark.createDataFrame(rows, "Id long, v string, at string").selectExpr("Id", "v", "CAST(at AS timestamp) AS ingested_at")
+    spec = TableSpec("Parts", "t", "merge", None, "Id")
+    curate_table(spark, landed.where("v != 'c'"), spec, name, None)
+    replace_table(spark.table(name).selectExpr("*", "'note' AS note"), name)
+    curate_table(spark, landed, spec, name, None)
+    assert [(r.id, r.v, r.note) for r in spark.table(name).collect()] == [(1, "c", "note")]
+
+
+def test_newest_value_is_exact_in_the_repeated_autumn_hour(spark, monkeypatch):
+    import time
+
+    from spoolhouse.functions.timestamps import newest_value
+
+    df = spark.sql("SELECT explode(array(TIMESTAMP'2026-11-01 05:30:00Z', TIMESTAMP'2026-11-01 06:30:00Z')) AS t")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        mark = newest_value(df, "t")
+        assert df.where(F.col("t") == F.lit(mark)).count() == 1 and df.where(F.col("t") > F.lit(mark)).count() == 0
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_missing_source_cursor_is_an_error(spark):
+    import datetime as dt
+
+    from spoolhouse.jobs.ingest import ingest_table
+
+    with pytest.raises(ValueError, match="cursor"):
+        ingest_table(spark, spark.range(1), "nowhere", "ModifiedDT", dt.datetime.now(dt.timezone.utc))

@@ -95,19 +95,24 @@ def test_model_name_groups_match_brute_force(spark, sf01):
     assert got == expected
 
 
-def _py_fuzzy(s):
-    s = re.sub(r"[^a-z0-9]", "", s.lower())
-    s = re.sub("ck|q|c", "k", s.replace("ph", "f")).replace("z", "s")
-    s = s[:1] + re.sub("[aeiouy]", "", s[1:])
-    return re.sub(r"(.)\1+", r"\1", s)
+def test_fuzzy_groups_join_only_near_duplicates(spark):
+    listed = [("Pipe Hanger", 9), ("Pipe Hangar", 1), ("pipe hanger", 2), ("Spool Area", 5), ("Supply Area", 4), ("Elbow", 7),
+              ("Elbow Wye", 2), ("Level 1", 3), ("Level 11", 3), ("Flange", 6), ("Flannge", 1)]
+    got = {r.cleaned_name: r.representative for r in names.near_names(spark.createDataFrame(listed, "cleaned_name string, parts long")).collect()}
+    joined = {"Pipe Hangar": "Pipe Hanger", "pipe hanger": "Pipe Hanger", "Flannge": "Flange"}
+    assert got == {n: joined.get(n, n) for n, _ in listed}
 
 
-def test_fuzzy_groups_match_brute_force(spark, sf01):
-    rows = names.name_clean_steps(spark, sf01).select("step6").toPandas()
-    keys = pd.Series([_py_fuzzy(s) for s in rows.step6 if s])
-    got = {r["group_key"]: r["parts"] for r in names.model_name_fuzzy_groups(spark, sf01).collect()}
-    assert got == keys.value_counts().to_dict()
-    assert sum(got.values()) == len(keys)
+def test_fuzzy_groups_hold_every_named_part(spark, sf01):
+    named = names.name_clean_steps(spark, sf01).where("step6 != ''").count()
+    assert names.model_name_fuzzy_groups(spark, sf01).agg(F.sum("parts")).first()[0] == named
+
+
+def test_material_classifier_on_unrecognised_texts(spark, sf01):
+    got = {r.material_group.lower(): r.predicted_factor for r in names.material_text_classifier(spark, sf01).collect()}
+    assert "cs" in got and got["cs"] in (None, 1.0)
+    assert got["carbon  steel"] == 1.0 and got["ss304"] == 2.0
+    assert [got[t] for t in ("copper", "pvc", "cast iron", "galvanized")] == [None] * 4
 
 
 def test_material_classifier_held_out_accuracy(spark, sf01):
@@ -121,19 +126,13 @@ def test_material_classifier_held_out_accuracy(spark, sf01):
     assert accuracy >= 0.95, accuracy
 
 
-def test_forecast_matches_seasonal_average_brute_force(spark, sf001):
+def test_forecast_is_a_weighted_seasonal_mean(spark, sf001):
     series = cdc.hourly_change_series(spark, sf001).toPandas()
-    got = cdc.change_volume_forecast(spark, sf001, horizon_hours=6, history_days=3).toPandas()
-    for inst, g in series.groupby("capture_instance"):
-        last = g.hour.max()
-        idx = g.set_index("hour").changes
-        for h in range(1, 7):
-            target = last + pd.Timedelta(hours=h)
-            past = [idx.get(target - pd.Timedelta(days=k)) for k in range(1, 4)]
-            past = [p for p in past if p is not None]
-            row = got[(got.capture_instance == inst) & (got.hour == target)]
-            if not past:
-                assert row.empty
-                continue
-            assert abs(row.forecast_changes.iloc[0] - sum(past) / len(past)) < 1e-9
-            assert row.history_days.iloc[0] == len(past)
+    got = cdc.change_volume_forecast(spark, sf001, horizon_hours=30, half_life_days=3).toPandas()
+    last = series.hour.max()
+    assert len(got) == 30 * series.capture_instance.nunique() and got.hour.min() == last + pd.Timedelta(hours=1)
+    for r in got.itertuples():
+        own = series[(series.capture_instance == r.capture_instance) & (series.hour.dt.hour == r.hour.hour)]
+        weight = 0.5 ** ((last - own.hour) // pd.Timedelta(days=1) / 3)
+        expected = (weight * own.changes).sum() / weight.sum() if len(own) else 0
+        assert abs(r.forecast_changes - expected) < 1e-9 and r.history_days == len(own)

@@ -146,3 +146,16 @@ def test_watermarked_hours_drop_too_late_changes_and_emit_closed_hours_once(spar
     assert (0, 1, 1, 0) in got and (5, 0, 1, 0) in got
     assert not any(h == 1 for h, *_ in got)
     assert not any(h == 9 for h, *_ in got)
+
+
+def test_a_table_stored_as_a_folder_streams_like_a_file(spark, sf001, tmp_path):
+    import shutil
+
+    from spoolhouse.plans.streams import cdc_stream_snapshot
+
+    for name in ("lsn_time_mapping", "change_tables", "source_objects", "captured_columns"):
+        shutil.copy(f"{sf001}/{name}.parquet", tmp_path)
+    spark.read.parquet(f"{sf001}/change_log.parquet").repartition(3).write.parquet(str(tmp_path / "change_log.parquet"))
+    parts = cdc_stream_snapshot(spark, str(tmp_path))
+    whole = cdc_stream_snapshot(spark, sf001)
+    assert parts.exceptAll(whole).count() == whole.exceptAll(parts).count() == 0
