@@ -1,28 +1,33 @@
 """Change capture runs: store each instance's window of changes, then advance its bookmark.
 
-All destination change tables live in one partitioned change store, one
-partition per destination table, so a run reads the log once and appends all
-windows in one write. Per-instance row counts are observed during that write.
-
-Restart safety: a run that stored its changes but stopped before appending its
-bookmarks plans the same windows again; the window rows are anti-joined against
-stored rows on (cdc_table_name, start_lsn, seqval, operation), restricted to
-positions at or above the lowest window bound, so nothing is stored twice.
+Each destination of the registry is a catalog table of that name. All of them keep their files in
+one store folder, a folder for each table, so a run reads the log once and appends every window in
+one write. Rows per instance are counted during that write.
+
+Restart safety: a run that stored its changes but stopped before its bookmarks plans the same
+windows again; rows whose (cdc_table_name, start_lsn, seqval, operation) is stored already are
+left out, so nothing is stored twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spoolhouse.operators import cdc as C
-from spoolhouse.sinks.tables import append_observed, append_table, replace_table
-from spoolhouse.sources.tables import read_catalog_or_empty, read_catalog_or_none
+from spoolhouse.sinks.tables import append_path, append_table, replace_table, table_location, widen_table
+from spoolhouse.sources.tables import read_catalog_or_empty, read_path_or_none
 
 STORE_KEY = ("cdc_table_name", "start_lsn", "seqval", "operation")
+#: Column that names a change table's folder in the store: a digest, since names may hold any sign.
+FOLDER = "change_table"
 
 
 @dataclass(frozen=True)
@@ -41,26 +46,69 @@ def store_registry(registry: DataFrame, table: str) -> int:
     return replace_table(registry, table)
 
 
-def store_windows(spark: SparkSession, change_log: DataFrame, registry: DataFrame | dict[str, tuple[str, str]],
-                  plans: list[C.WindowPlan], store_table: str, run_time: dt.datetime) -> dict[str, int]:
-    """Append the planned windows' changes, stamped with the run time; rows stored per instance."""
-    rows = C.window_changes(change_log, plans, registry)
-    planned = [p for p in plans if not C.window_is_empty(p)]
-    stored = read_catalog_or_none(spark, store_table)
-    if stored is not None and planned:
-        floor_lsn = min(p.lower for p in planned)
-        already = stored.where(F.col("start_lsn") >= F.lit(floor_lsn)).select(*STORE_KEY)
-        rows = rows.join(already, list(STORE_KEY), "left_anti")
-    stamped = rows.withColumn("ingested_at", F.lit(run_time).cast("timestamp"))
-    names = [p.cdc_table_name for p in planned]
-    if not names:
+def catalog_name(destination: str) -> str:
+    """A destination '<database>.<table>' quoted for the catalog."""
+    return ".".join(f"`{part}`" for part in destination.split(".", 1))
+
+
+def _folder(store: str, destination: str) -> str:
+    return f"{store}/{FOLDER}={hashlib.md5(destination.encode()).hexdigest()}"
+
+
+def check_names(spark: SparkSession, destinations: Iterable[str], store: str) -> None:
+    """Fail if a destination is already a catalog table whose rows lie elsewhere than in `store`."""
+    for name in set(destinations):
+        table = catalog_name(name)
+        if spark.catalog.tableExists(table):
+            location = table_location(spark, table).rstrip("/")
+            if not location.endswith(urlparse(_folder(store, name)).path):
+                raise ValueError(f"{name} is already a table, kept in {location}")
+
+
+def register_tables(spark: SparkSession, destinations: Iterable[str], store: str) -> None:
+    """Give each destination with rows in `store` its catalog table, with all columns stored so far."""
+    for name in sorted(set(destinations)):
+        rows = read_path_or_none(spark, _folder(store, name))
+        if rows is None:
+            continue
+        table = catalog_name(name)
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
+            widen_table(spark, table, rows.schema)
+        else:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.', 1)[0]}`")
+            spark.catalog.createTable(table, path=_folder(store, name), source="parquet")
+
+
+def change_rows(spark: SparkSession, destinations: Iterable[str]) -> DataFrame:
+    """All rows of the change tables of these names, without their ingest time."""
+    tables = [spark.table(catalog_name(n)) for n in sorted(set(destinations)) if spark.catalog.tableExists(catalog_name(n))]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables).drop("ingested_at")
+
+
+def store_windows(spark: SparkSession, change_log: DataFrame, routes: dict[str, tuple[str, str]],
+                  plans: list[C.WindowPlan], store: str, run_time: dt.datetime,
+                  known: DataFrame | None = None) -> dict[str, int]:
+    """Append the changes in the planned windows that aren't stored yet; returns rows appended per instance.
+
+    `known` holds keys (STORE_KEY) of changes that are stored elsewhere.
+    """
+    planned = [p for p in plans if not C.window_is_empty(p) and p.cdc_table_name in routes]
+    if not planned:
         return {}
-    metrics = [F.count(F.when(F.col("cdc_table_name") == n, 1)).alias(f"n{i}") for i, n in enumerate(names)]
-    # The store may be created empty; a destination partition appears only with its first rows.
-    # Every planned window holds positions of its instance, so the append skips the emptiness probe.
-    got = append_observed(stamped, store_table, partition_by=["destination_table"], metrics=metrics,
-                          probe=False)
-    return {n: got.get(f"n{i}", 0) for i, n in enumerate(names)}
+    destinations = [routes[p.cdc_table_name][1] for p in planned]
+    check_names(spark, destinations, store)
+    changes = rows = C.window_changes(change_log, planned, routes)
+    floor_lsn = min(p.lower for p in planned)
+    for stored in (read_path_or_none(spark, store), known):
+        if stored is not None:
+            rows = rows.join(stored.where(F.col("start_lsn") >= F.lit(floor_lsn)).select(*STORE_KEY), list(STORE_KEY), "left_anti")
+    stamped = (rows.select(*changes.columns).withColumn("ingested_at", F.lit(run_time).cast("timestamp"))
+               .withColumn(FOLDER, F.md5("destination_table")))
+    counts = [F.count_if(F.col("cdc_table_name") == p.cdc_table_name).alias(f"n{i}") for i, p in enumerate(planned)]
+    got = append_path(stamped, store, [FOLDER], counts)
+    register_tables(spark, destinations, store)
+    return {p.cdc_table_name: got.get(f"n{i}", 0) for i, p in enumerate(planned)}
 
 
 def advance_bookmarks(spark: SparkSession, plans: list[C.WindowPlan], bookmark_table: str,
@@ -71,27 +119,22 @@ def advance_bookmarks(spark: SparkSession, plans: list[C.WindowPlan], bookmark_t
 
 
 def capture(spark: SparkSession, change_log: DataFrame, registry: DataFrame | dict[str, tuple[str, str]],
-            bookmark_table: str, store_table: str, run_time: dt.datetime,
-            advance: bool = True) -> list[CaptureResult]:
+            bookmark_table: str, store: str, run_time: dt.datetime, advance: bool = True,
+            late: bool = False, known: DataFrame | None = None) -> list[CaptureResult]:
     """One capture run over every registry instance; `advance=False` stops before the bookmarks.
 
-    `registry` is the stored registry, or its routes (instance -> source name, destination).
+    `registry` is the stored registry, or its routes (instance -> source name, destination);
+    `store` is the folder that holds the change tables' files. A change that becomes visible only
+    after its instance's bookmark has passed it is stored by a run with `late`, which compares the
+    whole log with all that is stored (and with `known`, see `store_windows`).
     """
     routes = registry if isinstance(registry, dict) else C.routes_of(registry)
-    dest = {name: route[1] for name, route in routes.items()}
     bookmarks = read_catalog_or_empty(spark, bookmark_table, C.BOOKMARK_SCHEMA)
     plans = C.plan_windows(list(routes), change_log, bookmarks)
-    if any(not C.window_is_empty(p) for p in plans):
-        counts = store_windows(spark, change_log, routes, plans, store_table, run_time)
-    else:
-        counts = {}
+    windows = [p.whole() for p in plans] if late else plans
+    counts = store_windows(spark, change_log, routes, windows, store, run_time, known)
     if advance:
         advance_bookmarks(spark, plans, bookmark_table, run_time)
-    return [CaptureResult(p.cdc_table_name, dest.get(p.cdc_table_name),
+    return [CaptureResult(p.cdc_table_name, routes[p.cdc_table_name][1],
                           None if p.skipped else counts.get(p.cdc_table_name, 0),
                           advance and not p.skipped) for p in plans]
-
-
-def destination(spark: SparkSession, store_table: str, destination_table: str) -> DataFrame:
-    """One destination change table (a partition of the change store)."""
-    return spark.table(store_table).where(F.col("destination_table") == destination_table)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -132,6 +132,10 @@ class WindowPlan:
     def skipped(self) -> bool:
         return self.lower is None or self.upper is None
 
+    def whole(self) -> WindowPlan:
+        """The same plan reading everything up to its upper position, whatever the bookmark says."""
+        return self if self.skipped else replace(self, first_run=True, lower=b"", last=None)
+
 
 PLAN_SCHEMA = T.StructType([
     T.StructField("cdc_table_name", T.StringType()), T.StructField("first_run", T.BooleanType()),
@@ -139,28 +143,38 @@ PLAN_SCHEMA = T.StructType([
     T.StructField("bookmark", T.BinaryType())])
 
 
+def _positions(change_log: DataFrame) -> dict[str, tuple[bytes, bytes]]:
+    rows = change_log.groupBy("capture_instance").agg(F.min("start_lsn").alias("lo"), F.max("start_lsn").alias("hi"))
+    return {r["capture_instance"]: (bytes(r["lo"]), bytes(r["hi"])) for r in rows.dropna().collect()}
+
+
 def plan_windows(instances: DataFrame | Sequence[str], change_log: DataFrame,
                  bookmarks: DataFrame) -> list[WindowPlan]:
-    """Plan every instance's window. One aggregate over the log gives each instance's first
-    and last position; those bounds, the instance list and the current bookmarks are small
-    (one row per instance) and are combined on the driver."""
-    bounds = {r["capture_instance"]: (r["lo"], r["hi"]) for r in change_log.groupBy("capture_instance").agg(
-        F.min("start_lsn").alias("lo"), F.max("start_lsn").alias("hi")).collect()}
-    highs = [bytes(hi) for _, hi in bounds.values() if hi is not None]
-    upper = max(highs) if highs else None
-    marks = {r["cdc_table_name"]: r["bookmark"] for r in current_bookmarks(bookmarks).select(
-        "cdc_table_name", lsn_from_text("last_end_lsn").alias("bookmark")).collect()}
+    """Plan every instance's window from its bookmark and the log's positions.
+
+    Only instances without a bookmark need their first position. For the others the log is read
+    from the lowest bookmark on; all of it only if nothing lies there. Bounds, instances and
+    bookmarks have one row per instance and are combined on the driver.
+    """
+    marks = {r["cdc_table_name"]: bytes(r["bookmark"]) for r in current_bookmarks(bookmarks).select(
+        "cdc_table_name", lsn_from_text("last_end_lsn").alias("bookmark")).dropna().collect()}
     if isinstance(instances, DataFrame):
-        names = sorted({r["capture_instance"] for r in instances.select("capture_instance").collect()})
-    else:
-        names = sorted(set(instances))
+        instances = [r["capture_instance"] for r in instances.select("capture_instance").collect()]
+    names = sorted(set(instances))
+    new, known = [n for n in names if n not in marks], [marks[n] for n in names if n in marks]
+    bounds = {}
+    if known:
+        recent = F.col("start_lsn") >= F.lit(min(known))
+        bounds = _positions(change_log.where(recent | F.col("capture_instance").isin(*new) if new else recent))
+    if not known or all(hi < min(known) for _, hi in bounds.values()):
+        bounds = _positions(change_log)
+    upper = max((hi for _, hi in bounds.values()), default=None)
     plans = []
     for name in names:
-        bookmark = bytes(marks[name]) if marks.get(name) is not None else None
-        first_lsn, last_lsn = bounds.get(name, (None, None))
-        lower = bookmark if bookmark is not None else (bytes(first_lsn) if first_lsn is not None else None)
-        plans.append(WindowPlan(name, bookmark is None, lower, upper, bookmark,
-                                bytes(last_lsn) if last_lsn is not None else None))
+        bookmark = marks.get(name)
+        first_lsn, last_lsn = bounds.get(name, (None, bookmark))
+        plans.append(WindowPlan(name, bookmark is None, first_lsn if bookmark is None else bookmark, upper,
+                                bookmark, last_lsn))
     return plans
 
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spoolhouse.operators.cdc import DELETE, INSERT
+from spoolhouse.operators.cdc import DELETE, INSERT, LINEAGE, captured_columns_of
 
 ORDER = ("start_lsn", "seqval", "operation")
 
@@ -54,6 +54,31 @@ def snapshot(changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     return last.where(F.col("operation") != DELETE).select(key, *values, F.col("start_lsn").alias("as_of_lsn"))
 
 
+def replicate(changes: DataFrame, registry: DataFrame) -> DataFrame:
+    """Current rows of every captured source table, rebuilt from the changes of all its instances.
+
+    Per source table and non-NULL Id whose last change isn't a delete: each column as the latest
+    change since the last delete left it, among instances that capture the column. An instance
+    without a column list in the registry captures every column.
+    """
+    lists = {r["cdc_table_name"]: r["source_column_names"]
+             for r in registry.select("cdc_table_name", "source_column_names").collect()}
+    place, deleted = F.struct("start_lsn", "seqval", "cdc_table_name"), F.col("operation") == DELETE
+    values = [c for c in captured_columns_of(changes) if c != "Id" and c not in LINEAGE]
+    newest = []
+    for i, column in enumerate(values):
+        capturing = [name for name, columns in lists.items() if columns is None or column in columns]
+        newest.append(F.max(F.when(~deleted & F.col("cdc_table_name").isin(*capturing),
+                                   F.struct(place.alias("at"), _q(column).alias("value")))).alias(f"v{i}"))
+    rows = changes.where(F.col("Id").isNotNull()).groupBy("source_table_name", "Id").agg(
+        F.max(place).alias("last"), F.max(F.when(deleted, place)).alias("gone"), *newest)
+    since = lambda at: F.col("gone").isNull() | (at > F.col("gone"))
+    return rows.where(since(F.col("last"))).select(
+        "source_table_name", "Id",
+        *[F.when(since(F.col(f"v{i}.at")), F.col(f"v{i}.value")).alias(c) for i, c in enumerate(values)],
+        F.col("last.start_lsn").alias("last_lsn"))
+
+
 def scd2_history(changes: DataFrame, key: str, values: Sequence[str], valid_from: str = "valid_from",
                  chunk_bytes: int = 6, hot_chunk_bytes: int = 8, hot_key_changes: int = 100_000) -> DataFrame:
     """One version per insert or update: valid from its commit time until the key's next change.

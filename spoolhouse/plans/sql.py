@@ -12,6 +12,7 @@ from spoolhouse.plans import enrichment as E
 from spoolhouse.plans import landing as L
 from spoolhouse.plans import loads as D
 from spoolhouse.plans import streams as S
+from spoolhouse.plans import tracking as K
 
 ORACLES: dict[str, str] = {
     "parse_size_labels": E.PARSED_SIZE_LABELS_SQL,
@@ -66,7 +67,9 @@ ORACLES: dict[str, str] = {
     "merge_metrics": D.MERGE_COUNTS_SQL,
     "raw_ingest_full_snapshot": D.JOBS_SNAPSHOT_BATCH_SQL,
     "high_water_mark": D.LANDING_MARKS_SQL,
-    "cdc_stream_capture": S.STREAMED_CHANGES_SQL,
+    "cdc_capture_latency": K.CAPTURE_DELAYS_SQL,
+    "fdi_status_flow": K.STATUS_FLOW_SQL,
+    "job_fdi_history": K.JOB_WORKLOAD_WEEKS_SQL,
     "cdc_stream_hourly_counts": S.STREAMED_HOURLY_COUNTS_SQL,
     "cdc_stream_snapshot": S.STREAMED_SNAPSHOT_SQL,
     "landing_stream_curate": S.STREAM_CURATED_PARTS_SQL,

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spoolhouse.operators.enrich import size_pairs
-from spoolhouse.plans.cdc import PARTS_INSTANCE, PARTS_VALUES, registry
-from spoolhouse.plans.cdc import CHANGES_PER_HOUR_SQL, CURRENT_SNAPSHOT_SQL, FULL_LOG_CHANGES_SQL
+from spoolhouse.plans.cdc import PARTS_INSTANCE, PARTS_VALUES
+from spoolhouse.plans.cdc import CHANGES_PER_HOUR_SQL, CURRENT_SNAPSHOT_SQL
 from spoolhouse.plans.inputs import Tables
 from spoolhouse.plans.loads import CURATED_PARTS_SQL
 from spoolhouse.plans.sqlparts import normalized_landing_sql, enriched_sql
@@ -19,14 +19,6 @@ def _source(tables_dir: str, name: str) -> tuple[str, str]:
     return tables_dir, f"{name}.parquet"
 
 
-def cdc_stream_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the change log into per-instance destination tables, exactly once."""
-    ws = new_workspace(spark, "stream_capture")
-    store = f"{ws.location}/changes"
-    S.stream_capture(spark, _source(tables_dir, "change_log"), registry(spark, tables_dir), store, f"{ws.location}/_checkpoints/capture")
-    return S.stored_changes(spark, store)
-
-
 def cdc_stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly change counts per instance by commit time, kept current as changes stream in."""
     ws = new_workspace(spark, "stream_hourly")
@@ -78,7 +70,6 @@ def parts_stream_fdi(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB): each stream ends equal to its batch counterpart -------------
 
-STREAMED_CHANGES_SQL = FULL_LOG_CHANGES_SQL
 STREAMED_HOURLY_COUNTS_SQL = CHANGES_PER_HOUR_SQL
 STREAMED_SNAPSHOT_SQL = CURRENT_SNAPSHOT_SQL
 STREAM_CURATED_PARTS_SQL = CURATED_PARTS_SQL

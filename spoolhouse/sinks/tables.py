@@ -82,6 +82,13 @@ def append_observed(df: DataFrame, name: str, create_when_empty: bool = True,
     return _metrics(obs)
 
 
+def append_path(df: DataFrame, path: str, partition_by: list[str], metrics: list[Column]) -> dict:
+    """Append rows to a folder of Parquet files; returns 'rows' and the `metrics`, observed during the write."""
+    data, obs = _observed(df, metrics)
+    data.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return _metrics(obs)
+
+
 def overwrite_table(df: DataFrame, name: str) -> int:
     """Create or replace a catalog table with `df` (which must not read that table)."""
     data, obs = _observed(df)

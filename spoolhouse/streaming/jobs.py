@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spoolhouse.functions.timestamps import hour_of
+from spoolhouse.jobs.capture import FOLDER, check_names, register_tables
 from spoolhouse.operators import cdc as C
 from spoolhouse.operators.dedupe import CHANGE_KEY
 from spoolhouse.operators.enrich import factored_diameter
@@ -57,7 +58,7 @@ def _epoch_writer(path: str, partition_by: Sequence[str] = ()):
 
 def stream_capture(spark: SparkSession, source: tuple[str, str], registry: DataFrame, store_path: str,
                    checkpoint: str) -> None:
-    """Write each row change of a registry instance once to its destination partition.
+    """Write each row change of a registry instance once to its change table.
 
     Copies and replays are dropped by the change key in the state store, so a
     change is stored once however late it arrives.
@@ -70,17 +71,18 @@ def stream_capture(spark: SparkSession, source: tuple[str, str], registry: DataF
                .dropDuplicates(list(CHANGE_KEY))
                .join(routes, log["capture_instance"] == routes["cdc_table_name"], "inner")
                .select(*captured, *C.ENVELOPE, *C.LINEAGE)
-               .withColumn("ingested_at", F.current_timestamp()))
-    query = (changes.writeStream.foreachBatch(_epoch_writer(store_path, ["destination_table"]))
+               .withColumn("ingested_at", F.current_timestamp()).withColumn(FOLDER, F.md5("destination_table")))
+    names = sorted({destination for _, destination in C.routes_of(registry).values()})
+    check_names(spark, names, store_path)
+    query = (changes.writeStream.foreachBatch(_epoch_writer(store_path, [FOLDER]))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_done(query)
+    register_tables(spark, names, store_path)
 
 
 def stored_changes(spark: SparkSession, store_path: str) -> DataFrame:
     """All destination tables of a streaming capture, without batch bookkeeping."""
-    stored = spark.read.parquet(store_path)
-    cols = [c for c in stored.columns if c not in (BATCH_ID, "destination_table", "ingested_at")]
-    return stored.select(*cols, "destination_table")
+    return spark.read.parquet(store_path).drop(BATCH_ID, FOLDER, "ingested_at")
 
 
 def stream_transaction_counts(spark: SparkSession, source: tuple[str, str], mapping: DataFrame, out_path: str,

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("part_source", "part_landing", "job_source", "change_log", "lsn_time_mapping", "source_objects",
-          "change_tables", "captured_columns", "cdc_bookmarks", "load_registry", "pipe_sizes", "wall_bands")
+          "change_tables", "captured_columns", "cdc_bookmarks", "stored_changes", "load_registry", "pipe_sizes", "wall_bands")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -84,9 +84,9 @@ def test_curate_merge_keeps_newest_per_key_and_records_refresh(spark):
     assert spark.table(ws.table("refresh")).count() == 1
 
 
-def _capture_inputs(spark):
+def _capture_inputs(spark, database):
     objects, tables, cols = catalog(spark, ["a", "b"])
-    registry = C.build_registry(C.discover_instances(tables, objects), C.captured_column_lists(cols, tables))
+    registry = C.build_registry(C.discover_instances(tables, objects), C.captured_column_lists(cols, tables), database)
     rows = [("a", p, p, 2 if p % 3 else 4, p % 4, "s") for p in range(1, 20)] + [("b", 5, 100, 1, 7, None)]
     return registry, log(spark, rows)
 
@@ -94,22 +94,38 @@ def _capture_inputs(spark):
 @pytest.mark.parametrize("stop_before_bookmarks", [False, True])
 def test_capture_restart_stores_each_change_once(spark, stop_before_bookmarks):
     ws = new_workspace(spark, "t_restart")
-    registry, changes = _capture_inputs(spark)
-    marks, store = ws.table("marks"), ws.table("changes")
+    registry, changes = _capture_inputs(spark, ws.database)
+    marks, store = ws.table("marks"), f"{ws.location}/changes"
     CAP.capture(spark, changes, registry, marks, store, R[0], advance=not stop_before_bookmarks)
     second = CAP.capture(spark, changes, registry, marks, store, R[1])
-    stored = spark.table(store)
+    destinations = [r.destination_table for r in registry.collect()]
+    stored = CAP.change_rows(spark, destinations)
+    assert all(spark.table(CAP.catalog_name(d)).count() for d in destinations)
     assert stored.count() == 20
     assert stored.dropDuplicates(["cdc_table_name", "start_lsn", "seqval", "operation"]).count() == 20
     assert {r.cdc_table_name: r.rows_appended for r in second} == {"a": 0, "b": 0}
     assert spark.table(marks).count() == (2 if stop_before_bookmarks else 4)
 
 
+def test_late_capture_stores_changes_that_bookmarks_have_passed(spark):
+    ws = new_workspace(spark, "t_late")
+    registry, changes = _capture_inputs(spark, ws.database)
+    marks, store = ws.table("marks"), f"{ws.location}/changes"
+    seen = changes.where("hex(start_lsn) NOT LIKE '%7'")
+    CAP.capture(spark, seen, registry, marks, store, R[0])
+    assert {r.rows_appended for r in CAP.capture(spark, changes, registry, marks, store, R[1])} == {0}
+    CAP.capture(spark, changes, registry, marks, store, R[1], late=True)
+    assert CAP.change_rows(spark, [r.destination_table for r in registry.collect()]).count() == 20
+    assert {r.rows_appended for r in CAP.capture(spark, changes, registry, marks, store, R[2], late=True)} == {0}
+    with pytest.raises(ValueError, match="already a table"):
+        CAP.capture(spark, changes, registry, ws.table("other"), f"{ws.location}/elsewhere", R[0])
+
+
 def test_capture_skips_instances_without_changes(spark):
     ws = new_workspace(spark, "t_skip")
     objects, tables, cols = catalog(spark, ["a", "b"])
-    registry = C.build_registry(C.discover_instances(tables, objects), C.captured_column_lists(cols, tables))
-    out = CAP.capture(spark, log(spark, [("a", 1, 1, 2, 1, "x")]), registry, ws.table("m"), ws.table("c"), R[0])
+    registry = C.build_registry(C.discover_instances(tables, objects), C.captured_column_lists(cols, tables), ws.database)
+    out = CAP.capture(spark, log(spark, [("a", 1, 1, 2, 1, "x")]), registry, ws.table("m"), f"{ws.location}/c", R[0])
     assert {(r.cdc_table_name, r.rows_appended, r.bookmark_advanced) for r in out} == {("a", 1, True), ("b", None, False)}
     assert spark.table(ws.table("m")).count() == 1
 

@@ -33,11 +33,11 @@ class Arrivals:
 
 
 def test_stream_capture_is_exactly_once_across_restarts_and_late_copies(spark, tmp_path):
+    ws = new_workspace(spark, "t_stream")
     objects, tables, cols = catalog(spark, ["a", "b"])
-    registry = C.build_registry(C.discover_instances(tables, objects), C.captured_column_lists(cols, tables))
+    registry = C.build_registry(C.discover_instances(tables, objects), C.captured_column_lists(cols, tables), ws.database)
     rows = [("a", p, p, 2 if p % 3 else 4, p % 5, "s") for p in range(1, 30)] + [("b", 7, 99, 1, 3, None)]
     arrivals = Arrivals(tmp_path)
-    ws = new_workspace(spark, "t_stream")
     store, ckpt = f"{ws.location}/store", f"{ws.location}/ckpt"
     arrivals.add(log(spark, rows[:10]))
     S.stream_capture(spark, arrivals.source, registry, store, ckpt)
