@@ -20,6 +20,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spoolhouse.operators import cdc as C
 from spoolhouse.sinks.tables import append_path, append_table, replace_table, table_location, widen_table
@@ -65,17 +66,15 @@ def check_names(spark: SparkSession, destinations: Iterable[str], store: str) ->
                 raise ValueError(f"{name} is already a table, kept in {location}")
 
 
-def register_tables(spark: SparkSession, destinations: Iterable[str], store: str) -> None:
-    """Give each destination with rows in `store` its catalog table, with all columns stored so far."""
+def register_tables(spark: SparkSession, destinations: Iterable[str], store: str, written: T.StructType) -> None:
+    """Give each destination with rows in `store` its catalog table, with all columns `written` to it."""
+    columns = T.StructType([f for f in written if f.name != FOLDER])
     for name in sorted(set(destinations)):
-        rows = read_path_or_none(spark, _folder(store, name))
-        if rows is None:
-            continue
         table = catalog_name(name)
         if spark.catalog.tableExists(table):
             spark.catalog.refreshTable(table)
-            widen_table(spark, table, rows.schema)
-        else:
+            widen_table(spark, table, columns)
+        elif read_path_or_none(spark, _folder(store, name)) is not None:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.', 1)[0]}`")
             spark.catalog.createTable(table, path=_folder(store, name), source="parquet")
 
@@ -104,10 +103,11 @@ def store_windows(spark: SparkSession, change_log: DataFrame, routes: dict[str,
         if stored is not None:
             rows = rows.join(stored.where(F.col("start_lsn") >= F.lit(floor_lsn)).select(*STORE_KEY), list(STORE_KEY), "left_anti")
     stamped = (rows.select(*changes.columns).withColumn("ingested_at", F.lit(run_time).cast("timestamp"))
-               .withColumn(FOLDER, F.md5("destination_table")))
+               .withColumn(FOLDER, F.md5("destination_table"))
+               .hint("rebalance", F.col(FOLDER)))  # few files a run, with large tables split over tasks
     counts = [F.count_if(F.col("cdc_table_name") == p.cdc_table_name).alias(f"n{i}") for i, p in enumerate(planned)]
     got = append_path(stamped, store, [FOLDER], counts)
-    register_tables(spark, destinations, store)
+    register_tables(spark, destinations, store, stamped.schema)
     return {p.cdc_table_name: got.get(f"n{i}", 0) for i, p in enumerate(planned)}
 
 

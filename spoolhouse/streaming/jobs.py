@@ -77,7 +77,7 @@ def stream_capture(spark: SparkSession, source: tuple[str, str], registry: DataF
     query = (changes.writeStream.foreachBatch(_epoch_writer(store_path, [FOLDER]))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_done(query)
-    register_tables(spark, names, store_path)
+    register_tables(spark, names, store_path, changes.schema)
 
 
 def stored_changes(spark: SparkSession, store_path: str) -> DataFrame:
