@@ -187,7 +187,8 @@ def frequent_words(docs: DataFrame, n_words: int) -> list[str]:
     words = docs.select(F.explode(F.split(text, " ")).alias("word"))
     words = words.filter((F.col("word") != "") & (F.octet_length("word") <= LONGEST_WORD))
     top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(n_words)
-    return [r.word for r in top.collect()]
+    # Gathered in a task: a plain collect would send each partition's own top words to the driver.
+    return top.agg(F.collect_list("word")).first()[0]
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, n_words: int = 32768) -> DataFrame:
