@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from spoolhouse.functions.names import snake_case
 from spoolhouse.functions.timestamps import newest_value
+from spoolhouse.jobs.ingest import newest_reported
 from spoolhouse.jobs.registry import TableSpec, read_registry, validate
 from spoolhouse.operators.dedupe import latest_per_key
 from spoolhouse.operators.enrich import enrich_if_possible, size_pairs
@@ -130,15 +131,19 @@ def curate_registry(spark: SparkSession, registry: DataFrame,
                     landing: Callable[[TableSpec], DataFrame | None],
                     target: Callable[[TableSpec], str], lookups: Lookups | None,
                     refresh_table: str, source_name: str, run_time: dt.datetime,
-                    sync_sources=SYNC_SOURCES) -> list[CurateResult]:
+                    sync_sources=SYNC_SOURCES, ingest_report: DataFrame | None = None) -> list[CurateResult]:
     """Curate every registry table; missing landings are skipped; one refresh row at the end.
 
     Every row is validated (load type, and merge key against the landed columns)
-    before the first write.
+    before the first write. With an ingest report, each table is loaded from its newest reported
+    batch alone, even an empty one: a table emptied at its source is then emptied by an overwrite.
     """
     specs = read_registry(registry)
     validate(specs)
     landed = {s.destination_table: landing(s) for s in specs}
+    for name, batch in (newest_reported(ingest_report) if ingest_report is not None else {}).items():
+        if landed.get(name) is not None:
+            landed[name] = landed[name].where(F.col(BATCH) == F.lit(batch))
     keys = {}
     for s in specs:
         df = landed[s.destination_table]

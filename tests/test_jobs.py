@@ -216,3 +216,22 @@ def test_missing_source_cursor_is_an_error(spark):
 
     with pytest.raises(ValueError, match="cursor"):
         ingest_table(spark, spark.range(1), "nowhere", "ModifiedDT", dt.datetime.now(dt.timezone.utc))
+
+
+def test_table_emptied_at_its_source_is_emptied_by_an_overwrite(spark):
+    from spoolhouse.jobs.ingest import ingest_registry
+
+    ws = new_workspace(spark, "emptied")
+    registry = spark.createDataFrame(
+        [("Jobs", "jobs", "overwrite", None, None), ("Jobs", "jobs_kept", "merge", None, "Id")],
+        "source_table string, destination_table string, load_type string, incremental_column string, key_column string")
+    report, log = ws.table("ingest_report"), ws.table("refresh_log")
+    sizes = []
+    for day, rows in enumerate(([(1, "a"), (2, "b")], [(2, "c"), (3, "d"), (None, "e")], []), 1):
+        source, at = spark.createDataFrame(rows, "Id long, Name string"), dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+        ingest_registry(spark, registry, {"Jobs": lambda: source}, lambda s: ws.table(s.landing_table), at, report)
+        K.curate_registry(spark, registry, lambda s: spark.table(ws.table(s.landing_table)),
+                          lambda s: ws.table(s.destination_table), None, log, "test", at, ingest_report=spark.table(report))
+        sizes.append((spark.table(ws.table("jobs")).count(), spark.table(ws.table("jobs_kept")).count()))
+    assert sizes == [(2, 2), (3, 3), (0, 3)]
+    assert spark.table(report).count() == 6 and spark.table(log).count() == 3
