@@ -80,41 +80,37 @@ def replicate(changes: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def scd2_history(changes: DataFrame, key: str, values: Sequence[str], valid_from: str = "valid_from",
-                 chunk_bytes: int = 6, hot_chunk_bytes: int = 8, hot_key_changes: int = 100_000) -> DataFrame:
+                 chunk_bytes: int = 6) -> DataFrame:
     """One version per insert or update: valid from its commit time until the key's next change.
 
-    `changes` holds distinct operation 1/2/4 changes with a `valid_from` column.
+    `changes` holds operation 1/2/4 changes with a `valid_from` column; exact repeats count once.
     Output: key, version, values, valid_from, valid_to, is_current, ended_by_delete.
 
-    Chunks are position prefixes of `chunk_bytes` bytes; keys with more than
-    `hot_key_changes` changes use `hot_chunk_bytes`-byte prefixes, so their rows
-    spread over more window partitions. Any per-key prefix length gives the same
-    result, because chunks of one key are ordered like the positions inside them.
+    Rows are partitioned once, by key and by chunk (the first `chunk_bytes` bytes of the position);
+    the distinct, the windows, the chunk totals and the final join all use that partitioning. Any
+    prefix length gives the same result, since a key's chunks are ordered like their positions.
     """
     order = [F.col(c) for c in ORDER]
-    hot = (changes.groupBy(_q(key).alias("__hot_key")).agg(F.count(F.lit(1)).alias("__n"))
-           .where(F.col("__n") > hot_key_changes).select("__hot_key", F.lit(True).alias("__hot")))
-    c = changes.join(hot, changes[key].eqNullSafe(hot["__hot_key"]), "left").drop("__hot_key")
-    length = F.when(F.col("__hot"), F.lit(hot_chunk_bytes)).otherwise(F.lit(chunk_bytes))
-    c = c.withColumn("__chunk", F.substring("start_lsn", F.lit(1), length)).drop("__hot")
-    within = Window.partitionBy(_q(key), "__chunk").orderBy(*order)
+    # Neither column is ever NULL, so NULL keys form one group in the join as they do in the windows.
+    c = changes.select("*", F.struct(_q(key)).alias("__key"),
+                       F.coalesce(F.substring("start_lsn", 1, chunk_bytes), F.lit(b"")).alias("__chunk"))
+    c = distinct = c.repartition("__key", "__chunk").distinct()
+    within = Window.partitionBy("__key", "__chunk").orderBy(*order)
     c = (c.withColumn("__next_from", F.lead(valid_from).over(within))
           .withColumn("__next_op", F.lead("operation").over(within))
           .withColumn("__has_next", F.lead(F.lit(True)).over(within).isNotNull())
           .withColumn("__versions_before",
                       F.sum(F.when(F.col("operation") != DELETE, 1).otherwise(0)).over(
                           within.rowsBetween(Window.unboundedPreceding, 0))))
-    chunks = c.groupBy(_q(key), "__chunk").agg(
+    chunks = distinct.groupBy("__key", "__chunk").agg(
         F.min(F.struct(*order, F.col(valid_from).alias("vf"))).alias("__first"),
         F.sum(F.when(F.col("operation") != DELETE, 1).otherwise(0)).alias("__n"))
-    across = Window.partitionBy(_q(key)).orderBy("__chunk")
+    across = Window.partitionBy("__key").orderBy("__chunk")
     chunks = chunks.select(
-        _q(key), "__chunk",
+        "__key", "__chunk",
         F.lead("__first").over(across).alias("__next_chunk_first"),
         (F.sum("__n").over(across.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__n")).alias("__offset"))
-    chunks = chunks.withColumnRenamed(key, "__key").withColumnRenamed("__chunk", "__chunk_of")
-    # NULL keys form one group, as they do in the windows above.
-    j = c.join(chunks, c[key].eqNullSafe(chunks["__key"]) & (c["__chunk"] == chunks["__chunk_of"]), "inner")
+    j = c.join(chunks, ["__key", "__chunk"])
     has_next = F.col("__has_next") | F.col("__next_chunk_first").isNotNull()
     next_op = F.when(F.col("__has_next"), F.col("__next_op")).otherwise(F.col("__next_chunk_first.operation"))
     next_from = F.when(F.col("__has_next"), F.col("__next_from")).otherwise(F.col("__next_chunk_first.vf"))

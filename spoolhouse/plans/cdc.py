@@ -17,7 +17,7 @@ from spoolhouse.functions.sketches import approx_distinct
 from spoolhouse.functions.timestamps import hour_of, seconds_between, utc_date, utc_text, newest_value
 from spoolhouse.operators import cdc as C
 from spoolhouse.operators import history as H
-from spoolhouse.operators.dedupe import distinct_changes, latest_per_key
+from spoolhouse.operators.dedupe import CHANGE_KEY, distinct_changes, latest_per_key
 from spoolhouse.plans.inputs import Tables
 from spoolhouse.plans.sqlparts import (
     CAPTURED_SQL, COLUMN_LISTS_SQL, CURRENT_BOOKMARKS_SQL, DISTINCT_CHANGES_SQL, INSTANCES_SQL, NO_BOOKMARKS_SQL,
@@ -198,18 +198,18 @@ def cdc_heavy_hitters(spark: SparkSession, tables_dir: str, min_share: float = 0
 
 
 def cdc_export_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact repeats and disagreeing position groups per instance in the exported log."""
-    log = Tables(spark, tables_dir).change_log
-    groups = log.groupBy(*[_q(c) for c in log.columns]).agg(F.count(F.lit(1)).alias("__n"))
-    per_key = groups.groupBy("capture_instance", "start_lsn", "seqval", "operation").agg(
-        F.count(F.lit(1)).alias("__versions"))
-    conflicts = per_key.groupBy("capture_instance").agg(
+    """Exact repeats and disagreeing position groups per instance in the exported log.
+
+    Rows are partitioned once by their change key, which serves both the grouping of whole rows
+    and that of positions; only one row per instance and task is shuffled after that.
+    """
+    log = Tables(spark, tables_dir).change_log.where(F.col("capture_instance").isNotNull())
+    groups = log.repartition(*CHANGE_KEY).groupBy(*[_q(c) for c in log.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    per_key = groups.groupBy(*CHANGE_KEY).agg(F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__versions"))
+    return per_key.groupBy("capture_instance").agg(
+        F.sum("__n").alias("rows"), F.sum("__versions").alias("distinct_rows"),
+        (F.sum("__n") - F.sum("__versions")).alias("repeated"),
         F.count(F.when(F.col("__versions") > 1, 1)).alias("conflicting"))
-    sizes = groups.groupBy("capture_instance").agg(
-        F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    return sizes.join(conflicts, "capture_instance").select(
-        "capture_instance", "rows", "distinct_rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("repeated"), "conflicting")
 
 
 def cdc_transaction_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,7 +337,8 @@ def cdc_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versioned Parts history: one version per insert or update, valid until the next change."""
     t = Tables(spark, tables_dir)
     times = t.lsn_time_mapping.select("start_lsn", F.col("tran_end_time").alias("valid_from"))
-    ch = _parts_changes(spark, tables_dir).join(times, "start_lsn", "left")
+    log = t.change_log.where((F.col("capture_instance") == PARTS_INSTANCE) & F.col("operation").isin(*C.ROW_CHANGES))
+    ch = log.select("start_lsn", "seqval", "operation", "Id", *PARTS_VALUES).join(times, "start_lsn", "left")
     return H.scd2_history(ch, "Id", list(PARTS_VALUES))
 
 

@@ -102,9 +102,8 @@ def test_scd2_chunk_stitching_matches_brute_force(spark, entries):
     rows = [(k, p, n, op, T0 + dt.timedelta(minutes=p)) for n, (k, p, op) in enumerate(entries)]
     df = spark.createDataFrame([(k, lsn(p * 300), lsn(s), op, "v", vf) for k, p, s, op, vf in rows],
                                "Id long, start_lsn binary, seqval binary, operation int, Status string, valid_from timestamp")
-    # Nine-byte chunks split every 256 positions, so most keys span several chunks; keys with
-    # more than three changes count as hot and get whole-position chunks.
-    out = H.scd2_history(df, "Id", ["Status"], chunk_bytes=9, hot_chunk_bytes=10, hot_key_changes=3)
+    # Nine-byte chunks split every 256 positions, so most keys span several chunks. Repeats count once.
+    out = H.scd2_history(df.union(df), "Id", ["Status"], chunk_bytes=9)
     got = sorted(((r["Id"], r["version"], r["valid_from"], r["valid_to"], r["is_current"], r["ended_by_delete"])
                   for r in out.collect()), key=str)
     assert got == _brute_scd2(rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from spoolhouse.plans import cdc, enrichment, landing, names
@@ -49,3 +51,14 @@ def test_newest_per_key_aggregates_partially(spark, sf001):
     text = plan(landing.latest_landed_per_key(spark, sf001))
     assert "Window" not in text.split("== Physical Plan ==")[-1].split("\n\n")[0]
     assert "partial_max" in text
+
+
+@pytest.mark.parametrize("query", [cdc.cdc_scd2_history, cdc.cdc_export_duplicates, landing.landing_batch_report],
+                         ids=lambda q: q.__name__)
+def test_whole_rows_are_shuffled_once(spark, sf001, query):
+    found = query(spark, sf001)
+    found.collect()
+    text = plan(found)
+    ran = set(re.findall(r"\((\d+)\)", text.split("== Initial Plan ==")[0]))
+    shuffles = re.findall(r"^\((\d+)\) Exchange *\nInput \[\d+\]: \[(.*)\]", text, re.M)
+    assert sum(number in ran and "Status#" in columns for number, columns in shuffles) == 1
