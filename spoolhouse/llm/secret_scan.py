@@ -45,8 +45,18 @@ _RANK = {w: math.log2(i + 2) for i, w in enumerate(COMMON_WORDS)}
 _LONGEST = max(map(len, COMMON_WORDS))
 
 
+#: Alphabets of brute-force spans, with their sizes: a span is priced by the least one that has all its signs.
+_LOWER, _UPPER, _DIGITS = map(frozenset, ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"))
+_ASCII = frozenset(map(chr, range(128)))
+ALPHABETS = tuple((signs, math.log2(len(signs))) for signs in (
+    _DIGITS, _LOWER, _UPPER, _LOWER | _DIGITS, _UPPER | _DIGITS, _LOWER | _UPPER, _LOWER | _UPPER | _DIGITS)) + ((_ASCII, math.log2(95)),)
+OTHER_BITS = 10.0
+#: Random values of 8 letters and digits take 40 bits or more in 98% of cases; placeholders take less than 39.5.
+LEAST_BITS = 39.5
+
+
 def _char_bits(c: str) -> float:
-    return math.log2(10 if c.isdigit() else 26 if c.isalpha() and c.isascii() else 33 if c.isascii() else 1000)
+    return next((bits for signs, bits in ALPHABETS if c in signs), OTHER_BITS)
 
 
 def guess_bits(value: str) -> float:
@@ -56,15 +66,17 @@ def guess_bits(value: str) -> float:
     """
     n, low = len(value), value.lower()
     best = [0.0] + [math.inf] * n
-    brute = [math.inf] * (n + 1)  # the same, for cuts that end in a brute-force span
+    brute = [math.inf] * (len(ALPHABETS) + 1)  # the same, for cuts that end in a brute-force span of each alphabet
     run_end = walk_end = 0
 
     def reach(end: int, bits: float) -> None:
         best[end] = min(best[end], bits + SEGMENT_BITS)
 
     for i in range(n):
-        brute[i + 1] = min(brute[i], best[i] + SEGMENT_BITS) + _char_bits(value[i])
-        best[i + 1] = min(best[i + 1], brute[i + 1])
+        for k, (signs, bits) in enumerate(ALPHABETS):
+            brute[k] = min(brute[k], best[i] + SEGMENT_BITS) + bits if value[i] in signs else math.inf
+        brute[-1] = min(brute[-1], best[i] + SEGMENT_BITS) + OTHER_BITS
+        best[i + 1] = min(best[i + 1], *brute)
         for j in range(i + 3, min(n, i + _LONGEST) + 1):
             if low[i:j] in _RANK:
                 reach(j, best[i] + _RANK[low[i:j]] + (low[i:j] != value[i:j]))
@@ -88,7 +100,7 @@ def guess_bits(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str | None, least_bits: float = 40.0) -> list[tuple[str, int, int]]:
+def find_secrets(text: str | None, least_bits: float = LEAST_BITS) -> list[tuple[str, int, int]]:
     """All spans (kind, start, end) of a text, by start, then kind; offsets count code points.
 
     `assign`, `access` and `hex` are the matches of the fixed patterns. `guess` is a value in a
@@ -118,7 +130,7 @@ def _joined(spans: list[tuple[str, int, int]]) -> str:
     return ",".join(f"{k}:{a}:{z}" for k, a, z in spans)
 
 
-def scan(docs: DataFrame, least_bits: float = 40.0) -> DataFrame:
+def scan(docs: DataFrame, least_bits: float = LEAST_BITS) -> DataFrame:
     """Per document: doc_id, counts of the fixed kinds, digest of their spans, all spans.
 
     A null or empty text has no spans. Null and repeated ids keep their rows.
@@ -137,7 +149,7 @@ def scan(docs: DataFrame, least_bits: float = 40.0) -> DataFrame:
         apply, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
 
-def redact(text: str | None, mark: str = "[removed]", least_bits: float = 40.0) -> str | None:
+def redact(text: str | None, mark: str = "[removed]", least_bits: float = LEAST_BITS) -> str | None:
     """The text with every secret replaced by `mark`; overlapping spans give one mark."""
     spans = find_secrets(text, least_bits)
     if not spans:
@@ -150,7 +162,7 @@ def redact(text: str | None, mark: str = "[removed]", least_bits: float = 40.0)
     return "".join(out) + text[at:]
 
 
-def redact_documents(docs: DataFrame, least_bits: float = 40.0) -> DataFrame:
+def redact_documents(docs: DataFrame, least_bits: float = LEAST_BITS) -> DataFrame:
     """`docs` with the secrets in its text column replaced; all other columns stay."""
     at = docs.columns.index("text")
 
