@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,7 +43,8 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[1
 DATE_BITS, SEGMENT_BITS = math.log2(365 * 100), 2.0
 _WALKS = tuple(r for row in KEY_ROWS for r in (row, row[::-1]))
 _RANK = {w: math.log2(i + 2) for i, w in enumerate(COMMON_WORDS)}
-_LONGEST = max(map(len, COMMON_WORDS))
+_LONGEST = 24
+WORD = re.compile(rf"\b[^\W\d_]{{3,{_LONGEST}}}\b")
 
 
 #: Alphabets of brute-force spans, with their sizes: a span is priced by the least one that has all its signs.
@@ -59,9 +61,37 @@ def _char_bits(c: str) -> float:
     return next((bits for signs, bits in ALPHABETS if c in signs), OTHER_BITS)
 
 
-def guess_bits(value: str) -> float:
+def known_words(docs: DataFrame, least_docs: int = 10, most_words: int = 50_000) -> dict[str, float]:
+    """The bits of COMMON_WORDS and of the words that most documents have, by rank.
+
+    Words in fewer than `least_docs` documents don't count, nor do values named as credentials,
+    so a secret that many copies of a text have stays unknown.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+
+        seen: Counter[str] = Counter()
+        for b in batches:
+            for t in b.column(0):
+                text = (t.as_py() or "").lower()
+                if any(w in text for w in CONTEXT_WORDS):
+                    text = CONTEXT.sub(" ", ASSIGN.sub(" ", text))
+                seen.update(set(WORD.findall(text)))
+                if len(seen) > 300_000:
+                    yield rows()
+                    seen.clear()
+        yield rows()
+
+    found = (docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+             .filter(F.col("n") >= least_docs).orderBy(F.desc("n"), "word").limit(most_words).collect())
+    return {w: math.log2(i + 2) for i, w in enumerate(dict.fromkeys([*COMMON_WORDS, *(r.word for r in found)]))}
+
+
+def guess_bits(value: str, words: dict[str, float] = _RANK) -> float:
     """Base-2 logarithm of the guesses that the cheapest segmentation of `value` takes.
 
+    `words` has the bits of each known word.
     Time is proportional to the length: words are short, and a repeat or walk is a whole run.
     """
     n, low = len(value), value.lower()
@@ -78,8 +108,8 @@ def guess_bits(value: str) -> float:
         brute[-1] = min(brute[-1], best[i] + SEGMENT_BITS) + OTHER_BITS
         best[i + 1] = min(best[i + 1], *brute)
         for j in range(i + 3, min(n, i + _LONGEST) + 1):
-            if low[i:j] in _RANK:
-                reach(j, best[i] + _RANK[low[i:j]] + (low[i:j] != value[i:j]))
+            if low[i:j] in words:
+                reach(j, best[i] + words[low[i:j]] + (low[i:j] != value[i:j]))
         if value[i].isdigit() and (m := DATE.match(value, i)):
             reach(m.end(), best[i] + DATE_BITS)
         if i >= run_end:
@@ -100,7 +130,7 @@ def guess_bits(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str | None, least_bits: float = LEAST_BITS) -> list[tuple[str, int, int]]:
+def find_secrets(text: str | None, least_bits: float = LEAST_BITS, words: dict[str, float] = _RANK) -> list[tuple[str, int, int]]:
     """All spans (kind, start, end) of a text, by start, then kind; offsets count code points.
 
     `assign`, `access` and `hex` are the matches of the fixed patterns. `guess` is a value in a
@@ -121,7 +151,7 @@ def find_secrets(text: str | None, least_bits: float = LEAST_BITS) -> list[tuple
             while end > start and text[end - 1] in ".,;:!?)]}":
                 end -= 1
             if (end - start >= 6 and not any(a < end and start < z for _, a, z in base)
-                    and guess_bits(text[start:end]) >= least_bits):
+                    and guess_bits(text[start:end], words) >= least_bits):
                 spans.append(("guess", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
@@ -135,9 +165,11 @@ def scan(docs: DataFrame, least_bits: float = LEAST_BITS) -> DataFrame:
 
     A null or empty text has no spans. Null and repeated ids keep their rows.
     """
+    words = docs.sparkSession.sparkContext.broadcast(known_words(docs))
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [find_secrets(t.as_py(), least_bits) for t in b.column(1)]
+            found = [find_secrets(t.as_py(), least_bits, words.value) for t in b.column(1)]
             base = [[s for s in spans if s[0] != "guess"] for spans in found]
             counts = [pa.array([sum(s[0] == k for s in spans) for spans in base], pa.int64()) for k in KINDS[:3]]
             digests = [hashlib.sha256(_joined(spans).encode()).hexdigest() for spans in base]
@@ -149,9 +181,9 @@ def scan(docs: DataFrame, least_bits: float = LEAST_BITS) -> DataFrame:
         apply, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
 
-def redact(text: str | None, mark: str = "[removed]", least_bits: float = LEAST_BITS) -> str | None:
+def redact(text: str | None, mark: str = "[removed]", least_bits: float = LEAST_BITS, words: dict[str, float] = _RANK) -> str | None:
     """The text with every secret replaced by `mark`; overlapping spans give one mark."""
-    spans = find_secrets(text, least_bits)
+    spans = find_secrets(text, least_bits, words)
     if not spans:
         return text
     out, at = [], 0
@@ -165,10 +197,11 @@ def redact(text: str | None, mark: str = "[removed]", least_bits: float = LEAST_
 def redact_documents(docs: DataFrame, least_bits: float = LEAST_BITS) -> DataFrame:
     """`docs` with the secrets in its text column replaced; all other columns stay."""
     at = docs.columns.index("text")
+    words = docs.sparkSession.sparkContext.broadcast(known_words(docs))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = pa.array((redact(t.as_py(), least_bits=least_bits) for t in b.column(at)), b.schema.field(at).type)
+            texts = pa.array((redact(t.as_py(), least_bits=least_bits, words=words.value) for t in b.column(at)), b.schema.field(at).type)
             yield b.set_column(at, b.schema.field(at), texts)
 
     return docs.mapInArrow(apply, T.StructType(docs.schema.fields))
