@@ -21,16 +21,21 @@ def set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and texts without a letter.
+    """Drop documents that are in none of the languages that the labelled documents have.
 
-    The model learns from the documents that have a `lang`; if none has, all with a letter stay.
+    These are null texts, texts without a letter, and texts whose n-grams are far less likely
+    than those of labelled documents: other scripts and languages, and letter junk. The model
+    learns from the documents that have a `lang`, and a third of them, held out, sets the
+    limit; if none has, all with a letter stay.
     """
-    model = langid.train(docs)
+    parts = langid.held_out(docs.select("doc_id", "text", "lang"))
+    model = langid.train(parts.filter("NOT held_out"))
     if not model["langs"]:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    own, back = set_aside(docs, "lang_pred", "score")
-    known = langid.predict(own, model).filter(F.col("lang_pred") != langid.UNKNOWN)
-    return known.drop("lang_pred", "score").withColumnsRenamed(back).select(*docs.columns)
+    least = langid.least_fit(parts.filter("held_out"), model)
+    own, back = set_aside(docs, "_fit")
+    known = langid.fits(own, model).filter((F.col("_fit") > float("-inf")) & (F.col("_fit") >= least))
+    return known.drop("_fit").withColumnsRenamed(back).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

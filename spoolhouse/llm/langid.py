@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 15
 UNKNOWN = "und"
+DIGIT = re.compile(r"\d")
 
 
 def gram_buckets(texts: list[str], orders=ORDERS, buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
@@ -86,10 +88,13 @@ def has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
-def score_texts(texts: list[str | None], model: dict) -> tuple[list[str], np.ndarray]:
-    """The likeliest language of each text and its posterior probability."""
+def score_texts(texts: list[str | None], model: dict) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The likeliest language of each text, its posterior probability, and how well the text fits it.
+
+    The fit is the mean log-probability of the text's n-grams, the end marks included.
+    """
     langs, matrix = model["langs"], model["matrix"]
-    names, best = [UNKNOWN] * len(texts), np.zeros(len(texts))
+    names, best, fit = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), -np.inf)
     known = [i for i, t in enumerate(texts) if langs and t and has_letter(t)]
     own = [texts[i] for i in known]
     for part in _parts(own):
@@ -98,9 +103,11 @@ def score_texts(texts: list[str | None], model: dict) -> tuple[list[str], np.nda
         for k, row in enumerate(matrix):
             total[:, k] = np.add.reduceat(row[grams].sum(0), starts, dtype=np.float64) + model["prior"][k]
         odds = np.exp(total - total.max(1, keepdims=True))
-        for i, k, p in zip(known[part], total.argmax(1), odds.max(1) / odds.sum(1)):
-            names[i], best[i] = langs[k], p
-    return names, best
+        sizes = np.diff(np.append(starts, grams.shape[1])) * len(grams)
+        means = (total - model["prior"]).max(1) / sizes
+        for i, k, p, mean in zip(known[part], total.argmax(1), odds.max(1) / odds.sum(1), means):
+            names[i], best[i], fit[i] = langs[k], p, mean
+    return names, best, fit
 
 
 def predict(docs: DataFrame, model: dict) -> DataFrame:
@@ -114,7 +121,7 @@ def predict(docs: DataFrame, model: dict) -> DataFrame:
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            names, best = score_texts(b.column("text").to_pylist(), shared.value)
+            names, best, _ = score_texts(b.column("text").to_pylist(), shared.value)
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(names, pa.string()), pa.array(best)],
                                              [*b.schema.names, "lang_pred", "score"])
 
@@ -122,6 +129,36 @@ def predict(docs: DataFrame, model: dict) -> DataFrame:
     return docs.mapInArrow(apply, T.StructType(docs.schema.fields + added))
 
 
+def fits(docs: DataFrame, model: dict) -> DataFrame:
+    """`docs` with _fit added: how well each text fits its likeliest language, with an allowance for short texts.
+
+    The mean over few n-grams strays further, by about 3 / sqrt(characters). Words with a digit
+    (numbers, addresses, keys) are in no language and don't count; a text of such words only has 0.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            texts = b.column("text").to_pylist()
+            words = [" ".join(w for w in (t or "").split() if not DIGIT.search(w)) for t in texts]
+            fit = score_texts(words, shared.value)[2] + 3 / np.sqrt([max(len(t), 1) for t in words])
+            fit[[bool(t) and has_letter(t) and not has_letter(w) for t, w in zip(texts, words)]] = 0
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(fit)], [*b.schema.names, "_fit"])
+
+    return docs.mapInArrow(apply, T.StructType([*docs.schema.fields, T.StructField("_fit", T.DoubleType())]))
+
+
+def least_fit(labelled: DataFrame, model: dict) -> float:
+    """The fit below which a text is in none of the model's languages.
+
+    It lies as far below the worst hundredth of `labelled`, which the model must not have
+    learned from, as that lies below the median, and at least 1 below. Without rows all texts fit.
+    """
+    rows = fits(labelled.select("text", "lang").dropna(), model).filter(F.col("_fit") > -math.inf)
+    cuts = rows.agg(F.percentile_approx("_fit", [0.01, 0.5], 10000)).first()[0]
+    return cuts[0] - max(cuts[1] - cuts[0], 1.0) if cuts else -math.inf
+
+
 def held_out(docs: DataFrame) -> DataFrame:
     """`docs` with held_out: true for the third whose crc32 of the id leaves remainder 1."""
     rest = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
