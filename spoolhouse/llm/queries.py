@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spoolhouse.llm import bm25, langid, lexicon, neardup, packing, repeats, secret_scan, simhash, tokenstore
+from spoolhouse.llm import bm25, langid, lexicon, neardup, packing, passages, repeats, resampling, secret_scan, simhash, tokenstore
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
@@ -74,3 +74,13 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in each document."""
     return secret_scan.scan(documents(spark, tables_dir))
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight by the words of the benchmark texts, and the rank of the tenth that is drawn by it."""
+    return resampling.importance_ranks(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def repeated_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document without the 13-word sequences that one with a smaller id has."""
+    return passages.removal_report(documents(spark, tables_dir))

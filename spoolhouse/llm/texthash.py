@@ -92,3 +92,27 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z as a-z."""
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, piece: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, document) of each word, as `word_spans` cuts them, a piece of the bytes at a time.
+
+    Memory beyond the result depends on `piece` and the longest word, not on the longest text.
+    """
+    hashes, docs, a = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    while a < len(data):
+        z = a + piece
+        while z < len(data):
+            ahead = data[z:z + piece]
+            gap = (ahead == 32) | ((ahead >= 9) & (ahead <= 13))
+            if gap.any():
+                z += int(gap.argmax())
+                break
+            z += len(ahead)
+        part = data[a:z]
+        inner = offsets[np.searchsorted(offsets, a, "right"):np.searchsorted(offsets, a + len(part))]
+        start, end, _ = word_spans(part, np.concatenate([[0], inner - a, [len(part)]]))
+        hashes.append(span_hashes(prefix_sums(part), start, end))
+        docs.append(np.searchsorted(offsets, start + a, "right") - 1)
+        a = z
+    return np.concatenate(hashes), np.concatenate(docs)
