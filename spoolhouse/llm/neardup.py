@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spoolhouse.llm.components import components
 from spoolhouse.llm.runs import key_runs
 from spoolhouse.llm.storage import stored
-from spoolhouse.llm.texthash import lower_ascii, mix, prefix_sums, span_hashes, text_batches, word_spans
+from spoolhouse.llm.texthash import lower_ascii, mix, text_batches, word_hashes
 
 #: 32 bands of 4 samples miss a pair of similarity 0.8 with a chance of 5e-8.
 BANDS, ROWS = 32, 4
@@ -44,13 +44,11 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray
     `words` words has one shingle, all of it.
     """
     for first, _, data, offsets in text_batches(column):
-        data = lower_ascii(data)
-        start, end, doc = word_spans(data, offsets)
-        if not len(start):
+        hashes, doc = word_hashes(lower_ascii(data), offsets)
+        if not len(hashes):
             continue
-        hashes = span_hashes(prefix_sums(data), start, end)
         grams, factor = np.zeros(len(hashes), np.uint64), np.uint64(0xD6E8FEB86659FD93)
-        for i in range(words):
+        for i in range(min(words, len(hashes))):
             grams[:len(hashes) - i] = grams[:len(hashes) - i] * factor + hashes[i:]
         grams = mix(grams)
         edges = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
