@@ -102,12 +102,23 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows.first()["data_type"]
 
 
+#: Folders that this process wrote when it replaced a table, oldest first, by their common beginning.
+_written: dict[str, list[str]] = {}
+KEPT_VERSIONS = 4
+
+
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def replace_table(df: DataFrame, name: str) -> int:
     """Replace a table's rows with a result that may read the table itself.
 
     The result is written once, to a fresh folder beside the table's, and only then does the
     table point there: until that switch, and after any failure before it, readers see all old
-    rows. The old folder stays, for readers that still use it. One writer per table is assumed.
+    rows. One writer per table is assumed. Of the folders that this process wrote for the table,
+    the newest KEPT_VERSIONS stay for readers that still use them; older ones are removed.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(name):
@@ -119,11 +130,16 @@ def replace_table(df: DataFrame, name: str) -> int:
         *[(F.col(f"`{by_lower[f.name.lower()]}`") if f.name.lower() in by_lower else F.lit(None)).cast(f.dataType).alias(f.name)
           for f in stored.fields],
         *[F.col(f"`{c}`") for c in df.columns if c.lower() not in known])
-    folder = f"{table_location(spark, name).rstrip('/')}__{uuid.uuid4().hex[:12]}"
+    location = table_location(spark, name).rstrip("/")
+    folder = f"{location.rpartition('/')[0]}/{name.rpartition('.')[2].strip('`')}__{uuid.uuid4().hex[:12]}"
     data, obs = _observed(aligned)
     data.write.parquet(folder)
     widen_table(spark, name, df.schema, stored)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
     # Cached file listings of the old rows must not be reused.
     spark.catalog.refreshTable(name)
+    versions = _written.setdefault(folder.rpartition("__")[0], [])
+    versions.append(folder)
+    while len(versions) > KEPT_VERSIONS:
+        _remove_folder(spark, versions.pop(0))
     return _rows(obs)

@@ -9,7 +9,7 @@ from spoolhouse.plans import cdc, enrichment, landing, loads, streams, tracking
 from spoolhouse.plans.sql import ORACLES
 
 QUERIES = {name: fn for mod in (enrichment, landing, cdc, loads, streams, tracking)
-           for name, fn in vars(mod).items() if name in ORACLES and callable(fn)}
+           for name, fn in vars(mod).items() if name in ORACLES and getattr(fn, "__module__", None) == mod.__name__}
 
 
 def test_every_reference_has_a_query():
