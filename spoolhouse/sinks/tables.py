@@ -102,14 +102,35 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows.first()["data_type"]
 
 
-#: Folders that this process wrote when it replaced a table, oldest first, by their common beginning.
+#: Folders that this process wrote for later versions of a table or of a part of it, oldest first.
 _written: dict[str, list[str]] = {}
 KEPT_VERSIONS = 4
 
 
-def _remove_folder(spark: SparkSession, folder: str) -> None:
+def _file_system(spark: SparkSession, folder: str):
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders in a folder."""
+    path, files = _file_system(spark, folder)
+    return [f.getPath().getName() for f in files.listStatus(path) if f.isDirectory()]
+
+
+def keep_newest(spark: SparkSession, versions_of: str, folder: str) -> None:
+    """Note a folder that this process wrote as the newest version of something; remove versions beyond KEPT_VERSIONS."""
+    versions = _written.setdefault(versions_of, [])
+    versions.append(folder)
+    while len(versions) > KEPT_VERSIONS:
+        path, files = _file_system(spark, versions.pop(0))
+        files.delete(path, True)
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder beside a table's, named after the table."""
+    beside = table_location(spark, name).rstrip("/").rpartition("/")[0]
+    return f"{beside}/{name.rpartition('.')[2].strip('`')}__{uuid.uuid4().hex[:12]}"
 
 
 def replace_table(df: DataFrame, name: str) -> int:
@@ -130,16 +151,12 @@ def replace_table(df: DataFrame, name: str) -> int:
         *[(F.col(f"`{by_lower[f.name.lower()]}`") if f.name.lower() in by_lower else F.lit(None)).cast(f.dataType).alias(f.name)
           for f in stored.fields],
         *[F.col(f"`{c}`") for c in df.columns if c.lower() not in known])
-    location = table_location(spark, name).rstrip("/")
-    folder = f"{location.rpartition('/')[0]}/{name.rpartition('.')[2].strip('`')}__{uuid.uuid4().hex[:12]}"
+    folder = fresh_folder(spark, name)
     data, obs = _observed(aligned)
     data.write.parquet(folder)
     widen_table(spark, name, df.schema, stored)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
     # Cached file listings of the old rows must not be reused.
     spark.catalog.refreshTable(name)
-    versions = _written.setdefault(folder.rpartition("__")[0], [])
-    versions.append(folder)
-    while len(versions) > KEPT_VERSIONS:
-        _remove_folder(spark, versions.pop(0))
+    keep_newest(spark, folder.rpartition("__")[0], folder)
     return _rows(obs)
