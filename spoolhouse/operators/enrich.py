@@ -8,7 +8,7 @@ from keyword rules on the material text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +24,10 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def size_pairs(pipe_sizes: DataFrame, od: str = "od_in", label: str = "nps") -> DataFrame:
-    """Distinct (od_in, nps_numeric) pairs; NULLs are kept and count as equal."""
-    return pipe_sizes.select(_q(od).alias("od_in"), parse_size(_q(label)).alias("nps_numeric")).distinct()
+def size_pairs(pipe_sizes: DataFrame, od: str = "od_in", label: str = "nps",
+               parse: Callable[[Column], Column] = parse_size) -> DataFrame:
+    """Distinct (od_in, nps_numeric) pairs; NULLs are kept and count as equal. `parse` reads the labels."""
+    return pipe_sizes.select(_q(od).alias("od_in"), parse(_q(label)).alias("nps_numeric")).distinct()
 
 
 def attach_size(df: DataFrame, pairs: DataFrame, diameter: str) -> DataFrame:

@@ -20,16 +20,19 @@ from spoolhouse.jobs.ingest import high_water_mark as mark_of, ingest_table, res
 from spoolhouse.jobs.registry import TableSpec, read_registry
 from spoolhouse.operators.dedupe import latest_per_key
 from spoolhouse.operators.enrich import enrich_if_possible, size_pairs
-from spoolhouse.operators.merge import ACTION, DELETED, INSERTED, UNTOUCHED, UPDATED, merge, merge_with_actions
+from spoolhouse.operators.merge import ACTION, DELETED, INSERTED, UNTOUCHED, UPDATED, merge_with_actions
 from spoolhouse.operators.normalize import normalize, stamp
 from spoolhouse.plans.cdc import registry as cdc_registry
 from spoolhouse.plans.inputs import Tables
 from spoolhouse.plans.sqlparts import (
     NORMALIZED_JOBS_SQL, normalized_landing_sql, REGISTRY_SQL, curated_parts_sql, latest_per_id_sql)
 from spoolhouse.session import new_workspace
-from spoolhouse.sinks.tables import overwrite_table, replace_table
+from spoolhouse.sinks.ranges import create_ranges, merge_ranges, read_ranges
+from spoolhouse.sinks.tables import replace_table
 
 RUN_TIME = dt.datetime(2026, 4, 6, 6, 0, tzinfo=dt.timezone.utc)
+#: Consecutive part ids that a merge rewrites together.
+PARTS_PER_RANGE = 1 << 17
 PARTS = TableSpec("Parts", "parts", "merge", "ModifiedDT", "Id")
 # Source name recorded in the refresh log of a curation run.
 REFRESH_SOURCE = "operations_db"
@@ -129,9 +132,9 @@ def _merge_newest(spark: SparkSession, tables_dir: str, delete_missing: bool, la
     ws = new_workspace(spark, label)
     target = ws.table("parts")
     earlier, latest = _earlier_and_newest(t)
-    overwrite_table(earlier, target)
-    replace_table(merge(spark.table(target), latest, ["id"], delete_missing), target)
-    return spark.table(target)
+    create_ranges(earlier, target, "id", PARTS_PER_RANGE)
+    merge_ranges(latest, target, delete_missing)
+    return read_ranges(spark, target)
 
 
 def merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from spoolhouse.plans import landing as L
 from spoolhouse.plans import loads as D
 from spoolhouse.plans import streams as S
 from spoolhouse.plans import tracking as K
+from spoolhouse.plans import upkeep as U
 
 ORACLES: dict[str, str] = {
     "parse_size_labels": E.PARSED_SIZE_LABELS_SQL,
@@ -70,6 +71,11 @@ ORACLES: dict[str, str] = {
     "cdc_capture_latency": K.CAPTURE_DELAYS_SQL,
     "fdi_status_flow": K.STATUS_FLOW_SQL,
     "job_fdi_history": K.JOB_WORKLOAD_WEEKS_SQL,
+    "cdc_apply_daily": U.DAILY_LOADS_SQL,
+    "fdi_restate_sizes": U.RESTATED_JOBS_SQL,
+    "nearest_pipe_size": U.NEAREST_SIZES_SQL,
+    "part_status_times": U.STATUS_TIMES_SQL,
+    "parts_history_with_job": U.VERSIONS_WITH_JOBS_SQL,
     "cdc_stream_hourly_counts": S.STREAMED_HOURLY_COUNTS_SQL,
     "cdc_stream_snapshot": S.STREAMED_SNAPSHOT_SQL,
     "landing_stream_curate": S.STREAM_CURATED_PARTS_SQL,
