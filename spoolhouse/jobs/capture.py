@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from urllib.parse import urlparse
 
@@ -23,10 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spoolhouse.operators import cdc as C
+from spoolhouse.operators.digests import differing_ranges, position_range, up_to
 from spoolhouse.sinks.tables import append_path, append_table, replace_table, table_location, widen_table
 from spoolhouse.sources.tables import read_catalog_or_empty, read_path_or_none
 
 STORE_KEY = ("cdc_table_name", "start_lsn", "seqval", "operation")
+KEY_SCHEMA = "cdc_table_name string, start_lsn binary, seqval binary, operation int"
+#: So many differing ranges are listed on the driver and broadcast; more are joined as a table.
+FEW_RANGES = 1000
 #: Column that names a change table's folder in the store: a digest, since names may hold any sign.
 FOLDER = "change_table"
 
@@ -85,30 +89,72 @@ def change_rows(spark: SparkSession, destinations: Iterable[str]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables).drop("ingested_at")
 
 
+def stored_keys(spark: SparkSession, store: str, known: DataFrame | None = None) -> DataFrame | None:
+    """The keys of all stored changes, and of those in `known`; None if nothing is stored.
+
+    The columns are given, so no file is opened to learn them.
+    """
+    found = read_path_or_none(spark, store, schema=f"{KEY_SCHEMA}, {FOLDER} string")
+    keys = [k.select(*STORE_KEY) for k in (found, known) if k is not None]
+    return reduce(DataFrame.union, keys) if keys else None
+
+
+def late_changes(change_log: DataFrame, plans: list[C.WindowPlan], routes: dict[str, tuple[str, str]],
+                 stored: DataFrame) -> DataFrame | None:
+    """Changes at or below their instance's bookmark that aren't stored; None if there are none.
+
+    Counts and hash sums tell in which ranges of positions the log and the store differ. Only
+    those ranges are joined.
+    """
+    passed = [replace(p.whole(), upper=p.bookmark) for p in plans if p.bookmark is not None and p.cdc_table_name in routes]
+    if not passed:
+        return None
+    changes = C.window_changes(change_log, passed, routes)
+    ranges = differing_ranges(changes.select(*STORE_KEY), up_to(stored, {p.cdc_table_name: p.upper for p in passed}))
+    some = ranges.limit(FEW_RANGES + 1).collect()
+    if not some:
+        return None
+    if len(some) <= FEW_RANGES:
+        ranges = F.broadcast(change_log.sparkSession.createDataFrame(some, ranges.schema))
+    within = lambda rows: rows.join(ranges, [rows["cdc_table_name"] == ranges["name"], position_range(rows["start_lsn"]) == ranges["part"]], "left_semi")
+    return within(changes).join(within(stored), list(STORE_KEY), "left_anti").select(*changes.columns)
+
+
 def store_windows(spark: SparkSession, change_log: DataFrame, routes: dict[str, tuple[str, str]],
                   plans: list[C.WindowPlan], store: str, run_time: dt.datetime,
-                  known: DataFrame | None = None) -> dict[str, int]:
+                  known: DataFrame | None = None, late: bool = False) -> dict[str, int]:
     """Append the changes in the planned windows that aren't stored yet; returns rows appended per instance.
 
-    `known` holds keys (STORE_KEY) of changes that are stored elsewhere.
+    `known` holds keys (STORE_KEY) of changes that are stored elsewhere. With `late`, changes that
+    the bookmarks have passed are stored too (see `late_changes`).
     """
+    stored = stored_keys(spark, store, known)
+    older = late_changes(change_log, plans, routes, stored) if late and stored is not None else None
     planned = [p for p in plans if not C.window_is_empty(p) and p.cdc_table_name in routes]
-    if not planned:
+    if not planned and older is None:
         return {}
-    destinations = [routes[p.cdc_table_name][1] for p in planned]
-    check_names(spark, destinations, store)
-    changes = rows = C.window_changes(change_log, planned, routes)
-    floor_lsn = min(p.lower for p in planned)
-    for stored in (read_path_or_none(spark, store), known):
-        if stored is not None:
-            rows = rows.join(stored.where(F.col("start_lsn") >= F.lit(floor_lsn)).select(*STORE_KEY), list(STORE_KEY), "left_anti")
-    stamped = (rows.select(*changes.columns).withColumn("ingested_at", F.lit(run_time).cast("timestamp"))
+    rows = C.window_changes(change_log, planned, routes)
+    columns = rows.columns
+    if stored is not None and planned:
+        floor_lsn = min(p.lower for p in planned)
+        rows = rows.join(stored.where(F.col("start_lsn") >= F.lit(floor_lsn)), list(STORE_KEY), "left_anti").select(*columns)
+    if older is not None:
+        rows = rows.unionByName(older)
+    names = [p.cdc_table_name for p in plans if p.cdc_table_name in routes] if older is not None else [p.cdc_table_name for p in planned]
+    return append_changes(spark, rows, {n: routes[n][1] for n in names}, store, run_time)
+
+
+def append_changes(spark: SparkSession, changes: DataFrame, destinations: dict[str, str], store: str, run_time: dt.datetime) -> dict[str, int]:
+    """Append changes to the change tables of their instances in one write; returns rows appended per instance."""
+    check_names(spark, destinations.values(), store)
+    stamped = (changes.withColumn("ingested_at", F.lit(run_time).cast("timestamp"))
                .withColumn(FOLDER, F.md5("destination_table"))
                .hint("rebalance", F.col(FOLDER)))  # few files a run, with large tables split over tasks
-    counts = [F.count_if(F.col("cdc_table_name") == p.cdc_table_name).alias(f"n{i}") for i, p in enumerate(planned)]
+    names = list(destinations)
+    counts = [F.count_if(F.col("cdc_table_name") == name).alias(f"n{i}") for i, name in enumerate(names)]
     got = append_path(stamped, store, [FOLDER], counts)
-    register_tables(spark, destinations, store, stamped.schema)
-    return {p.cdc_table_name: got.get(f"n{i}", 0) for i, p in enumerate(planned)}
+    register_tables(spark, destinations.values(), store, stamped.schema)
+    return {name: got.get(f"n{i}", 0) for i, name in enumerate(names)}
 
 
 def advance_bookmarks(spark: SparkSession, plans: list[C.WindowPlan], bookmark_table: str,
@@ -125,14 +171,13 @@ def capture(spark: SparkSession, change_log: DataFrame, registry: DataFrame | di
 
     `registry` is the stored registry, or its routes (instance -> source name, destination);
     `store` is the folder that holds the change tables' files. A change that becomes visible only
-    after its instance's bookmark has passed it is stored by a run with `late`, which compares the
-    whole log with all that is stored (and with `known`, see `store_windows`).
+    after its instance's bookmark has passed it is stored by a run with `late`, which compares
+    counts and hash sums of the log and of all that is stored (and of `known`, see `store_windows`).
     """
     routes = registry if isinstance(registry, dict) else C.routes_of(registry)
     bookmarks = read_catalog_or_empty(spark, bookmark_table, C.BOOKMARK_SCHEMA)
     plans = C.plan_windows(list(routes), change_log, bookmarks)
-    windows = [p.whole() for p in plans] if late else plans
-    counts = store_windows(spark, change_log, routes, windows, store, run_time, known)
+    counts = store_windows(spark, change_log, routes, plans, store, run_time, known, late)
     if advance:
         advance_bookmarks(spark, plans, bookmark_table, run_time)
     return [CaptureResult(p.cdc_table_name, routes[p.cdc_table_name][1],

@@ -32,10 +32,13 @@ def _is_not_found(err: AnalysisException) -> bool:
             or "PATH_NOT_FOUND" in text or "TABLE_OR_VIEW_NOT_FOUND" in text)
 
 
-def read_path_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
-    """The table at `path`, or None when it does not exist. Other errors propagate."""
+def read_path_or_none(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame | None:
+    """The table at `path`, or None when it does not exist. Other errors propagate.
+
+    With a `schema`, only its columns are read, and no file is opened before.
+    """
     try:
-        return read_path(spark, path, fmt)
+        return read_path(spark, path, fmt) if schema is None else spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as err:
         if _is_not_found(err):
             return None
