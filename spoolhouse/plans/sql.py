@@ -77,6 +77,7 @@ ORACLES: dict[str, str] = {
     "part_status_times": U.STATUS_TIMES_SQL,
     "parts_history_with_job": U.VERSIONS_WITH_JOBS_SQL,
     "cdc_stream_hourly_counts": S.STREAMED_HOURLY_COUNTS_SQL,
+    "cdc_stream_job_workload": S.STREAMED_JOB_WORKLOAD_SQL,
     "cdc_stream_snapshot": S.STREAMED_SNAPSHOT_SQL,
     "landing_stream_curate": S.STREAM_CURATED_PARTS_SQL,
     "parts_stream_fdi": S.STREAM_ENRICHED_ROWS_SQL,

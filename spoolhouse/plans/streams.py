@@ -68,9 +68,23 @@ def parts_stream_fdi(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def cdc_stream_job_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every job's live parts and factored-diameter total, kept current as part changes stream in."""
+    ws = new_workspace(spark, "stream_workload")
+    t = Tables(spark, tables_dir)
+    S.stream_job_workload(spark, _source(tables_dir, "change_log"), PARTS_INSTANCE, size_pairs(t.pipe_sizes), t.wall_bands,
+                          ws.table("parts_last"), ws.table("job_totals"), f"{ws.location}/_checkpoints/workload")
+    return S.job_workload(spark, ws.table("job_totals"))
+
+
 # --- reference SQL (DuckDB): each stream ends equal to its batch counterpart -------------
 
 STREAMED_HOURLY_COUNTS_SQL = CHANGES_PER_HOUR_SQL
 STREAMED_SNAPSHOT_SQL = CURRENT_SNAPSHOT_SQL
 STREAM_CURATED_PARTS_SQL = CURATED_PARTS_SQL
 STREAM_ENRICHED_ROWS_SQL = enriched_sql(normalized_landing_sql("part_landing"))
+_LIVE_PARTS_SQL = f"""
+SELECT Id AS id, trim(JobNumber, ' ') AS job_number, OutsideDiameter AS outside_diameter, PartMaterialThickness AS part_material_thickness,
+       MaterialGroup AS material_group FROM ({CURRENT_SNAPSHOT_SQL}) WHERE Id IS NOT NULL"""
+STREAMED_JOB_WORKLOAD_SQL = f"""
+SELECT job_number, count(DISTINCT id) AS parts, sum(CAST(factored_diameter_inch AS DOUBLE)) AS fdi_sum FROM ({enriched_sql(_LIVE_PARTS_SQL)}) GROUP BY 1"""

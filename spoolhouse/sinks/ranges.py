@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spoolhouse.operators.dedupe import latest_per_key
 from spoolhouse.operators.merge import ACTION, DELETED, INSERTED, UNTOUCHED, UPDATED, merge_with_actions, replace_key_groups
 from spoolhouse.sinks.tables import _metrics, _observed, fresh_folder, keep_newest, subfolders, widen_table
 
@@ -126,3 +127,24 @@ def replace_groups(source: DataFrame, name: str) -> int:
     if touched:
         _switch(spark, name, replace_key_groups(spark.table(name).where(F.col(RANGE).isin(touched)), source, [key]), touched, [])
     return len(touched)
+
+
+def keep_newest_rows(source: DataFrame, name: str, order: list[str]) -> list[int]:
+    """Store of each key the row that is last by `order`, among stored and new ones; returns the touched ranges.
+
+    The outcome doesn't depend on the order in which rows arrive, or on how often.
+    """
+    spark = source.sparkSession
+    key, width = _layout(spark, name)
+    source = source.withColumn(RANGE, range_of(key, width))
+    touched = sorted(r[0] for r in source.select(RANGE).distinct().collect())
+    if touched:
+        both = spark.table(name).where(F.col(RANGE).isin(touched)).unionByName(source)
+        _switch(spark, name, latest_per_key(both, [key], order), touched, [])
+    return touched
+
+
+def replace_ranges(rows: DataFrame, name: str, touched: list[int]) -> None:
+    """Make `rows`, which have RANGE, the only rows of the `touched` ranges of a table that is partitioned by RANGE."""
+    if touched:
+        _switch(rows.sparkSession, name, rows, touched, [])

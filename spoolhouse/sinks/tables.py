@@ -82,6 +82,60 @@ def append_observed(df: DataFrame, name: str, create_when_empty: bool = True,
     return _metrics(obs)
 
 
+#: Whole-number types by the bits they hold, and the bits that a floating type holds exactly.
+_WHOLE = {T.ByteType(): 8, T.ShortType(): 16, T.IntegerType(): 32, T.LongType(): 64}
+_FLOATING = {T.FloatType(): 24, T.DoubleType(): 53}
+
+
+def common_type(a: T.DataType, b: T.DataType) -> T.DataType | None:
+    """The narrowest type that holds every value of both exactly; None if there is none."""
+    if a == b:
+        return a
+    bits = [_WHOLE[t] for t in (a, b) if t in _WHOLE]
+    if len(bits) == 2:
+        return a if _WHOLE[a] > _WHOLE[b] else b
+    floats = [t for t in (a, b) if t in _FLOATING]
+    if len(bits) + len(floats) < 2:
+        return None
+    return next((t for t in _FLOATING if all(_FLOATING[t] >= x for x in [*bits, *(_FLOATING[f] for f in floats)])), None)
+
+
+def retype_table(spark: SparkSession, name: str, types: dict[str, T.DataType]) -> None:
+    """Give columns of a stored table wider types. No row is rewritten: Parquet values are widened as they are read.
+
+    The table gets a new entry in the catalog, over the same files. A run that stopped between removing the
+    old entry and naming the new one leaves the latter, which the next call puts in place.
+    """
+    table = name.rpartition(".")
+    new = f"{table[0]}{table[1]}`{table[2].strip('`')}__retyped`"
+    if not spark.catalog.tableExists(new):
+        schema = T.StructType([T.StructField(f.name, types.get(f.name, f.dataType)) for f in spark.table(name).schema])
+        spark.catalog.createTable(new, path=table_location(spark, name), source="parquet", schema=schema)
+    if spark.catalog.tableExists(name):
+        # Dropping the entry removes its folder: an empty one by then.
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{fresh_folder(spark, name)}'")
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+
+
+def append_retyped(df: DataFrame, name: str) -> int:
+    """Append a batch whose columns may have other types than the table's; returns the rows written.
+
+    Where types differ, the table's column takes the narrowest one that holds all values of both. If there is none, as
+    for text and numbers, nothing is written and TypeError is raised.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        new = {f.name.lower(): f.dataType for f in df.schema}
+        pairs = {f.name: (f.dataType, new[f.name.lower()]) for f in spark.table(name).schema if f.name.lower() in new}
+        common = {c: common_type(*both) for c, both in pairs.items()}
+        if clash := [f"{c}: {pairs[c][0].simpleString()} and {pairs[c][1].simpleString()}" for c, t in common.items() if t is None]:
+            raise TypeError(f"no type holds all values of {name} and the batch: {', '.join(clash)}")
+        if wider := {c: t for c, t in common.items() if t != pairs[c][0]}:
+            retype_table(spark, name, wider)
+    return append_table(df, name)
+
+
 def append_path(df: DataFrame, path: str, partition_by: list[str], metrics: list[Column]) -> dict:
     """Append rows to a folder of Parquet files; returns 'rows' and the `metrics`, observed during the write."""
     data, obs = _observed(df, metrics)

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spoolhouse.functions.timestamps import hour_of
-from spoolhouse.jobs.capture import FOLDER, check_names, register_tables
+from spoolhouse.jobs.capture import FOLDER, KEY_SCHEMA, STORE_KEY, check_names, register_tables
 from spoolhouse.operators import cdc as C
-from spoolhouse.operators.dedupe import CHANGE_KEY
+from spoolhouse.operators.dedupe import CHANGE_KEY, latest_per_key
 from spoolhouse.operators.enrich import factored_diameter
 from spoolhouse.operators.merge import replace_key_groups
 from spoolhouse.operators.normalize import normalize
+from spoolhouse.operators.ordered import LOG_ORDER
+from spoolhouse.sinks.ranges import RANGE, create_ranges, keep_newest_rows, replace_ranges
 from spoolhouse.sinks.tables import overwrite_table, replace_table
+from spoolhouse.sources.tables import read_path_or_none
 
 BATCH_ID = "batch_id"
 
@@ -60,21 +63,31 @@ def stream_capture(spark: SparkSession, source: tuple[str, str], registry: DataF
                    checkpoint: str) -> None:
     """Write each row change of a registry instance once to its change table.
 
-    Copies and replays are dropped by the change key in the state store, so a
-    change is stored once however late it arrives.
+    A micro-batch leaves out what earlier ones stored, from its lowest position on, so a change is
+    stored once however late it arrives, and the stream keeps no state that grows with the log.
     """
     routes = F.broadcast(registry.select("cdc_table_name", "source_table_name", "destination_table"))
     log = read_stream(spark, *source)
     captured = C.captured_columns_of(log)
     C.check_envelope(captured)
     changes = (log.where(F.col("operation").isin(*C.ROW_CHANGES))
-               .dropDuplicates(list(CHANGE_KEY))
                .join(routes, log["capture_instance"] == routes["cdc_table_name"], "inner")
                .select(*captured, *C.ENVELOPE, *C.LINEAGE)
                .withColumn("ingested_at", F.current_timestamp()).withColumn(FOLDER, F.md5("destination_table")))
     names = sorted({destination for _, destination in C.routes_of(registry).values()})
     check_names(spark, names, store_path)
-    query = (changes.writeStream.foreachBatch(_epoch_writer(store_path, [FOLDER]))
+    append = _epoch_writer(store_path, [FOLDER])
+
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(list(STORE_KEY))
+        stored = read_path_or_none(batch.sparkSession, store_path, schema=f"{KEY_SCHEMA}, {BATCH_ID} long")
+        if stored is not None:
+            lowest = batch.agg(F.min("start_lsn")).first()[0]
+            earlier = stored.where((F.col(BATCH_ID) < batch_id) & (F.col("start_lsn") >= F.lit(lowest)))
+            new = new.join(earlier.select(*STORE_KEY), list(STORE_KEY), "left_anti").select(*batch.columns)
+        append(new, batch_id)
+
+    query = (changes.writeStream.foreachBatch(write_new)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_done(query)
     register_tables(spark, names, store_path, changes.schema)
@@ -207,3 +220,43 @@ def stream_enrich(spark: SparkSession, source: tuple[str, str], pairs: DataFrame
     query = (enriched.writeStream.outputMode("append").format("parquet").option("path", out_path)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_done(query)
+
+
+WORKLOAD_VALUES = ("JobNumber", "OutsideDiameter", "PartMaterialThickness", "MaterialGroup")
+
+
+def stream_job_workload(spark: SparkSession, source: tuple[str, str], instance: str, pairs: DataFrame, bands: DataFrame,
+                        parts_table: str, totals_table: str, checkpoint: str, keys_per_range: int = 1 << 17) -> None:
+    """Keep each job's part count and factored-diameter total current while part changes stream in.
+
+    `parts_table` holds every part's last change, deletes included, in ranges of ids. A micro-batch
+    rewrites the ranges it touches, then their totals per job. Both follow from the stored rows
+    alone, so a late, repeated or replayed change alters nothing, and the stream itself keeps no state.
+    """
+    log = read_stream(spark, *source)
+    changes = log.where((F.col("capture_instance") == instance) & F.col("operation").isin(*C.ROW_CHANGES) & F.col("Id").isNotNull())
+    changes = changes.select("Id", *LOG_ORDER, *WORKLOAD_VALUES)
+    if not spark.catalog.tableExists(parts_table):
+        create_ranges(spark.createDataFrame([], changes.schema), parts_table, "Id", keys_per_range)
+    if not spark.catalog.tableExists(totals_table):
+        empty = spark.createDataFrame([], f"job_number string, parts bigint, fdi_sum double, {RANGE} bigint")
+        empty.write.partitionBy(RANGE).format("parquet").saveAsTable(totals_table)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        touched = keep_newest_rows(latest_per_key(batch, ["Id"], list(LOG_ORDER)), parts_table, list(LOG_ORDER))
+        live = session.table(parts_table).where(F.col(RANGE).isin(touched) & (F.col("operation") != C.DELETE))
+        valued = factored_diameter(live, pairs, bands, "OutsideDiameter", "PartMaterialThickness", "MaterialGroup")
+        totals = valued.groupBy(RANGE, F.trim("JobNumber").alias("job_number")).agg(
+            F.count_distinct("Id").alias("parts"), F.sum(F.col("factored_diameter_inch").cast("double")).alias("fdi_sum"))
+        replace_ranges(totals, totals_table, touched)
+
+    query = (changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_until_done(query)
+    _refresh(spark, parts_table)
+    _refresh(spark, totals_table)
+
+
+def job_workload(spark: SparkSession, totals_table: str) -> DataFrame:
+    """Current parts and factored-diameter total of each job that has a live part."""
+    return spark.table(totals_table).groupBy("job_number").agg(F.sum("parts").alias("parts"), F.sum("fdi_sum").alias("fdi_sum"))
