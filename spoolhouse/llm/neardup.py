@@ -128,7 +128,8 @@ def _edges_within(rows: DataFrame, group: str, data: str, compare: Callable) ->
     """Edges a, b that `compare(ids, data)` finds in the groups of `rows` (group, set_id, data)."""
     sizes = rows.groupBy(group).agg(F.count("*").alias("n")).filter("n > 1").select(group, F.ceil(F.col("n") / PIECE).cast("int").alias("pieces"))
     piece, other = F.pmod(F.xxhash64("set_id"), F.col("pieces")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-    rows = (rows.join(sizes, group).withColumn("piece", piece).withColumn("other", other)
+    # The sizes are stored, so that the join can split the rows of a very large group.
+    rows = (rows.join(stored(sizes, "group-sizes"), group).withColumn("piece", piece).withColumn("other", other)
             .select(group, F.least("piece", "other").alias("x"), F.greatest("piece", "other").alias("y"), "set_id", data))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +154,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     an empty set and no links. A null id is never the least; it is kept only if it is alone.
     Rows with the same id are told apart by their texts.
     """
-    docs = docs.drop("n_shingles", "component_id", "kept").withColumn("_row", F.xxhash64("doc_id", "text"))
+    docs = docs.drop("n_shingles", "component_id", "kept")
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("_row"), "doc_id", "text", F.struct("*").alias("_doc"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -176,7 +178,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = described.groupBy("set_id").agg(F.min_by(F.struct("doc", "bands", "sketch"), "doc").alias("s")).select("set_id", "s.*")
 
     bands = sets.select("set_id", "sketch", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    shared = stored(bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band"), "common-bands")
     bands = stored(bands.join(shared, "band", "left_semi"), "shared-bands")
     clusters = components(_edges_within(bands, "band", "sketch", sketch_edges))
 
@@ -198,10 +200,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
               .join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
               .select("doc", "n_shingles", F.coalesce("component", "set_id").alias("group")))
     rows = stored(docs.select(F.col("_row").alias("doc"), F.col("doc_id").cast("long").alias("id")).join(groups, "doc", "left"), "document-groups")
-    least = rows.dropna(subset=["group"]).groupBy("group").agg(F.min("id").alias("component_id"), F.count("*").alias("members"))
+    least = stored(rows.dropna(subset=["group"]).groupBy("group").agg(F.min("id").alias("component_id"), F.count("*").alias("members")), "least-members")
     result = (rows.join(least, "group", "left")
               .select(F.col("doc").alias("_row"), F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
                       F.when(F.col("group").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
                       F.coalesce(F.col("id") == F.coalesce("component_id", "id"), F.coalesce("members", F.lit(1)) == 1).alias("kept"))
               .distinct())
-    return docs.join(result, "_row").drop("_row")
+    return docs.select("_row", "_doc").join(result, "_row").select("_doc.*", "n_shingles", "component_id", "kept")

@@ -98,7 +98,7 @@ def repeated_windows(strings: list[bytes], width: int) -> list[tuple[int, int, i
 
 
 def repeated_spans(docs: DataFrame, width: int = 200, strings_per_group: int = 4096) -> DataFrame:
-    """`docs` with `_repeats`: (start, windows) of the repeated windows in each text, unordered.
+    """`_doc` (the row of `docs` as a struct) and `_repeats`: (start, windows) of the repeated windows in each text, unordered.
 
     Offsets count UTF-8 bytes. A null text is empty; null and repeated ids keep their rows, and
     a repeated row is a repeat of its text.
@@ -117,7 +117,8 @@ def repeated_spans(docs: DataFrame, width: int = 200, strings_per_group: int = 4
                         ["anchor", "string", "doc", "start", "windows"])
 
     found = texts.mapInArrow(anchors, STRINGS)
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    # Stored, so that the join can split the rows of a very common anchor.
+    again = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "common-anchors")
     places = stored(found.join(again, "anchor", "left_semi"), "repeated-anchors")
     strings = stored(places.groupBy("anchor", "string").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "windows")).alias("at")),
                      "anchored-strings")
@@ -155,7 +156,8 @@ def repeated_spans(docs: DataFrame, width: int = 200, strings_per_group: int = 4
 
     spans = (places.join(whole.union(indexed).union(counted), ["anchor", "string"])
              .groupBy("doc").agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("start"), "n")).alias("_repeats")))
-    return docs.withColumn("_row", key).join(spans.withColumnRenamed("doc", "_row"), "_row", "left").drop("_row")
+    rows = docs.select(key.alias("doc"), F.struct("*").alias("_doc"))
+    return rows.join(spans, "doc", "left").select("_doc", "_repeats")
 
 
 def cut(text: bytes, repeats: list[dict] | None, width: int) -> tuple[bytes, int]:
@@ -183,7 +185,7 @@ def removal_report(docs: DataFrame, width: int = 200) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.string())],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return repeated_spans(docs.select(F.col("doc_id").cast("long"), "text"), width).select("doc_id", "text", "_repeats").mapInArrow(
+    return repeated_spans(docs.select(F.col("doc_id").cast("long"), "text"), width).select("_doc.doc_id", "_doc.text", "_repeats").mapInArrow(
         apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -192,12 +194,13 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
 
     Characters that are cut in half go too.
     """
-    kinds = T.StructType(docs.schema.fields)
+    kinds, at = T.StructType(docs.schema.fields), docs.columns.index("text")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = [t.as_py() if not r.is_valid or not t.is_valid else cut(t.as_py().encode(), r.as_py(), width)[0].decode("utf-8", "ignore")
-                     for t, r in zip(b.column("text"), b.column("_repeats"))]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if f.name == "text" else b.column(f.name) for f in kinds], kinds.names)
+            columns = b.column(0).flatten()
+            columns[at] = pa.array([t.as_py() if not r.is_valid or not t.is_valid else cut(t.as_py().encode(), r.as_py(), width)[0].decode("utf-8", "ignore")
+                                    for t, r in zip(columns[at], b.column(1))], pa.string())
+            yield pa.RecordBatch.from_arrays(columns, kinds.names)
 
     return repeated_spans(docs, width).mapInArrow(apply, kinds)

@@ -14,10 +14,12 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spoolhouse.llm.storage import stored
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -62,7 +64,7 @@ def _char_bits(c: str) -> float:
 
 
 def known_words(docs: DataFrame, least_docs: int = 10, most_words: int = 50_000) -> dict[str, float]:
-    """The bits of COMMON_WORDS and of the words that most documents have, by rank.
+    """The bits of COMMON_WORDS and of the `most_words` words at most that most documents have, by rank.
 
     Words in fewer than `least_docs` documents don't count, nor do values named as credentials,
     so a secret that many copies of a text have stays unknown.
@@ -83,8 +85,13 @@ def known_words(docs: DataFrame, least_docs: int = 10, most_words: int = 50_000)
                     seen.clear()
         yield rows()
 
-    found = (docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-             .filter(F.col("n") >= least_docs).orderBy(F.desc("n"), "word").limit(most_words).collect())
+    counts = stored(docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+                    .filter(F.col("n") >= least_docs), "word-counts")
+    # From how many words have each count follows the least count to ask for: no partition sends more than is used.
+    rows = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
+    least = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("upto", F.sum("words").over(rows)).filter(F.col("upto") <= most_words)
+    least = least.agg(F.min("n")).first()[0]
+    found = sorted(counts.filter(F.col("n") >= least).collect(), key=lambda r: (-r.n, r.word)) if least else []
     return {w: math.log2(i + 2) for i, w in enumerate(dict.fromkeys([*COMMON_WORDS, *(r.word for r in found)]))}
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spoolhouse.llm.encoder import library_memo
-from spoolhouse.llm.storage import id_ranges, new_folder, range_number, stored
+from spoolhouse.llm.storage import new_folder, stored
 
 MAGIC = b"TOKENS01"
 HEAD, TAIL = "<8s32sB", "<QQ"
@@ -47,11 +47,16 @@ def with_end(ids: bytes, end_id: int, kind: str) -> bytes:
     return np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id)).astype(kind).tobytes()
 
 
-def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, sample_rows: int, size: int) -> bytes:
+def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, sample_rows: int, size: int,
+                     piece_bytes: int = 8192) -> bytes:
     """A dictionary trained on the id arrays of about `sample_rows` documents, spread evenly.
 
     With too few documents to train on, it is plain content: their arrays one after another.
     """
+    def piece(ids: bytes) -> bytes:
+        start = zlib.crc32(ids) % (max(len(ids) - piece_bytes, 0) + 1)
+        return ids[start - start % 4:][:piece_bytes]
+
     kind, rows = id_type(tokenizer_json, end_id), docs.count()
     every = max(1, rows // sample_rows)
     sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select(F.col("text"))
@@ -59,8 +64,8 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, sample_r
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = library_memo(tokenizer_json)
         for b in batches:
-            # Only the training sample is cut: its documents count alike, however long.
-            ids = [with_end(x, end_id, kind)[:8192] for x in map(memo.encode, b.column(0).to_pylist())]
+            # A long document gives one piece, from anywhere in it: documents count alike, however long.
+            ids = [piece(with_end(x, end_id, kind)) for x in map(memo.encode, b.column(0).to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
 
     found = [bytes(r.ids) for r in sample.mapInArrow(arrays, "ids binary").limit(2 * sample_rows).collect()]
@@ -79,7 +84,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str,
     of the attempt that counted are in the result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    bounds = id_ranges(docs.select("doc_id"), "doc_id", rows_per_file)
+    files = docs.count() // rows_per_file + 1
     dictionary = train_dictionary(docs, tokenizer_json, end_id, sample_rows, dictionary_bytes)
     kind, digest = id_type(tokenizer_json, end_id), hashlib.sha256(dictionary).digest()
     store, root = fs.FileSystem.from_uri(folder)
@@ -121,8 +126,8 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str,
             [dict(zip(("range", "path", "n_docs", "n_tokens"), x)) for x in done],
             pa.schema([("range", pa.int32()), ("path", pa.string()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
 
-    ordered = (docs.select(range_number("doc_id", bounds).alias("range"), "doc_id", "text")
-               .repartitionById(len(bounds) + 1, F.col("range")).sortWithinPartitions("range", "doc_id", "text"))
+    ordered = (docs.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
+               .select(F.spark_partition_id().alias("range"), "doc_id", "text"))
     return stored(ordered.mapInArrow(write, WRITTEN), "token-files")
 
 

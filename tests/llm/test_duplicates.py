@@ -57,7 +57,7 @@ def test_removal_report_matches_brute_force(docs, rows):
 
 
 def test_very_common_anchor_is_counted_window_by_window(docs, rows):
-    got = repeats.repeated_spans(docs.select("doc_id", "text"), 200, strings_per_group=1)
+    got = repeats.repeated_spans(docs, 200, strings_per_group=1).select("_doc.text", "_repeats")
     removed = sum(len((r.text or "").encode()) - len(repeats.cut((r.text or "").encode(), r._repeats, 200)[0]) for r in got.collect())
     assert removed == sum(r[2] for r in expected_removal(rows))
 
