@@ -39,7 +39,11 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of least id of each group, on five-word shingles at a similarity of 0.8."""
+    """Keep the document of least id of each group, on five-word shingles at a similarity of 0.8.
+
+    Null and empty texts belong to no group and stay. Of rows with equal id and text one row stays
+    if its id is the least, as often as it is given.
+    """
     own, back = set_aside(docs, "n_shingles", "component_id", "kept")
     kept = neardup.near_duplicates(own, words=5, percent=80).filter("kept")
     return kept.drop("n_shingles", "component_id", "kept").withColumnsRenamed(back).select(*docs.columns)
@@ -55,13 +59,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace secrets by a mark; all documents stay."""
+    """Replace secrets by a mark; all documents stay, null, empty and repeated ones unchanged in number."""
     return with_text_length(secret_scan.redact_documents(docs))
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put every document into a length bucket and a batch."""
-    return packing.pack_documents(docs, tokenizer_json())
+    """Every text that is left with its length bucket and batch, null and repeated rows included."""
+    return packing.pack_documents(docs, tokenizer_json(), with_text=True)
 
 
 STAGES = [
