@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from spoolhouse.llm.storage import stored
 from spoolhouse.llm.texthash import gram_hashes, prefix_sums, span_hashes, text_batches
 
 ANCHOR, PIECE = 64, 1 << 20
+PARTS = "anchor long, string long, first int, at int, size int, part long, body binary"
 STRINGS = "anchor long, string long, doc long, start int, windows int"
 FOUND = "anchor long, string long, first int, n int"
 
@@ -97,6 +99,67 @@ def repeated_windows(strings: list[bytes], width: int) -> list[tuple[int, int, i
     return list(zip(string.tolist(), first.tolist(), (stops - starts).tolist()))
 
 
+def halves(body: bytes, at: int, size: int, width: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """Cut a string whose windows all hold its `size` bytes from `at` on into two whose windows share more.
+
+    Of the other bytes of a window either half or more lie before the shared ones, or more than
+    half behind them. Yields (first window, `at`, `size`, string) of each part that has windows;
+    equal windows fall in parts with equal shared bytes.
+    """
+    spare, last = width - size, len(body) - width
+    before = (spare + 1) // 2
+    turn = at - before  # the last window of the first part
+    if turn >= 0:
+        yield 0, turn, size + before, body[:min(turn, last) + width]
+    if turn < last:
+        start = max(0, turn + 1)
+        yield start, at - start, size + spare - before + 1, body[start:]
+
+
+def split_common(strings: DataFrame, width: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """Parts of the strings around very common anchors, so that no more than `most` share their known bytes.
+
+    Returns the parts to index (anchor, string, first, part, body), and the windows (anchor, string,
+    first, n) that are known as repeated because the shared bytes are all of the window. Parts are
+    halved until then, which takes as many rounds as `width` has binary digits.
+    """
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            rows = []
+            for anchor, string, body in zip(b.column(0).to_numpy().view(np.uint64), b.column(1).to_pylist(), b.column(2).to_pylist()):
+                at = int(np.argmax(gram_hashes(np.frombuffer(body, np.uint8), ANCHOR) == anchor))
+                rows.append((int(anchor.view(np.int64)), string, 0, at, ANCHOR, body))
+            yield from cut_rows(rows)
+
+    def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield from cut_rows(list(zip(*(c.to_pylist() for c in b.columns))))
+
+    def cut_rows(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+        out = []
+        for anchor, string, first, at, size, body in rows:
+            for start, place, shared, part in halves(body, at, size, width):
+                key = hashlib.blake2b(part[place:place + shared], digest_size=8).digest()
+                out.append((anchor, string, first + start, place, shared, int.from_bytes(key, "little", signed=True), part))
+        if out:
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
+                                             ["anchor", "string", "first", "at", "size", "part", "body"])
+
+    parts = stored(strings.select("anchor", "string", "body").mapInArrow(begin, PARTS), "string-parts")
+    small, known = [], []
+    while True:
+        sizes = stored(parts.groupBy("part").agg(F.count("*").alias("strings")).filter("strings > 1"), "part-sizes")
+        parts = parts.join(sizes, "part")
+        small.append(parts.filter(F.col("strings") <= most).select("anchor", "string", "first", "part", "body"))
+        large = parts.filter(F.col("strings") > most)
+        known.append(large.filter(F.col("size") == width).select("anchor", "string", "first", F.lit(1).alias("n")))
+        if sizes.filter(F.col("strings") > most).isEmpty():
+            return reduce(DataFrame.union, small), reduce(DataFrame.union, known)
+        parts = stored(large.filter(F.col("size") < width).select("anchor", "string", "first", "at", "size", "body").mapInArrow(again, PARTS),
+                       "string-parts")
+
+
 def repeated_spans(docs: DataFrame, width: int = 200, strings_per_group: int = 4096) -> DataFrame:
     """`_doc` (the row of `docs` as a struct) and `_repeats`: (start, windows) of the repeated windows in each text, unordered.
 
@@ -130,31 +193,30 @@ def repeated_spans(docs: DataFrame, width: int = 200, strings_per_group: int = 4
     bodies = (texts.join(wanted, "doc").select(F.encode("text", "utf-8").alias("text"), F.explode("wanted").alias("w"))
               .select("w.anchor", "w.string", "w.strings",
                       F.substring("text", F.col("w.start") + 1, F.col("w.windows") + width - 1).alias("body")))
-    groups = several.agg(F.sum("strings")).first()[0] or 0
-    bodies = stored(bodies.withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups // strings_per_group + 1))), "strings")
+    total, largest = several.agg(F.sum("strings"), F.max("strings")).first()
+    bodies, most = stored(bodies, "strings"), 4 * strings_per_group
+    parts = bodies.filter(F.col("strings") <= most).select("anchor", "string", F.lit(0).alias("first"), F.col("anchor").alias("part"), "body")
+    if (largest or 0) > most:
+        more, known = split_common(bodies.filter(F.col("strings") > most).dropDuplicates(["anchor", "string"]), width, most)
+        parts, whole = parts.union(more), whole.union(known)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in key_runs(batches, ["group"]):
             for a, z in zip(starts[:-1], starts[1:]):
                 own = table.slice(a, z - a)
-                anchor, string = own["anchor"].to_numpy(), own["string"].to_numpy()
-                _, once = np.unique(np.stack([anchor, string]), axis=1, return_index=True)  # repeated rows come twice
+                anchor, string, first = (own[c].to_numpy() for c in ("anchor", "string", "first"))
+                _, once = np.unique(np.stack([anchor, string, first]), axis=1, return_index=True)  # repeated rows come twice
                 hits = np.array(repeated_windows(own["body"].take(once).to_pylist(), width), np.int64).reshape(-1, 3)
+                at = once[hits[:, 0]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor[once][hits[:, 0]]), pa.array(string[once][hits[:, 0]]),
-                     pa.array(hits[:, 1].astype(np.int32)), pa.array(hits[:, 2].astype(np.int32))], ["anchor", "string", "first", "n"])
+                    [pa.array(anchor[at]), pa.array(string[at]), pa.array((first[at] + hits[:, 1]).astype(np.int32)),
+                     pa.array(hits[:, 2].astype(np.int32))], ["anchor", "string", "first", "n"])
 
-    # An anchor with very many different surroundings would be one large group: its windows are counted one by one.
-    few = F.col("strings") <= 4 * strings_per_group
-    indexed = (bodies.filter(few).select("group", "anchor", "string", "body").repartition("group")
+    group = F.pmod(F.xxhash64("part"), F.lit((total or 0) // strings_per_group + 1)).alias("group")
+    indexed = (parts.select(group, "anchor", "string", "first", "body").repartition("group")
                .sortWithinPartitions("group").mapInArrow(index, FOUND))
-    windows = (bodies.filter(~few).dropDuplicates(["anchor", "string"])
-               .select("anchor", "string", "body", F.explode(F.sequence(F.lit(0), F.octet_length("body") - width)).alias("first"))
-               .select("anchor", "string", "first", F.sha2(F.substring("body", F.col("first") + 1, F.lit(width)), 256).alias("window")))
-    twice = windows.groupBy("window").agg(F.count("*").alias("times")).filter("times > 1").select("window")
-    counted = windows.join(twice, "window", "left_semi").select("anchor", "string", "first", F.lit(1).alias("n"))
 
-    spans = (places.join(whole.union(indexed).union(counted), ["anchor", "string"])
+    spans = (places.join(whole.union(indexed), ["anchor", "string"])
              .groupBy("doc").agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("start"), "n")).alias("_repeats")))
     rows = docs.select(key.alias("doc"), F.struct("*").alias("_doc"))
     return rows.join(spans, "doc", "left").select("_doc", "_repeats")

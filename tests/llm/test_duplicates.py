@@ -56,7 +56,22 @@ def test_removal_report_matches_brute_force(docs, rows):
     assert got == Counter(expected_removal(rows))
 
 
-def test_very_common_anchor_is_counted_window_by_window(docs, rows):
+def test_very_common_anchors_are_split_and_indexed(spark, docs, rows):
+    rng = random.Random(11)
+    signs = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    line, ends = signs(170), [signs(60) for _ in range(4)]
+    # One line in changing surroundings, some of which repeat in part.
+    common = [(i, signs(rng.randrange(90)) + rng.choice(ends)[rng.randrange(50):] + line + rng.choice(ends)[:rng.randrange(60)] + signs(90))
+              for i in range(120)]
+    common += [(200 + i, signs(100) + line + ends[0] + signs(100)) for i in range(40)]
+    frame = spark.createDataFrame(common, "doc_id long, text string")
+    found = repeats.repeated_spans(frame, 200, strings_per_group=2).select("_doc.doc_id", "_doc.text", "_repeats").collect()
+    expected = {r[0]: r[1:4] for r in expected_removal(common)}
+    for r in found:
+        kept, spans = repeats.cut(r.text.encode(), r._repeats, 200)
+        assert (len(r.text), len(r.text) - len(kept), spans) == expected[r.doc_id]
+    assert sum(n for _, n, _ in expected.values()) > 8000
+
     got = repeats.repeated_spans(docs, 200, strings_per_group=1).select("_doc.text", "_repeats")
     removed = sum(len((r.text or "").encode()) - len(repeats.cut((r.text or "").encode(), r._repeats, 200)[0]) for r in got.collect())
     assert removed == sum(r[2] for r in expected_removal(rows))
