@@ -47,6 +47,9 @@ _WALKS = tuple(r for row in KEY_ROWS for r in (row, row[::-1]))
 _RANK = {w: math.log2(i + 2) for i, w in enumerate(COMMON_WORDS)}
 _LONGEST = 24
 WORD = re.compile(rf"\b[^\W\d_]{{3,{_LONGEST}}}\b")
+LETTERS = re.compile(r"[^\W\d_]{3,}")
+#: Entries that a task gathers before it hands them on.
+MOST_HELD = 300_000
 
 
 #: Alphabets of brute-force spans, with their sizes: a span is priced by the least one that has all its signs.
@@ -63,11 +66,11 @@ def _char_bits(c: str) -> float:
     return next((bits for signs, bits in ALPHABETS if c in signs), OTHER_BITS)
 
 
-def known_words(docs: DataFrame, least_docs: int = 10, most_words: int = 50_000) -> dict[str, float]:
-    """The bits of COMMON_WORDS and of the `most_words` words at most that most documents have, by rank.
+def word_bits(docs: DataFrame, least_docs: int = 10) -> DataFrame:
+    """word, bits: every word that `least_docs` documents or more have, priced by its rank.
 
-    Words in fewer than `least_docs` documents don't count, nor do values named as credentials,
-    so a secret that many copies of a text have stays unknown.
+    Values named as credentials don't count, so a secret that many copies of a text have stays
+    unknown. Words in equally many documents have the same price.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> pa.RecordBatch:
@@ -80,19 +83,55 @@ def known_words(docs: DataFrame, least_docs: int = 10, most_words: int = 50_000)
                 if any(w in text for w in CONTEXT_WORDS):
                     text = CONTEXT.sub(" ", ASSIGN.sub(" ", text))
                 seen.update(set(WORD.findall(text)))
-                if len(seen) > 300_000:
+                if len(seen) > MOST_HELD:
                     yield rows()
                     seen.clear()
         yield rows()
 
     counts = stored(docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
                     .filter(F.col("n") >= least_docs), "word-counts")
-    # From how many words have each count follows the least count to ask for: no partition sends more than is used.
+    # The window runs over distinct counts, which are few however many words there are.
     rows = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
-    least = counts.groupBy("n").agg(F.count("*").alias("words")).withColumn("upto", F.sum("words").over(rows)).filter(F.col("upto") <= most_words)
-    least = least.agg(F.min("n")).first()[0]
-    found = sorted(counts.filter(F.col("n") >= least).collect(), key=lambda r: (-r.n, r.word)) if least else []
-    return {w: math.log2(i + 2) for i, w in enumerate(dict.fromkeys([*COMMON_WORDS, *(r.word for r in found)]))}
+    ranks = counts.groupBy("n").agg(F.count("*").alias("words")).select("n", F.sum("words").over(rows).alias("rank"))
+    return counts.join(ranks, "n").select("word", F.log2(F.col("rank") + len(COMMON_WORDS) + 1).alias("bits"))
+
+
+def value_words(text: str | None, least_bits: float) -> Iterator[str]:
+    """What may be a word in the values of a text that are hard to guess by COMMON_WORDS alone."""
+    for kind, start, end in find_secrets(text, least_bits):
+        if kind == "guess":
+            for run in LETTERS.findall(text[start:end].lower()):
+                yield from (run[i:j] for i in range(len(run)) for j in range(i + 3, min(len(run), i + _LONGEST) + 1))
+
+
+def with_known_words(docs: DataFrame, least_bits: float) -> DataFrame:
+    """`_doc` (the row of `docs` as a struct) and `_words`: (word, bits) of the corpus words in its suspected values.
+
+    Only suspected values are looked up, so the words that a corpus may have aren't limited.
+    """
+    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            keys, words = zip(*seen) if seen else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(words, pa.string())], ["_text", "word"])
+
+        seen: set[tuple[int, str]] = set()
+        for b in batches:
+            for key, text in zip(b.column(0).to_pylist(), b.column(1)):
+                for word in value_words(text.as_py(), least_bits):
+                    seen.add((key, word))
+                    if len(seen) > MOST_HELD:
+                        yield rows()
+                        seen.clear()
+        yield rows()
+
+    key = F.xxhash64("text").alias("_text")
+    asked = docs.select(key, "text").mapInArrow(suspects, "_text long, word string").distinct()
+    words = stored(asked.join(word_bits(docs), "word").groupBy("_text").agg(F.collect_list(F.struct("word", "bits")).alias("_words")), "value-words")
+    return docs.select(key, F.struct("*").alias("_doc")).join(words, "_text", "left").select("_doc", "_words")
+
+
+def _prices(known: list[dict] | None) -> dict[str, float]:
+    return {w["word"]: w["bits"] for w in known} | _RANK if known else _RANK
 
 
 def guess_bits(value: str, words: dict[str, float] = _RANK) -> float:
@@ -114,7 +153,7 @@ def guess_bits(value: str, words: dict[str, float] = _RANK) -> float:
             brute[k] = min(brute[k], best[i] + SEGMENT_BITS) + bits if value[i] in signs else math.inf
         brute[-1] = min(brute[-1], best[i] + SEGMENT_BITS) + OTHER_BITS
         best[i + 1] = min(best[i + 1], *brute)
-        for j in range(i + 3, min(n, i + _LONGEST) + 1):
+        for j in range(i + 2, min(n, i + _LONGEST) + 1):
             if low[i:j] in words:
                 reach(j, best[i] + words[low[i:j]] + (low[i:j] != value[i:j]))
         if value[i].isdigit() and (m := DATE.match(value, i)):
@@ -172,19 +211,18 @@ def scan(docs: DataFrame, least_bits: float = LEAST_BITS) -> DataFrame:
 
     A null or empty text has no spans. Null and repeated ids keep their rows.
     """
-    words = docs.sparkSession.sparkContext.broadcast(known_words(docs))
-
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [find_secrets(t.as_py(), least_bits, words.value) for t in b.column(1)]
+            ids, texts = b.column(0).flatten()
+            found = [find_secrets(t.as_py(), least_bits, _prices(known.as_py())) for t, known in zip(texts, b.column(1))]
             base = [[s for s in spans if s[0] != "guess"] for spans in found]
             counts = [pa.array([sum(s[0] == k for s in spans) for spans in base], pa.int64()) for k in KINDS[:3]]
             digests = [hashlib.sha256(_joined(spans).encode()).hexdigest() for spans in base]
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), *counts, pa.array(digests, pa.string()), pa.array(map(_joined, found), pa.string())],
+                [ids, *counts, pa.array(digests, pa.string()), pa.array(map(_joined, found), pa.string())],
                 ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return with_known_words(docs.select(F.col("doc_id").cast("long"), "text"), least_bits).mapInArrow(
         apply, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
 
@@ -203,12 +241,13 @@ def redact(text: str | None, mark: str = "[removed]", least_bits: float = LEAST_
 
 def redact_documents(docs: DataFrame, least_bits: float = LEAST_BITS) -> DataFrame:
     """`docs` with the secrets in its text column replaced; all other columns stay."""
-    at = docs.columns.index("text")
-    words = docs.sparkSession.sparkContext.broadcast(known_words(docs))
+    kinds, at = T.StructType(docs.schema.fields), docs.columns.index("text")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = pa.array((redact(t.as_py(), least_bits=least_bits, words=words.value) for t in b.column(at)), b.schema.field(at).type)
-            yield b.set_column(at, b.schema.field(at), texts)
+            columns = b.column(0).flatten()
+            columns[at] = pa.array((redact(t.as_py(), least_bits=least_bits, words=_prices(known.as_py()))
+                                    for t, known in zip(columns[at], b.column(1))), columns[at].type)
+            yield pa.RecordBatch.from_arrays(columns, kinds.names)
 
-    return docs.mapInArrow(apply, T.StructType(docs.schema.fields))
+    return with_known_words(docs, least_bits).mapInArrow(apply, kinds)
