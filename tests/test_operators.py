@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spoolhouse.operators.dedupe import latest_per_key
 from spoolhouse.operators.enrich import factored_diameter, size_pairs
-from spoolhouse.operators.lookup import band_lookup, equi_lookup
+from spoolhouse.operators.lookup import band_lookup, equi_lookup, file_by_size
 from spoolhouse.operators.merge import merge, merge_metrics, merge_with_actions, replace_key_groups
 from spoolhouse.operators.normalize import normalize, trim_strings
 
@@ -142,3 +142,26 @@ def test_normalize_trims_spaces_only_and_parses_dt(spark):
     assert row["note"] == "\u00a0x", "a no-break space is not trimmed"
     assert str(row["created_dt"]) == "2024-01-12 00:00:00"
     assert trim_strings(df).columns == df.columns
+
+
+def test_one_wide_band_does_not_crowd_the_narrow_ones(spark):
+    span = 100_000
+    narrow = spark.range(span).selectExpr("id * 1D AS lo", "id + (id % 7) / 4D AS hi", "CAST(id AS string) AS f")
+    odd = spark.createDataFrame([(0.0, float(span), "all"), (None, 5.0, "open"), (9.0, 3.0, "inverted"), (-8.5, -8.5, "point")],
+                                "lo double, hi double, f string")
+    bands = narrow.union(odd).cache()
+    values = [*(i * 37.25 for i in range(2500)), 50.0, 50.0, -8.5, -1.0, span + 9.0, None]
+    df = spark.createDataFrame(list(enumerate(values)), "id long, v double")
+
+    def matches(v):
+        near = range(max(0, int(v) - 2), min(span, int(v) + 1)) if v is not None else ()
+        found = [str(i) for i in near if i <= v <= i + (i % 7) / 4]
+        if v is not None and 0 <= v <= span:
+            found.append("all")
+        return found + ["point"] * (v == -8.5) or [None]
+
+    got = sorted((r["id"], r["g"] or "") for r in band_lookup(df, bands, "v", "lo", "hi", {"f": "g"}).collect())
+    assert got == sorted((i, f or "") for i, v in enumerate(values) for f in matches(v))
+    crowd = file_by_size(bands, "lo", "hi", float(span)).groupBy("__level", "__bucket").count().agg({"count": "max"}).first()[0]
+    assert crowd <= 4
+    bands.unpersist()
