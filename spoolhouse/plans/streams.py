@@ -15,8 +15,8 @@ from spoolhouse.session import new_workspace
 from spoolhouse.streaming import jobs as S
 
 
-def _source(tables_dir: str, name: str) -> tuple[str, str]:
-    return tables_dir, f"{name}.parquet"
+def _source(tables_dir: str, name: str) -> S.Source:
+    return tables_dir, f"{name}.parquet", S.BATCH_BYTES
 
 
 def cdc_stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

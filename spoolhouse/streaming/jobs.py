@@ -1,7 +1,9 @@
 """Streaming capture, hourly counts, live snapshots and continuous curation.
 
-Sources are given as (folder, file glob): the Parquet files of a folder that
-match the glob, read in arrival order a few files per micro-batch.
+Sources are given as (folder, file glob) or (folder, file glob, bytes): the Parquet files
+of a folder that match the glob, read in arrival order. A micro-batch takes one file or, with
+a number of bytes, as many files as hold that much. Each micro-batch has a fixed cost, so
+a source with many small files wants `BATCH_BYTES`.
 """
 
 from __future__ import annotations
@@ -25,14 +27,18 @@ from spoolhouse.sinks.tables import overwrite_table, replace_table
 from spoolhouse.sources.tables import read_path_or_none
 
 BATCH_ID = "batch_id"
+Source = tuple[str, str] | tuple[str, str, int]
+#: Compressed input of a micro-batch that keeps a small cluster busy for longer than the batch costs to start.
+BATCH_BYTES = 1 << 28
 
 
 def read_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                files_per_batch: int = 1) -> DataFrame:
+                batch_bytes: int | None = None) -> DataFrame:
     """The Parquet files, or folders of such files, that match `file_glob` in a folder, as a stream."""
     path = f"{folder}/{file_glob}*"
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    size = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {"maxFilesPerTrigger": 1}
+    return spark.readStream.schema(schema).options(**size).parquet(path)
 
 
 def run_until_done(query: StreamingQuery) -> None:
@@ -59,7 +65,7 @@ def _epoch_writer(path: str, partition_by: Sequence[str] = ()):
     return write
 
 
-def stream_capture(spark: SparkSession, source: tuple[str, str], registry: DataFrame, store_path: str,
+def stream_capture(spark: SparkSession, source: Source, registry: DataFrame, store_path: str,
                    checkpoint: str) -> None:
     """Write each row change of a registry instance once to its change table.
 
@@ -98,7 +104,7 @@ def stored_changes(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.parquet(store_path).drop(BATCH_ID, FOLDER, "ingested_at")
 
 
-def stream_transaction_counts(spark: SparkSession, source: tuple[str, str], mapping: DataFrame, out_path: str,
+def stream_transaction_counts(spark: SparkSession, source: Source, mapping: DataFrame, out_path: str,
                               checkpoint: str) -> None:
     """Keep per-(instance, hour, transaction) change counts current as changes stream in.
 
@@ -129,7 +135,7 @@ def hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:
         F.sum("s.deletes").alias("deletes"), F.count(F.lit(1)).alias("transactions"))
 
 
-def stream_final_hours(spark: SparkSession, source: tuple[str, str], mapping: DataFrame, out_path: str,
+def stream_final_hours(spark: SparkSession, source: Source, mapping: DataFrame, out_path: str,
                        checkpoint: str, delay: str = "2 hours") -> None:
     """Hourly counts by commit time, emitted once per hour when the watermark passes it.
 
@@ -152,7 +158,7 @@ def stream_final_hours(spark: SparkSession, source: tuple[str, str], mapping: Da
     run_until_done(query)
 
 
-def stream_snapshot(spark: SparkSession, source: tuple[str, str], instance: str, key: str, values: Sequence[str],
+def stream_snapshot(spark: SparkSession, source: Source, instance: str, key: str, values: Sequence[str],
                     table: str, checkpoint: str) -> None:
     """Maintain the current-state table of one instance's rows, updated after every micro-batch.
 
@@ -184,7 +190,7 @@ def stream_snapshot(spark: SparkSession, source: tuple[str, str], instance: str,
     _refresh(spark, table)
 
 
-def stream_curate(spark: SparkSession, source: tuple[str, str], pairs: DataFrame, bands: DataFrame, table: str,
+def stream_curate(spark: SparkSession, source: Source, pairs: DataFrame, bands: DataFrame, table: str,
                   checkpoint: str, key: str = "id") -> None:
     """Upsert streamed landing rows into the curated table, keeping the newest version per key.
 
@@ -212,7 +218,7 @@ def stream_curate(spark: SparkSession, source: tuple[str, str], pairs: DataFrame
     _refresh(spark, table)
 
 
-def stream_enrich(spark: SparkSession, source: tuple[str, str], pairs: DataFrame, bands: DataFrame, out_path: str,
+def stream_enrich(spark: SparkSession, source: Source, pairs: DataFrame, bands: DataFrame, out_path: str,
                   checkpoint: str) -> None:
     """Normalise and enrich every streamed landing row (no deduplication) into a Parquet sink."""
     rows = normalize(read_stream(spark, *source))
@@ -225,7 +231,7 @@ def stream_enrich(spark: SparkSession, source: tuple[str, str], pairs: DataFrame
 WORKLOAD_VALUES = ("JobNumber", "OutsideDiameter", "PartMaterialThickness", "MaterialGroup")
 
 
-def stream_job_workload(spark: SparkSession, source: tuple[str, str], instance: str, pairs: DataFrame, bands: DataFrame,
+def stream_job_workload(spark: SparkSession, source: Source, instance: str, pairs: DataFrame, bands: DataFrame,
                         parts_table: str, totals_table: str, checkpoint: str, keys_per_range: int = 1 << 17) -> None:
     """Keep each job's part count and factored-diameter total current while part changes stream in.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import shutil
 
+import pytest
+
 from cdc_rows import catalog, log
 from spoolhouse.operators import cdc as C
 from spoolhouse.session import new_workspace
@@ -159,3 +161,16 @@ def test_a_table_stored_as_a_folder_streams_like_a_file(spark, sf001, tmp_path):
     parts = cdc_stream_snapshot(spark, str(tmp_path))
     whole = cdc_stream_snapshot(spark, sf001)
     assert parts.exceptAll(whole).count() == whole.exceptAll(parts).count() == 0
+
+
+@pytest.mark.parametrize("name", ["cdc_stream_late_watermark"])
+def test_small_files_share_a_micro_batch(spark, sf001, tmp_path, monkeypatch, name):
+    from spoolhouse.plans import streams
+
+    for table in ("lsn_time_mapping", "pipe_sizes", "wall_bands"):
+        shutil.copy(f"{sf001}/{table}.parquet", tmp_path)
+    spark.read.parquet(f"{sf001}/change_log.parquet").repartition(4).write.parquet(str(tmp_path / "change_log.parquet"))
+    queries, run = [], S.run_until_done
+    monkeypatch.setattr(S, "run_until_done", lambda query: (queries.append(query), run(query)))
+    assert getattr(streams, name)(spark, str(tmp_path)).count() > 0
+    assert len({p["batchId"] for p in queries[0].recentProgress if p["numInputRows"]}) == 1
