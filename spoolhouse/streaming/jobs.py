@@ -27,6 +27,7 @@ from spoolhouse.sinks.tables import overwrite_table, replace_table
 from spoolhouse.sources.tables import read_path_or_none
 
 BATCH_ID = "batch_id"
+COUNTED_SCHEMA = "capture_instance string, start_lsn binary, seqval binary, operation int"
 Source = tuple[str, str] | tuple[str, str, int]
 #: Compressed input of a micro-batch that keeps a small cluster busy for longer than the batch costs to start.
 BATCH_BYTES = 1 << 28
@@ -65,6 +66,20 @@ def _epoch_writer(path: str, partition_by: Sequence[str] = ()):
     return write
 
 
+def _unseen(batch: DataFrame, batch_id: int, key: Sequence[str], store_path: str, key_schema: str) -> DataFrame:
+    """One row for each change of a micro-batch that no earlier one has stored.
+
+    Only stored changes between the batch's lowest and highest position are looked at.
+    """
+    new = batch.repartition(*key).dropDuplicates(list(key))
+    stored = read_path_or_none(batch.sparkSession, store_path, schema=f"{key_schema}, {BATCH_ID} long")
+    if stored is None:
+        return new
+    lowest, highest = batch.agg(F.min("start_lsn"), F.max("start_lsn")).first()
+    earlier = stored.where((F.col(BATCH_ID) < batch_id) & F.col("start_lsn").between(F.lit(lowest), F.lit(highest)))
+    return new.join(earlier.select(*key), list(key), "left_anti").select(*batch.columns)
+
+
 def stream_capture(spark: SparkSession, source: Source, registry: DataFrame, store_path: str,
                    checkpoint: str) -> None:
     """Write each row change of a registry instance once to its change table.
@@ -108,31 +123,34 @@ def stream_transaction_counts(spark: SparkSession, source: Source, mapping: Data
                               checkpoint: str) -> None:
     """Keep per-(instance, hour, transaction) change counts current as changes stream in.
 
-    Updated state rows of each micro-batch are written under its batch id; the
-    newest row per key is the current count. Late changes are included.
+    A micro-batch adds the counts of those changes that no earlier one had, late ones included. The
+    changes counted so far are stored beside the counts, so the stream itself keeps no state.
     """
     log = read_stream(spark, *source).select(*CHANGE_KEY)
     times = mapping.select("start_lsn", "tran_end_time")
-    op = F.col("operation")
-    counts = (log.dropDuplicates(list(CHANGE_KEY))
-              .join(times, "start_lsn", "inner")
-              .groupBy("capture_instance", hour_of("tran_end_time").alias("hour"), "start_lsn")
-              .agg(F.count(F.when(op == C.INSERT, 1)).alias("inserts"),
-                   F.count(F.when(op == C.AFTER_IMAGE, 1)).alias("updates"),
-                   F.count(F.when(op == C.DELETE, 1)).alias("deletes")))
-    query = (counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(out_path))
+    seen, op = f"{out_path}/changes", F.col("operation")
+    keep, add = _epoch_writer(seen), _epoch_writer(f"{out_path}/counts")
+
+    def count_new(batch: DataFrame, batch_id: int) -> None:
+        keep(_unseen(batch, batch_id, CHANGE_KEY, seen, COUNTED_SCHEMA), batch_id)
+        new = batch.sparkSession.read.schema(f"{COUNTED_SCHEMA}, {BATCH_ID} long").parquet(seen).where(F.col(BATCH_ID) == batch_id)
+        per_transaction = new.groupBy("capture_instance", "start_lsn").agg(
+            F.count_if(op == C.INSERT).alias("inserts"), F.count_if(op == C.AFTER_IMAGE).alias("updates"),
+            F.count_if(op == C.DELETE).alias("deletes"))
+        add(per_transaction.join(times, "start_lsn").withColumn("hour", hour_of("tran_end_time")).drop("tran_end_time"), batch_id)
+
+    query = (log.writeStream.foreachBatch(count_new)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_done(query)
 
 
 def hourly_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current hourly counts from the streamed per-transaction state rows."""
-    rows = spark.read.parquet(out_path)
-    key = ["capture_instance", "hour", "start_lsn"]
-    newest = rows.groupBy(*key).agg(F.max(F.struct(BATCH_ID, "inserts", "updates", "deletes")).alias("s"))
-    return newest.groupBy("capture_instance", "hour").agg(
-        F.sum("s.inserts").alias("inserts"), F.sum("s.updates").alias("updates"),
-        F.sum("s.deletes").alias("deletes"), F.count(F.lit(1)).alias("transactions"))
+    """Current hourly counts from the streamed counts per transaction."""
+    kinds = ["inserts", "updates", "deletes"]
+    total = [F.sum(kind).alias(kind) for kind in kinds]
+    # A transaction has a row for each micro-batch that brought changes of it.
+    transactions = spark.read.parquet(f"{out_path}/counts").groupBy("capture_instance", "hour", "start_lsn").agg(*total)
+    return transactions.groupBy("capture_instance", "hour").agg(*total, F.count(F.lit(1)).alias("transactions"))
 
 
 def stream_final_hours(spark: SparkSession, source: Source, mapping: DataFrame, out_path: str,

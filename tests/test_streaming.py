@@ -85,7 +85,8 @@ def test_streamed_hourly_counts_equal_the_batch_report_over_several_batches(spar
     arrivals.add(log(spark, rows[:10] + rows[12:15]))
     ws = new_workspace(spark, "t_hourly")
     out = f"{ws.location}/counts"
-    S.stream_transaction_counts(spark, arrivals.source, mapping, out, f"{ws.location}/ck")
+    S.stream_transaction_counts(spark, arrivals.source, mapping, out, str(tmp_path / "ck"))
+    assert not (tmp_path / "ck" / "state").exists()  # what was counted is stored, not kept by the stream
     got = sorted(tuple(r) for r in S.hourly_counts(spark, out).select(
         "capture_instance", "hour", "inserts", "updates", "deletes", "transactions").collect())
     ch = distinct_changes(log(spark, rows)).join(mapping, "start_lsn")
