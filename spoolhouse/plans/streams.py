@@ -12,6 +12,7 @@ from spoolhouse.plans.inputs import Tables
 from spoolhouse.plans.loads import CURATED_PARTS_SQL
 from spoolhouse.plans.sqlparts import normalized_landing_sql, enriched_sql
 from spoolhouse.session import new_workspace
+from spoolhouse.sinks.ranges import read_ranges
 from spoolhouse.streaming import jobs as S
 
 
@@ -45,7 +46,7 @@ def cdc_stream_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = ws.table("parts_current")
     S.stream_snapshot(spark, _source(tables_dir, "change_log"), PARTS_INSTANCE, "Id", PARTS_VALUES,
                       table, f"{ws.location}/_checkpoints/snapshot")
-    return spark.table(table)
+    return read_ranges(spark, table)
 
 
 def landing_stream_curate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ RANGE = "key_range"
 #: The range of rows without a key.
 NO_KEY = -1 << 62
 _ABSENT = "absent"
+_GROUP = "__group"
 
 
 def range_of(key: str, width: int) -> Column:
@@ -132,7 +133,8 @@ def replace_groups(source: DataFrame, name: str) -> int:
 def keep_newest_rows(source: DataFrame, name: str, order: list[str]) -> list[int]:
     """Store of each key the row that is last by `order`, among stored and new ones; returns the touched ranges.
 
-    The outcome doesn't depend on the order in which rows arrive, or on how often.
+    The outcome doesn't depend on the order in which rows arrive, or on how often. Rows without a
+    key count as versions of one row.
     """
     spark = source.sparkSession
     key, width = _layout(spark, name)
@@ -140,7 +142,8 @@ def keep_newest_rows(source: DataFrame, name: str, order: list[str]) -> list[int
     touched = sorted(r[0] for r in source.select(RANGE).distinct().collect())
     if touched:
         both = spark.table(name).where(F.col(RANGE).isin(touched)).unionByName(source)
-        _switch(spark, name, latest_per_key(both, [key], order), touched, [])
+        newest = latest_per_key(both.withColumn(_GROUP, F.struct(F.col(f"`{key}`"))), [_GROUP], order).drop(_GROUP)
+        _switch(spark, name, newest, touched, [])
     return touched
 
 

@@ -176,35 +176,38 @@ def stream_final_hours(spark: SparkSession, source: Source, mapping: DataFrame,
     run_until_done(query)
 
 
+def _beside(table: str, suffix: str) -> str:
+    """The name of a table's companion in the same database."""
+    database, dot, name = table.rpartition(".")
+    return f"{database}{dot}`{name.strip('`')}{suffix}`"
+
+
 def stream_snapshot(spark: SparkSession, source: Source, instance: str, key: str, values: Sequence[str],
-                    table: str, checkpoint: str) -> None:
+                    table: str, checkpoint: str, keys_per_range: int = 1 << 20) -> None:
     """Maintain the current-state table of one instance's rows, updated after every micro-batch.
 
-    The state per key is the max of (start_lsn, seqval, operation, values), so an
-    older change arriving late never wins, and a delete stays a delete.
+    A companion table, `<table>__last`, holds every key's last change in log order, deletes included, so an
+    older change arriving late never wins, and a delete stays a delete. Both tables are kept in ranges of
+    whole-number keys, of which a micro-batch rewrites those it touches; the stream itself keeps no state.
     """
-    values = list(values)
     log = read_stream(spark, *source)
-    last = F.max(F.struct("start_lsn", "seqval", "operation", *values)).alias("s")
-    latest = (log.where((F.col("capture_instance") == instance) & F.col("operation").isin(*C.ROW_CHANGES))
-              .groupBy(key).agg(last)
-              .select(key, *[F.col(f"s.{v}").alias(v) for v in values],
-                      F.col("s.start_lsn").alias("as_of_lsn"), F.col("s.operation").alias("__op")))
+    changes = (log.where((F.col("capture_instance") == instance) & F.col("operation").isin(*C.ROW_CHANGES))
+               .select(key, *LOG_ORDER, *values))
+    current = lambda rows: rows.where(F.col("operation") != C.DELETE).select(key, *values, F.col("start_lsn").alias("as_of_lsn"), RANGE)
+    last_table = _beside(table, "__last")
+    if not spark.catalog.tableExists(last_table):
+        create_ranges(spark.createDataFrame([], changes.schema), last_table, key, keys_per_range)
+    if not spark.catalog.tableExists(table):
+        current(spark.table(last_table)).write.partitionBy(RANGE).format("parquet").saveAsTable(table)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        live = batch.where(F.col("__op") != C.DELETE).drop("__op")
-        if not session.catalog.tableExists(table):
-            overwrite_table(live, table)
-        else:
-            current = session.table(table)
-            changed = batch.select(F.col(key).alias("changed_key"))
-            kept = current.join(changed, F.col(key).eqNullSafe(F.col("changed_key")), "left_anti")
-            replace_table(kept.unionByName(live), table)
+        touched = keep_newest_rows(batch, last_table, list(LOG_ORDER))
+        replace_ranges(current(batch.sparkSession.table(last_table).where(F.col(RANGE).isin(touched))), table, touched)
 
-    query = (latest.writeStream.outputMode("update").foreachBatch(apply)
+    query = (changes.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_done(query)
+    _refresh(spark, last_table)
     _refresh(spark, table)
 
 

@@ -56,13 +56,23 @@ def test_stream_capture_is_exactly_once_across_restarts_and_late_copies(spark, t
 def test_stream_snapshot_ignores_older_late_changes(spark, tmp_path):
     arrivals = Arrivals(tmp_path)
     ws = new_workspace(spark, "t_snap")
-    table, ckpt = ws.table("current"), f"{ws.location}/ck"
+    table, ckpt = ws.table("current"), str(tmp_path / "ck")
     arrivals.add(log(spark, [("a", 5, 1, 2, 1, "v5"), ("a", 9, 2, 1, 1, None), ("a", 3, 3, 2, 2, "k3")]))
     S.stream_snapshot(spark, arrivals.source, "a", "Id", ["Status"], table, ckpt)
     assert {r["Id"]: r["Status"] for r in spark.table(table).collect()} == {2: "k3"}
     arrivals.add(log(spark, [("a", 7, 4, 4, 1, "late"), ("a", 8, 5, 4, 2, "k8")]))
     S.stream_snapshot(spark, arrivals.source, "a", "Id", ["Status"], table, ckpt)
     assert {r["Id"]: r["Status"] for r in spark.table(table).collect()} == {2: "k8"}
+    assert not (tmp_path / "ck" / "state").exists()
+
+
+def test_stream_snapshot_keeps_one_row_for_changes_without_a_key(spark, tmp_path):
+    arrivals = Arrivals(tmp_path)
+    ws = new_workspace(spark, "t_snap_null")
+    arrivals.add(log(spark, [("a", 5, 1, 2, None, "v5"), ("a", 6, 2, 2, 1, "k6")]))
+    arrivals.add(log(spark, [("a", 4, 3, 2, None, "v4"), ("a", 7, 4, 4, None, "v7")]))
+    S.stream_snapshot(spark, arrivals.source, "a", "Id", ["Status"], ws.table("current"), str(tmp_path / "ck"))
+    assert sorted(r["Status"] for r in spark.table(ws.table("current")).collect()) == ["k6", "v7"]
 
 
 def test_streamed_hourly_counts_equal_the_batch_report_over_several_batches(spark, tmp_path):
