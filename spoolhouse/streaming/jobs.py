@@ -216,24 +216,25 @@ def stream_curate(spark: SparkSession, source: Source, pairs: DataFrame, bands:
     """Upsert streamed landing rows into the curated table, keeping the newest version per key.
 
     A row replaces the stored one only when its (ingested_at, modified_dt, other
-    values) is greater, so repeats and late older versions change nothing.
+    values) is greater, so repeats and late older versions change nothing. The stored
+    rows are all that it compares with: the stream itself keeps no state.
     """
     rows = normalize(read_stream(spark, *source)).where(F.col(key).isNotNull())
-    order = ["ingested_at", "modified_dt"]
-    rest = [c for c in rows.columns if c != key and c not in order]
-    newest = (rows.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("s"))
-              .select(key, *[F.col(f"s.{c}").alias(c) for c in order + rest]))
-    columns = rows.columns
+    order, columns = ["ingested_at", "modified_dt"], rows.columns
+    version = F.struct(*order, *[c for c in columns if c != key and c not in order])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        enriched = factored_diameter(batch.select(*columns), pairs, bands)
+        newest = latest_per_key(batch, [key], order)
         if not session.catalog.tableExists(table):
-            overwrite_table(enriched, table)
-        else:
-            replace_table(replace_key_groups(session.table(table), enriched, [key]), table)
-
-    query = (newest.writeStream.outputMode("update").foreachBatch(apply)
+            overwrite_table(factored_diameter(newest, pairs, bands), table)
+            return
+        stored = session.table(table).groupBy(key).agg(F.max(version).alias("stored_version"))
+        newer = F.col("stored_version").isNull() | (version > F.col("stored_version"))
+        enriched = factored_diameter(newest.join(stored, key, "left").where(newer).select(*columns), pairs, bands)
+        replace_table(replace_key_groups(session.table(table), enriched, [key]), table)
+
+    query = (rows.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_done(query)
     _refresh(spark, table)

@@ -130,7 +130,8 @@ def test_streamed_curation_keeps_the_newest_version_over_several_batches(spark,
     bands = spark.createDataFrame([(0.05, 0.15, 1.0), (0.16, 0.3, 1.5)], "wall_min_in double, wall_max_in double, wall_factor double")
     ws = new_workspace(spark, "t_curate_stream")
     table = ws.table("parts")
-    S.stream_curate(spark, arrivals.source, size_pairs(sizes), bands, table, f"{ws.location}/ck")
+    S.stream_curate(spark, arrivals.source, size_pairs(sizes), bands, table, str(tmp_path / "ck"))
+    assert not (tmp_path / "ck" / "state").exists()
     got = sorted(tuple(r) for r in spark.table(table).collect())
     everything = normalize(spark.createDataFrame(b1 + b2 + b3, schema))
     batch = factored_diameter(latest_per_key(everything, ["id"], ["ingested_at", "modified_dt"]),
