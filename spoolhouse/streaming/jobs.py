@@ -272,7 +272,7 @@ def stream_job_workload(spark: SparkSession, source: Source, instance: str, pair
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        touched = keep_newest_rows(latest_per_key(batch, ["Id"], list(LOG_ORDER)), parts_table, list(LOG_ORDER))
+        touched = keep_newest_rows(batch, parts_table, list(LOG_ORDER))
         live = session.table(parts_table).where(F.col(RANGE).isin(touched) & (F.col("operation") != C.DELETE))
         valued = factored_diameter(live, pairs, bands, "OutsideDiameter", "PartMaterialThickness", "MaterialGroup")
         totals = valued.groupBy(RANGE, F.trim("JobNumber").alias("job_number")).agg(

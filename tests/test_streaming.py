@@ -175,7 +175,7 @@ def test_a_table_stored_as_a_folder_streams_like_a_file(spark, sf001, tmp_path):
     assert parts.exceptAll(whole).count() == whole.exceptAll(parts).count() == 0
 
 
-@pytest.mark.parametrize("name", ["cdc_stream_late_watermark"])
+@pytest.mark.parametrize("name", ["cdc_stream_late_watermark", "cdc_stream_job_workload"])
 def test_small_files_share_a_micro_batch(spark, sf001, tmp_path, monkeypatch, name):
     from spoolhouse.plans import streams
 
