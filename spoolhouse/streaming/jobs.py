@@ -84,8 +84,8 @@ def stream_capture(spark: SparkSession, source: Source, registry: DataFrame, sto
                    checkpoint: str) -> None:
     """Write each row change of a registry instance once to its change table.
 
-    A micro-batch leaves out what earlier ones stored, from its lowest position on, so a change is
-    stored once however late it arrives, and the stream keeps no state that grows with the log.
+    A micro-batch leaves out what earlier ones stored, so a change is stored once however late it
+    arrives, and the stream keeps no state that grows with the log.
     """
     routes = F.broadcast(registry.select("cdc_table_name", "source_table_name", "destination_table"))
     log = read_stream(spark, *source)
@@ -100,13 +100,7 @@ def stream_capture(spark: SparkSession, source: Source, registry: DataFrame, sto
     append = _epoch_writer(store_path, [FOLDER])
 
     def write_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(list(STORE_KEY))
-        stored = read_path_or_none(batch.sparkSession, store_path, schema=f"{KEY_SCHEMA}, {BATCH_ID} long")
-        if stored is not None:
-            lowest = batch.agg(F.min("start_lsn")).first()[0]
-            earlier = stored.where((F.col(BATCH_ID) < batch_id) & (F.col("start_lsn") >= F.lit(lowest)))
-            new = new.join(earlier.select(*STORE_KEY), list(STORE_KEY), "left_anti").select(*batch.columns)
-        append(new, batch_id)
+        append(_unseen(batch, batch_id, STORE_KEY, store_path, KEY_SCHEMA), batch_id)
 
     query = (changes.writeStream.foreachBatch(write_new)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
