@@ -244,7 +244,8 @@ def window_changes(change_log: DataFrame, plans: Sequence[WindowPlan],
     inside = (((F.col("start_lsn") > F.col("lower")) | (F.col("first_run") & (F.col("start_lsn") == F.col("lower"))))
               & (F.col("start_lsn") <= F.col("upper")))
     rows = j.where(inside).select(*captured, *ENVELOPE, *LINEAGE, "capture_instance")
-    return distinct_changes(rows, CHANGE_KEY).drop("capture_instance")
+    # Dealt out by key first: copies are few, so a task that reads the log would hold nearly all its rows to compare them.
+    return distinct_changes(rows.repartition(*CHANGE_KEY), CHANGE_KEY).drop("capture_instance")
 
 
 def bookmark_rows(spark: SparkSession, plans: Sequence[WindowPlan], run_time: dt.datetime) -> DataFrame:

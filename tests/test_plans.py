@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from spoolhouse.operators import cdc as C
+from spoolhouse.plans.inputs import Tables
 from spoolhouse.plans import cdc, enrichment, landing, names
 
 
@@ -62,3 +64,19 @@ def test_whole_rows_are_shuffled_once(spark, sf001, query):
     ran = set(re.findall(r"\((\d+)\)", text.split("== Initial Plan ==")[0]))
     shuffles = re.findall(r"^\((\d+)\) Exchange *\nInput \[\d+\]: \[(.*)\]", text, re.M)
     assert sum(number in ran and "Status#" in columns for number, columns in shuffles) == 1
+
+
+def tree(df) -> str:
+    """The steps of a plan, without their details."""
+    return plan(df).partition("\n\n")[0]
+
+
+def _window(spark, sf):
+    t = Tables(spark, sf)
+    routes = {"dbo_Parts": ("dbo.Parts", "dbo.dbo_parts__changes")}
+    return C.window_changes(t.change_log, [C.WindowPlan("dbo_Parts", True, b"", b"\xff", None)], routes)
+
+
+def test_window_changes_are_dealt_out_before_copies_are_compared(spark, sf001):
+    before, _, after = tree(_window(spark, sf001)).partition("- Exchange (")
+    assert "HashAggregate" in before and after and "HashAggregate" not in after
