@@ -27,7 +27,7 @@ from spoolhouse.operators.digests import differing_ranges, position_range, up_to
 from spoolhouse.sinks.tables import append_path, append_table, replace_table, table_location, widen_table
 from spoolhouse.sources.tables import read_catalog_or_empty, read_path_or_none
 
-STORE_KEY = ("cdc_table_name", "start_lsn", "seqval", "operation")
+STORE_KEY = C.STORE_KEY
 KEY_SCHEMA = "cdc_table_name string, start_lsn binary, seqval binary, operation int"
 #: So many differing ranges are listed on the driver and broadcast; more are joined as a table.
 FEW_RANGES = 1000

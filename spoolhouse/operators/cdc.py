@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spoolhouse.functions.lsn import lsn_from_text, lsn_text, normalize_lsn_text
-from spoolhouse.operators.dedupe import CHANGE_KEY, distinct_changes
+from spoolhouse.operators.dedupe import distinct_changes
 
 ENVELOPE = ("start_lsn", "end_lsn", "seqval", "operation", "update_mask")
 LINEAGE = ("source_table_name", "cdc_table_name", "destination_table")
+STORE_KEY = ("cdc_table_name", "start_lsn", "seqval", "operation")
 ROW_CHANGES = (1, 2, 4)
 DELETE, INSERT, BEFORE_IMAGE, AFTER_IMAGE = 1, 2, 3, 4
 BROADCAST_MAX_ROWS = 100_000
@@ -243,9 +244,10 @@ def window_changes(change_log: DataFrame, plans: Sequence[WindowPlan],
     j = log.join(windows, log["capture_instance"] == windows["cdc_table_name"], "inner")
     inside = (((F.col("start_lsn") > F.col("lower")) | (F.col("first_run") & (F.col("start_lsn") == F.col("lower"))))
               & (F.col("start_lsn") <= F.col("upper")))
-    rows = j.where(inside).select(*captured, *ENVELOPE, *LINEAGE, "capture_instance")
-    # Dealt out by key first: copies are few, so a task that reads the log would hold nearly all its rows to compare them.
-    return distinct_changes(rows.repartition(*CHANGE_KEY), CHANGE_KEY).drop("capture_instance")
+    rows = j.where(inside).select(*captured, *ENVELOPE, *LINEAGE)
+    # Dealt out by key first: copies are few, so a task that reads the log would hold nearly all its rows to
+    # compare them, and a join with stored changes needs no other shuffle.
+    return distinct_changes(rows.repartition(*STORE_KEY), STORE_KEY)
 
 
 def bookmark_rows(spark: SparkSession, plans: Sequence[WindowPlan], run_time: dt.datetime) -> DataFrame:

@@ -80,3 +80,10 @@ def _window(spark, sf):
 def test_window_changes_are_dealt_out_before_copies_are_compared(spark, sf001):
     before, _, after = tree(_window(spark, sf001)).partition("- Exchange (")
     assert "HashAggregate" in before and after and "HashAggregate" not in after
+
+
+def test_window_changes_join_stored_ones_without_another_shuffle(spark, sf001):
+    key = list(C.STORE_KEY)
+    rows = _window(spark, sf001)
+    stored = rows.select(*key).hint("merge")
+    assert tree(rows.join(stored, key, "left_anti")).count("- Exchange (") == 2
