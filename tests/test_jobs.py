@@ -235,3 +235,16 @@ def test_table_emptied_at_its_source_is_emptied_by_an_overwrite(spark):
         sizes.append((spark.table(ws.table("jobs")).count(), spark.table(ws.table("jobs_kept")).count()))
     assert sizes == [(2, 2), (3, 3), (0, 3)]
     assert spark.table(report).count() == 6 and spark.table(log).count() == 3
+
+
+def test_changes_are_written_without_another_shuffle(spark, monkeypatch):
+    from cdc_rows import log
+    from spoolhouse.jobs import capture as CAP
+    from spoolhouse.session import new_workspace
+    from test_plans import tree
+
+    ws, written, append = new_workspace(spark, "t_one_shuffle"), [], CAP.append_path
+    monkeypatch.setattr(CAP, "append_path", lambda rows, *rest: (written.append(tree(rows)), append(rows, *rest))[1])
+    changes = log(spark, [("a", p, p, 2, p, "s") for p in range(1, 9)])
+    got = CAP.capture(spark, changes, {"a": ("dbo.A", f"{ws.database}.a")}, ws.table("marks"), f"{ws.location}/store", dt.datetime(2026, 3, 1))
+    assert [r.rows_appended for r in got] == [8] and written[0].count("- Exchange (") == 1
