@@ -35,11 +35,14 @@ def repair_change_tables(spark: SparkSession, change_log: DataFrame, routes: dic
     tables with repeated copies are rewritten. Bookmarks play no part and stay as they are.
     """
     bookmarks = spark.createDataFrame([], C.BOOKMARK_SCHEMA)
-    wanted = C.window_changes(change_log, C.plan_windows(list(routes), change_log, bookmarks), routes)
+    plans = C.plan_windows(list(routes), change_log, bookmarks)
+    wanted = C.window_changes(change_log, plans, routes)
     stored = read_path_or_none(spark, store)
     if stored is None:
         stored = wanted.limit(0).withColumns({FOLDER: F.lit(""), "ingested_at": F.lit(run_time)})
-    found = find_faults(wanted, stored, times).collect()  # a row per instance and day
+    # Faults show in the keys alone, so only these are shuffled to find them.
+    keys = C.window_changes(change_log.select("capture_instance", *C.ENVELOPE), plans, routes)
+    found = find_faults(keys, stored, times).collect()  # a row per instance and day
     faults = spark.createDataFrame(found, "cdc_table_name string, day date, wanted bigint, stored bigint, missing bigint, repeated bigint, unknown bigint")
 
     repeated = sorted({r.cdc_table_name for r in found if r.repeated})
@@ -48,7 +51,7 @@ def repair_change_tables(spark: SparkSession, change_log: DataFrame, routes: dic
         first = F.row_number().over(Window.partitionBy(*STORE_KEY).orderBy("ingested_at"))
         kept = stored.join(folders, FOLDER, "left_semi").withColumn("copy", first).where("copy = 1").drop("copy")
         # The new files replace a table's old ones only when all are written.
-        (kept.select(*stored.columns).hint("rebalance", F.col(FOLDER)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (kept.select(*stored.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(FOLDER).parquet(store))
         register_tables(spark, [destination for _, destination in routes.values()], store, stored.schema)
     lacking = {r.cdc_table_name for r in found if r.missing}

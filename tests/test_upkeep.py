@@ -71,6 +71,19 @@ def test_second_repair_finds_nothing_wrong(spark):
     assert all(r.ingested_at.astimezone(UTC) == DAY[0] for r in rows if r.Id is None)
 
 
+def test_faults_are_found_by_keys_alone(spark, monkeypatch):
+    from cdc_rows import log
+    from spoolhouse.jobs import repair
+
+    ws, compared, find = new_workspace(spark, "t_repair_keys"), [], repair.find_faults
+    monkeypatch.setattr(repair, "find_faults", lambda wanted, *rest: (compared.append(wanted.columns), find(wanted, *rest))[1])
+    changes = log(spark, [("T", p, p, 2, p, "s") for p in range(1, 5)])
+    times = changes.select("start_lsn", F.lit(DAY[0]).alias("tran_end_time"))
+    found = repair_change_tables(spark, changes, {"T": ("dbo.T", f"{ws.database}.t")}, times, f"{ws.location}/changes", DAY[1]).collect()
+    assert [r.missing for r in found] == [4] and "Status" not in compared[0]
+    assert {r.Status for r in spark.table(f"{ws.database}.t").collect()} == {"s"}
+
+
 def test_equal_sets_have_no_differing_range(spark):
     rows = [("T", bytes([i // 9] * 6 + [i]), b"\0", 2) for i in range(90)]
     frame = lambda r: spark.createDataFrame(r, "cdc_table_name string, start_lsn binary, seqval binary, operation int").select(*STORE_KEY)
