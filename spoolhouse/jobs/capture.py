@@ -100,15 +100,23 @@ def stored_keys(spark: SparkSession, store: str, known: DataFrame | None = None)
 
 
 def late_changes(change_log: DataFrame, plans: list[C.WindowPlan], routes: dict[str, tuple[str, str]],
-                 stored: DataFrame) -> DataFrame | None:
+                 stored: DataFrame, arrived: DataFrame | None = None) -> DataFrame | None:
     """Changes at or below their instance's bookmark that aren't stored; None if there are none.
 
     Counts and hash sums tell in which ranges of positions the log and the store differ. Only
-    those ranges are joined.
+    those ranges are joined. If `arrived` holds the changes that earlier runs didn't see, only these
+    can be late: they alone are compared, with what is stored between the same positions.
     """
     passed = [replace(p.whole(), upper=p.bookmark) for p in plans if p.bookmark is not None and p.cdc_table_name in routes]
     if not passed:
         return None
+    if arrived is not None:
+        place = F.col("start_lsn")
+        ends = arrived.where(place <= F.lit(max(p.bookmark for p in passed))).agg(F.min(place), F.max(place)).first()
+        if ends[0] is None:
+            return None
+        changes = C.window_changes(arrived, passed, routes)
+        return changes.join(stored.where(place.between(*map(F.lit, ends))), list(STORE_KEY), "left_anti").select(*changes.columns)
     changes = C.window_changes(change_log, passed, routes)
     ranges = differing_ranges(changes.select(*STORE_KEY), up_to(stored, {p.cdc_table_name: p.upper for p in passed}))
     some = ranges.limit(FEW_RANGES + 1).collect()
@@ -122,18 +130,20 @@ def late_changes(change_log: DataFrame, plans: list[C.WindowPlan], routes: dict[
 
 def store_windows(spark: SparkSession, change_log: DataFrame, routes: dict[str, tuple[str, str]],
                   plans: list[C.WindowPlan], store: str, run_time: dt.datetime,
-                  known: DataFrame | None = None, late: bool = False) -> dict[str, int]:
+                  known: DataFrame | None = None, late: bool = False, arrived: DataFrame | None = None) -> dict[str, int]:
     """Append the changes in the planned windows that aren't stored yet; returns rows appended per instance.
 
     `known` holds keys (STORE_KEY) of changes that are stored elsewhere. With `late`, changes that
     the bookmarks have passed are stored too (see `late_changes`).
     """
     stored = stored_keys(spark, store, known)
-    older = late_changes(change_log, plans, routes, stored) if late and stored is not None else None
+    older = late_changes(change_log, plans, routes, stored, arrived) if late and stored is not None else None
     planned = [p for p in plans if not C.window_is_empty(p) and p.cdc_table_name in routes]
     if not planned and older is None:
         return {}
-    rows = C.window_changes(change_log, planned, routes)
+    # What bookmarks haven't passed arrived after they were set; only a new instance can have older changes.
+    log = change_log if arrived is None or any(p.first_run for p in planned) else arrived
+    rows = C.window_changes(log, planned, routes)
     columns = rows.columns
     if stored is not None and planned:
         floor_lsn = min(p.lower for p in planned)
@@ -165,18 +175,20 @@ def advance_bookmarks(spark: SparkSession, plans: list[C.WindowPlan], bookmark_t
 
 def capture(spark: SparkSession, change_log: DataFrame, registry: DataFrame | dict[str, tuple[str, str]],
             bookmark_table: str, store: str, run_time: dt.datetime, advance: bool = True,
-            late: bool = False, known: DataFrame | None = None) -> list[CaptureResult]:
+            late: bool = False, known: DataFrame | None = None, arrived: DataFrame | None = None) -> list[CaptureResult]:
     """One capture run over every registry instance; `advance=False` stops before the bookmarks.
 
     `registry` is the stored registry, or its routes (instance -> source name, destination);
     `store` is the folder that holds the change tables' files. A change that becomes visible only
     after its instance's bookmark has passed it is stored by a run with `late`, which compares
     counts and hash sums of the log and of all that is stored (and of `known`, see `store_windows`).
+    A caller that knows which changes became visible since the last run that advanced its bookmarks
+    gives them as `arrived`; then a run compares and shuffles these alone, however long the log is.
     """
     routes = registry if isinstance(registry, dict) else C.routes_of(registry)
     bookmarks = read_catalog_or_empty(spark, bookmark_table, C.BOOKMARK_SCHEMA)
     plans = C.plan_windows(list(routes), change_log, bookmarks)
-    counts = store_windows(spark, change_log, routes, plans, store, run_time, known, late)
+    counts = store_windows(spark, change_log, routes, plans, store, run_time, known, late, arrived)
     if advance:
         advance_bookmarks(spark, plans, bookmark_table, run_time)
     return [CaptureResult(p.cdc_table_name, routes[p.cdc_table_name][1],

@@ -152,8 +152,8 @@ def overwrite_table(df: DataFrame, name: str) -> int:
 
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder that holds a catalog table's rows."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
-    return rows.first()["data_type"]
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()  # a filter on them would start a job
+    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
 
 
 #: Folders that this process wrote for later versions of a table or of a part of it, oldest first.

@@ -121,6 +121,21 @@ def test_late_capture_stores_changes_that_bookmarks_have_passed(spark):
         CAP.capture(spark, changes, registry, ws.table("other"), f"{ws.location}/elsewhere", R[0])
 
 
+def test_capture_reads_only_what_arrived_since_the_last_run(spark):
+    ws = new_workspace(spark, "t_arrived")
+    registry, changes = _capture_inputs(spark, ws.database)
+    marks, store = ws.table("marks"), f"{ws.location}/changes"
+    late, newest = F.expr("hex(start_lsn) LIKE '%7'"), F.expr("hex(start_lsn) LIKE '%13'")
+    CAP.capture(spark, changes.where(~late & ~newest), registry, marks, store, R[0])
+    # Seen rows of the log that were never stored (made up) would be found by a comparison with the whole log.
+    log = changes.unionByName(changes.where(late).withColumn("seqval", F.lit(b"\x7f")))
+    for stored_again in (False, True):
+        got = CAP.capture(spark, log, registry, marks, store, R[1], late=True, arrived=changes.where(late | newest))
+        assert any(r.rows_appended for r in got) != stored_again
+        stored = CAP.change_rows(spark, [r.destination_table for r in registry.collect()])
+        assert stored.count() == 20 and stored.where("seqval = X'7F'").count() == 0
+
+
 def test_capture_skips_instances_without_changes(spark):
     ws = new_workspace(spark, "t_skip")
     objects, tables, cols = catalog(spark, ["a", "b"])
