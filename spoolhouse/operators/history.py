@@ -35,8 +35,13 @@ def net_changes(changes: DataFrame, keys: Sequence[str], values: Sequence[str])
     """Collapse each key's changes into its final effect, as a net-change read returns.
 
     net_operation: 1 when the last change is a delete, else 2 when the first is an
-    insert, else 4. Keys inserted and deleted inside the range disappear.
+    insert, else 4. Keys inserted and deleted inside the range disappear. Copies of a change count once.
+
+    Rows are dealt out by key and position chunk first: a task that reads the log would hold most of its
+    rows to compare them, while a chunk is small and a hot key has many.
     """
+    chunk = F.coalesce(F.substring("start_lsn", 1, 6), F.lit(b""))
+    changes = changes.repartition(*[_q(k) for k in keys], chunk)
     first = F.min(F.struct(*[_q(c) for c in ORDER])).alias("__first")
     last = F.max(F.struct(*[_q(c) for c in ORDER], *[_q(v).alias(f"v{i}") for i, v in enumerate(values)])).alias("__last")
     g = changes.groupBy(*[_q(k) for k in keys]).agg(first, last)

@@ -316,7 +316,7 @@ def cdc_update_mask_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cdc_net_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net effect per (instance, Id) over all captured row changes."""
     log = Tables(spark, tables_dir).change_log
-    return H.net_changes(C.row_changes(log), ["capture_instance", "Id"], list(ALL_VALUES))
+    return H.net_changes(log.where(F.col("operation").isin(*C.ROW_CHANGES)), ["capture_instance", "Id"], list(ALL_VALUES))
 
 
 def _parts_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,3 +87,13 @@ def test_window_changes_join_stored_ones_without_another_shuffle(spark, sf001):
     rows = _window(spark, sf001)
     stored = rows.select(*key).hint("merge")
     assert tree(rows.join(stored, key, "left_anti")).count("- Exchange (") == 2
+
+
+@pytest.mark.parametrize("query", [cdc.cdc_net_changes], ids=lambda q: q.__name__)
+def test_changes_are_dealt_out_before_they_are_grouped(spark, sf001, query):
+    lines = query(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = lambda line: len(re.match(r"[ :+-]*", line)[0])
+    dealt = next(i for i, line in enumerate(lines) if "REPARTITION_BY_COL" in line)
+    below = lines[dealt + 1:]
+    below = below[:next((i for i, line in enumerate(below) if depth(line) <= depth(lines[dealt])), len(below))]
+    assert any("FileScan" in line for line in below) and not any("Aggregate" in line for line in below)
