@@ -81,7 +81,8 @@ def job_fdi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     row_change = F.col("operation").isin(*C.ROW_CHANGES)
     change = F.when(row_change, F.struct("operation", "part"))
-    changes = _part_changes(t).where(F.col("Id").isNotNull()).groupBy(
+    # Dealt out first: few rows share a change, so a task that reads the log would hold nearly all its rows to group them.
+    changes = _part_changes(t).where(F.col("Id").isNotNull()).repartition("Id", "start_lsn", "seqval").groupBy(
         "Id", "start_lsn", "seqval", week_of("tran_end_time").alias("week")).agg(
         F.min(change).alias("first"), F.max(change).alias("last"),
         F.max(F.when(F.col("operation") == C.BEFORE_IMAGE, F.col("part"))).alias("before")).where("last IS NOT NULL")

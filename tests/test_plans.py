@@ -8,7 +8,7 @@ import pytest
 
 from spoolhouse.operators import cdc as C
 from spoolhouse.plans.inputs import Tables
-from spoolhouse.plans import cdc, enrichment, landing, names
+from spoolhouse.plans import cdc, enrichment, landing, names, tracking
 
 
 def plan(df) -> str:
@@ -89,7 +89,7 @@ def test_window_changes_join_stored_ones_without_another_shuffle(spark, sf001):
     assert tree(rows.join(stored, key, "left_anti")).count("- Exchange (") == 2
 
 
-@pytest.mark.parametrize("query", [cdc.cdc_net_changes], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [cdc.cdc_net_changes, tracking.job_fdi_history], ids=lambda q: q.__name__)
 def test_changes_are_dealt_out_before_they_are_grouped(spark, sf001, query):
     lines = query(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
     depth = lambda line: len(re.match(r"[ :+-]*", line)[0])
