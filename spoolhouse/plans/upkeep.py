@@ -19,8 +19,9 @@ from spoolhouse.plans.inputs import Tables
 from spoolhouse.plans.loads import PARTS, PARTS_PER_RANGE, lookups
 from spoolhouse.plans.sqlparts import CAPTURED_SQL, curated_parts_sql, parse_size_sql
 from spoolhouse.session import new_workspace
-from spoolhouse.sinks.ranges import create_ranges, merge_ranges, read_ranges
+from spoolhouse.sinks.ranges import create_ranges, read_ranges
 from spoolhouse.sinks.tables import append_table, overwrite_table
+from spoolhouse.sinks.versions import VersionedTable
 
 JOBS_INSTANCE = "dbo_Jobs"
 LOADS = "day date, inserted bigint, updated bigint, deleted bigint, rows_after bigint"
@@ -31,24 +32,28 @@ def _part_changes(t: Tables) -> DataFrame:
     return C.row_changes(log, PARTS_INSTANCE).drop("capture_instance").where(F.col("Id").isNotNull())
 
 
-def cdc_apply_daily(spark: SparkSession, tables_dir: str, keys_per_range: int = PARTS_PER_RANGE) -> DataFrame:
+def cdc_apply_daily(spark: SparkSession, tables_dir: str, keys_per_bucket: int = PARTS_PER_RANGE) -> DataFrame:
     """Keep a current Parts table by applying each day's changes as one load; what every load did."""
     t = Tables(spark, tables_dir)
     ws = new_workspace(spark, "apply_daily")
-    parts, report, pending = ws.table("parts"), ws.table("loads"), ws.table("pending")
+    report, pending = ws.table("loads"), ws.table("pending")
     first = t.part_landing.agg(F.min("ingested_at").alias("start"))
     landed = t.part_landing.join(F.broadcast(first), F.col("ingested_at") == F.col("start"), "left_semi")
-    rows = create_ranges(latest_per_key(landed, ["Id"], ["ModifiedDT"]).select("Id", *PARTS_VALUES), parts, "Id", keys_per_range)
+    parts = VersionedTable(ws.table("parts"), "Id", landed.select("Id").distinct().count() // keys_per_bucket + 1)
+    rows = parts.create(latest_per_key(landed, ["Id"], ["ModifiedDT"]).select("Id", *PARTS_VALUES))
 
     times = t.lsn_time_mapping.join(F.broadcast(first), F.col("tran_end_time") > F.col("start")).select("start_lsn", utc_date("tran_end_time").alias("day"))
-    last = H.last_change_per_key(_part_changes(t).join(times, "start_lsn"), ["day", "Id"], list(PARTS_VALUES))
+    log = t.change_log.where((F.col("capture_instance") == PARTS_INSTANCE) & F.col("operation").isin(*C.ROW_CHANGES) & F.col("Id").isNotNull())
+    # Copies of a change don't alter which is last, so they needn't be removed first.
+    changes = log.select(*LOG_ORDER, "Id", *PARTS_VALUES).join(times, "start_lsn").repartition("day", "Id")
+    last = H.last_change_per_key(changes, ["day", "Id"], list(PARTS_VALUES))
     # The day's last changes are worked out once for all loads, which then read one partition each.
     last.select("Id", *PARTS_VALUES, (F.col("operation") == C.DELETE).alias("gone"), "day").hint("rebalance", F.col("day")).write.partitionBy(
         "day").format("parquet").saveAsTable(pending)
     append_table(spark.createDataFrame([], LOADS), report)
     changes = spark.table(pending)
-    for day in sorted(r.day for r in changes.select("day").distinct().collect()):
-        done = merge_ranges(changes.where(F.col("day") == F.lit(day)).drop("day"), parts, deleted="gone")
+    for load, day in enumerate(sorted(r.day for r in changes.select("day").distinct().collect()), 1):
+        done = parts.merge(changes.where(F.col("day") == F.lit(day)).drop("day"), load, deleted="gone")
         rows += done["inserted"] - done["deleted"]
         append_table(spark.createDataFrame([(day, done["inserted"], done["updated"], done["deleted"], rows)], LOADS), report, probe=False)
     return spark.table(report)
